@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, MODEL_CLASSES
-from cellar.functions.vectors import argmax, linear_margins, log_sum_exp, softmax
+from cellar.functions.vectors import dot, log_sum_exp
 from cellar.operators.dedupe import latest_per_key
 from cellar.operators.joins import bounded_broadcast
 
@@ -65,6 +65,33 @@ def versions_in_force(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> Dat
     return versions.withColumn("valid_until", F.lead("published_at").over(w))
 
 
+def flatten_matrices(
+    models: DataFrame, n_classes: int = MODEL_CLASSES, n_features: int = len(FEATURES)
+) -> DataFrame:
+    """Spread ``intercepts`` and ``coefficients`` into scalar columns
+    ``__b{k}`` and ``__w{k}_{j}``.
+
+    Done on the small model side before the join, so that scoring is plain
+    scalar arithmetic: compact generated code, no array lookups per row.
+    """
+    keep = [c for c in models.columns if c not in ("intercepts", "coefficients")]
+    return models.select(
+        *keep,
+        *[F.col("intercepts")[k].alias(f"__b{k}") for k in range(n_classes)],
+        *[
+            F.col("coefficients")[k][j].alias(f"__w{k}_{j}")
+            for k in range(n_classes)
+            for j in range(n_features)
+        ],
+    )
+
+
+def _matrix_columns(n_classes: int, n_features: int) -> list[str]:
+    return [f"__b{k}" for k in range(n_classes)] + [
+        f"__w{k}_{j}" for k in range(n_classes) for j in range(n_features)
+    ]
+
+
 def add_scores(
     df: DataFrame,
     features_col: str = "features",
@@ -72,15 +99,39 @@ def add_scores(
     n_features: int = len(FEATURES),
     keep_margins: bool = True,
 ) -> DataFrame:
-    """Add raw_prediction, probability and prediction to rows that carry
-    ``intercepts`` and ``coefficients`` next to their feature array."""
-    scored = df.withColumn(
-        "raw_prediction",
-        linear_margins("intercepts", "coefficients", features_col, n_classes, n_features),
-    )
-    scored = scored.withColumn("probability", softmax("raw_prediction", n_classes)).withColumn(
-        "prediction", argmax("raw_prediction")
+    """Add raw_prediction, probability and prediction to rows that carry a
+    flattened model (:func:`flatten_matrices`) next to their feature array.
+
+    Features and class margins each become a column first.  Each is then
+    referenced several times (margins, maximum, softmax, argmax), which stops
+    the optimiser from inlining it into every use: every value is computed
+    once per row and the chain stays in one generated-code stage.
+    """
+    xs = {f"__x{j}": F.col(features_col)[j] for j in range(n_features)}
+    z = [f"__z{k}" for k in range(n_classes)]
+    margins = {}
+    for k in range(n_classes):
+        total = F.col(f"__b{k}")
+        for j in range(n_features):
+            total = total + F.col(f"__w{k}_{j}") * F.col(f"__x{j}")
+        margins[z[k]] = total
+    scored = df.withColumns(xs).withColumns(margins)
+    scored = scored.withColumn("__zmax", F.greatest(*[F.col(c) for c in z]))
+    shifted = [F.exp(F.col(c) - F.col("__zmax")) for c in z]
+    total = F.coalesce(shifted[0], F.lit(0.0))
+    for e in shifted[1:]:
+        total = total + F.coalesce(e, F.lit(0.0))
+    scored = scored.withColumn("__zsum", total)
+    first_max = F.coalesce(
+        *[F.when(F.col(c) == F.col("__zmax"), F.lit(float(k))) for k, c in enumerate(z)]
     )
+    scored = scored.withColumns(
+        {
+            "raw_prediction": F.array(*[F.col(c) for c in z]),
+            "probability": F.array(*[e / F.col("__zsum") for e in shifted]),
+            "prediction": first_max,
+        }
+    ).drop(*xs, *z, "__zmax", "__zsum", *_matrix_columns(n_classes, n_features))
     if not keep_margins:
         scored = scored.drop("raw_prediction")
     return scored
@@ -97,9 +148,8 @@ def score_with_models(
     ``models`` is a bounded set of published versions; it is broadcast after
     a size check, so the scored side is streamed through without a shuffle.
     """
-    small = bounded_broadcast(models, MAX_BROADCAST_VERSIONS)
-    paired = rows.crossJoin(small)
-    return add_scores(paired, features_col, n_classes).drop("intercepts", "coefficients")
+    small = bounded_broadcast(flatten_matrices(models, n_classes), MAX_BROADCAST_VERSIONS)
+    return add_scores(rows.crossJoin(small), features_col, n_classes)
 
 
 def log_loss_column(margins_col: str, label_col: str, n_classes: int = MODEL_CLASSES):
@@ -119,13 +169,13 @@ def as_of_join(
     matches at most one interval, so the join neither multiplies nor drops
     events.
     """
-    v = bounded_broadcast(versions, MAX_BROADCAST_VERSIONS).alias("v")
+    flat = flatten_matrices(versions.drop("valid_until").withColumn("valid_until", versions["valid_until"]))
+    v = bounded_broadcast(flat, MAX_BROADCAST_VERSIONS).alias("v")
     e = events.alias("e")
     cond = (
         (F.col(f"e.{key_col}") == F.col(f"v.{key_col}"))
         & (F.col(f"v.published_at") <= F.col(f"e.{time_col}"))
         & (F.col("v.valid_until").isNull() | (F.col(f"e.{time_col}") < F.col("v.valid_until")))
     )
-    return e.join(v, cond, "left").select(
-        "e.*", F.col("v.version"), F.col("v.intercepts"), F.col("v.coefficients")
-    )
+    matrix = [F.col(f"v.{c}") for c in flat.columns if c.startswith("__")]
+    return e.join(v, cond, "left").select("e.*", F.col("v.version"), *matrix)
