@@ -70,13 +70,6 @@ def normalise_header(name: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(unquote(name))), " ", "_")
 
 
-def cell(fields: Column, header: Column, name: str) -> Column:
-    """Unquoted value of column ``name`` in a record, null when the header
-    lacks the column or the record is too short."""
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, unquote(F.try_element_at(fields, pos.cast("int"))))
-
-
 def _empty_to_null(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
@@ -127,23 +120,42 @@ def parse_sheets(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_records(records: DataFrame) -> DataFrame:
     """Typed values and a rejection reason (null when accepted) per record.
 
-    A record is rejected when its field count differs from the header's,
-    when a required column is missing from the header, when a feature cell
-    is not a finite decimal number, or when a quality cell is neither empty
-    nor a whole number.
+    A record is rejected when a required column is missing from the header
+    (missing_columns), when its field count differs from the header's
+    (field_count), when a feature cell is not a finite decimal number
+    (bad_feature), or when a quality cell is neither empty nor a whole
+    number (bad_quality).
+
+    Cells are bound by header position, unquoted and trimmed before the
+    checks.
     """
     fields, header = F.col("fields"), F.col("header")
-    missing = reduce(
-        lambda a, b: a | b, [~F.array_contains(header, F.lit(c)) for c in REQUIRED_COLUMNS]
+
+    def raw(n: str) -> Column:
+        pos = F.array_position(header, F.lit(n)).cast("int")
+        return F.when(pos > 0, F.try_element_at(fields, pos))
+
+    # The 11 measurement cells as one array: compact code whichever of the
+    # outputs a consumer keeps.
+    positions = F.transform(
+        F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
+        lambda n: F.array_position(header, n).cast("int"),
+    )
+    cells = F.transform(positions, lambda p: F.when(p > 0, F.trim(unquote(F.try_element_at(fields, p)))))
+    step = records.withColumn("__cells", cells).withColumns(
+        {f"__raw_{n}": raw(n) for n in OPTIONAL_COLUMNS}
     )
-    feature_ok = reduce(
-        lambda a, b: a & b,
-        [
-            F.coalesce(F.trim(cell(fields, header, c)).rlike(DECIMAL_PATTERN), F.lit(False))
-            for c in REQUIRED_COLUMNS
-        ],
+    step = step.withColumns(
+        {
+            "__quality": F.trim(unquote(F.col("__raw_quality"))),
+            "__date": F.trim(unquote(F.col("__raw_sample_date"))),
+            "__ref": unquote(F.col("__raw_sample_id")),
+            "__note": unquote(F.col("__raw_note")),
+        }
     )
-    quality_cell = F.trim(cell(fields, header, "quality"))
+    missing = F.exists(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), lambda n: ~F.array_contains(header, n))
+    feature_ok = F.forall("__cells", lambda c: F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False)))
+    quality_cell = F.col("__quality")
     quality_ok = quality_cell.isNull() | (F.length(quality_cell) == 0) | quality_cell.rlike(INTEGER_PATTERN)
     reason = (
         F.when(missing, F.lit("missing_columns"))
@@ -151,16 +163,15 @@ def validate_records(records: DataFrame) -> DataFrame:
         .when(~feature_ok, F.lit("bad_feature"))
         .when(~quality_ok, F.lit("bad_quality"))
     )
-    date_cell = _empty_to_null(F.trim(cell(fields, header, "sample_date")))
-    return records.select(
+    return step.select(
         "upload_id",
         "line_no",
         "winery_id",
-        _empty_to_null(cell(fields, header, "sample_id")).alias("sample_ref"),
-        *[F.trim(cell(fields, header, c)).try_cast("double").alias(c) for c in REQUIRED_COLUMNS],
+        _empty_to_null(F.col("__ref")).alias("sample_ref"),
+        *[F.col("__cells")[j].try_cast("double").alias(c) for j, c in enumerate(REQUIRED_COLUMNS)],
         _empty_to_null(quality_cell).try_cast("int").alias("quality"),
-        F.try_to_date(date_cell, F.lit(SAMPLE_DATE_FORMAT)).alias("sample_date"),
-        _empty_to_null(cell(fields, header, "note")).alias("note"),
+        F.try_to_date(_empty_to_null(F.col("__date")), SAMPLE_DATE_FORMAT).alias("sample_date"),
+        _empty_to_null(F.col("__note")).alias("note"),
         reason.alias("reason"),
     )
 
