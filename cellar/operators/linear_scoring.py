@@ -169,7 +169,7 @@ def as_of_join(
     matches at most one interval, so the join neither multiplies nor drops
     events.
     """
-    flat = flatten_matrices(versions.drop("valid_until").withColumn("valid_until", versions["valid_until"]))
+    flat = flatten_matrices(versions)
     v = bounded_broadcast(flat, MAX_BROADCAST_VERSIONS).alias("v")
     e = events.alias("e")
     cond = (

@@ -180,3 +180,24 @@ def curated_table(spark: SparkSession, state_dir: str) -> DataFrame:
         raise ValueError(f"no committed run in {state_dir}")
     last = runs.orderBy(F.desc("run")).first()
     return spark.read.parquet(last["table"])
+
+
+def incremental_sample_merge(
+    spark: SparkSession, tables: str, state_dir: str | None = None, marks=None
+) -> DataFrame:
+    """Merge delivered sample rows into the curated table run by run.
+
+    ``marks`` are the high-water marks (ingest times) of successive runs;
+    by default one run consumes everything ingested so far.  Runs already
+    committed are skipped, so calling this again changes nothing.  Returns
+    the curated table of the last committed run.
+    """
+    from cellar.plans.training import _digest
+
+    samples = read_table(spark, tables, "wine_samples")
+    state_dir = state_dir or work_path(spark, "incremental_samples", _digest(tables))
+    if marks is None:
+        marks = [samples.agg(F.max("ingested_at").alias("m")).first()["m"]]
+    for mark in marks:
+        incremental_sample_merge_run(spark, samples, state_dir, mark)
+    return curated_table(spark, state_dir)

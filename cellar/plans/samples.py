@@ -327,3 +327,19 @@ def quality_profile_by_winery(spark: SparkSession, tables: str) -> DataFrame:
         "lowest_quality",
         "highest_quality",
     )
+
+
+def labelled_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The original job's preparation applied to every delivered row:
+    rename, select label and features, drop rows with a null or NaN, and
+    assemble the feature vector (returned as array<double>).
+
+    Unlike :func:`prepare_training_table` it neither deduplicates samples
+    nor filters the label range, exactly like the original scan of a sheet.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from cellar.operators.prepare import prepare_dataset
+
+    prepared = prepare_dataset(_samples(spark, tables), label_col="label", keep=["sample_id"])
+    return prepared.select("sample_id", "label", vector_to_array("features").alias("features"))

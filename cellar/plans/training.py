@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
 from cellar.operators.classifier import (
+    classifier_pipeline,
     coefficient_rows,
     fit_classifier,
     predict,
@@ -125,6 +126,19 @@ def save_and_reload_model(spark: SparkSession, tables: str, model_path: str | No
     return saved.join(spark.read.parquet(check), "sample_id")
 
 
+def training_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and weighted F1 over the training rows, as reported by the
+    fit itself (the optimiser's training summary)."""
+    from cellar.operators.classifier import training_metrics
+
+    train = _split_rows(spark, tables, ["train"]).persist()
+    try:
+        model = classifier_pipeline().fit(train)
+        return training_metrics(spark, model)
+    finally:
+        train.unpersist()
+
+
 def fit_softmax_classifier(spark: SparkSession, tables: str, reg_param: float = 1e-6) -> DataFrame:
     """Coefficient matrix and intercepts of the classifier fitted on the
     usable train split (classes 0..largest label)."""
