@@ -15,7 +15,7 @@ def _col(c) -> Column:
 def complete(c) -> Column:
     """True when the value is neither null nor NaN (infinity passes)."""
     c = _col(c)
-    return F.coalesce(~F.isnan(c.cast("double")), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
 def finite(c) -> Column:
