@@ -52,3 +52,26 @@ MODEL_CLASSES = 10
 
 # Order of "current row" per sample: latest ingest, then largest batch.
 CURRENT_ROW_ORDER = ["ingested_at", "batch_id"]
+
+# When deliveries of a sample still tie on CURRENT_ROW_ORDER, the row that
+# is largest in these columns (in this order, a null below any value) wins,
+# so every job picks the same current row for a sample.
+CURRENT_ROW_TIE_BREAK = [
+    "winery_id",
+    "wine_type",
+    "vintage",
+    "fixed_acidity",
+    "volatile_acidity",
+    "citric_acid",
+    "residual_sugar",
+    "chlorides",
+    "free_sulfur_dioxide",
+    "total_sulfur_dioxide",
+    "density",
+    "ph",
+    "sulphates",
+    "alcohol",
+    "quality",
+    "split",
+    "measured_at",
+]

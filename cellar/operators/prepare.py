@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellar.columns import (
     CURRENT_ROW_ORDER,
+    CURRENT_ROW_TIE_BREAK,
     FEATURES,
     MAX_QUALITY,
     MIN_QUALITY,
@@ -118,13 +119,18 @@ def current_samples(
     """One row per sample_id: the latest ingested_at, then the largest batch_id.
 
     With ``per_split`` the key is (sample_id, split), for jobs that read
-    each delivery file on its own.  Only ``columns`` (plus key and ordering
-    columns) are carried through the shuffle.
+    each delivery file on its own.  Rows that tie on the ordering are told
+    apart by the sample's other columns (CURRENT_ROW_TIE_BREAK), so every job
+    picks the same row.  Returns the keys, the ordering columns and
+    ``columns``.
     """
     keys = ["sample_id", "split"] if per_split else ["sample_id"]
-    wanted = [*keys, *CURRENT_ROW_ORDER]
+    order = [*CURRENT_ROW_ORDER, *[c for c in CURRENT_ROW_TIE_BREAK if c not in keys]]
+    wanted = [*keys, *order]
     wanted += [c for c in columns if c not in wanted]
-    return latest_per_key(samples.select(*wanted), keys, CURRENT_ROW_ORDER, count_col)
+    cur = latest_per_key(samples.select(*wanted), keys, order, count_col)
+    extra = [count_col] if count_col else []
+    return cur.select(*keys, *[c for c in wanted if c not in keys and (c in columns or c in CURRENT_ROW_ORDER)], *extra)
 
 
 def usable_condition(features: Sequence[str] = FEATURES, label_col: str = "quality") -> Column:

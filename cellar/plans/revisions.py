@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.columns import CURRENT_ROW_ORDER
+from cellar.columns import CURRENT_ROW_ORDER, CURRENT_ROW_TIE_BREAK
 from cellar.operators.dedupe import latest_per_key
 from cellar.operators.metrics import classification_metrics
 from cellar.operators.prepare import current_samples, label_in_range
@@ -111,12 +111,13 @@ CURATED_COLUMNS = [
     "deliveries",
 ]
 
+# The curated table keeps every column that decides which delivery is
+# current, so merging runs picks the same row as deduplicating at once.
+_MERGE_ORDER = [*CURRENT_ROW_ORDER, *CURRENT_ROW_TIE_BREAK]
 
-def _committed_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/runs")
-    except Exception:  # no run committed yet
-        return None
+
+def _stored(df: DataFrame) -> DataFrame:
+    return df.select("sample_id", *_MERGE_ORDER, "deliveries")
 
 
 def merge_sample_run(curated: DataFrame | None, new_rows: DataFrame) -> DataFrame:
@@ -126,18 +127,23 @@ def merge_sample_run(curated: DataFrame | None, new_rows: DataFrame) -> DataFram
     before the shuffle); a row replaces the stored one when its (ingested_at,
     batch_id) is larger, and deliveries add up.
     """
-    cols = [c for c in CURATED_COLUMNS if c != "deliveries"]
-    run = latest_per_key(new_rows.select(*cols), "sample_id", CURRENT_ROW_ORDER, count_col="deliveries")
+    run = latest_per_key(
+        new_rows.select("sample_id", *_MERGE_ORDER), "sample_id", _MERGE_ORDER, count_col="deliveries"
+    )
     if curated is None:
-        return run
-    both = curated.select(*CURATED_COLUMNS).unionByName(run)
-    packed = F.struct(*[F.col(c) for c in CURRENT_ROW_ORDER], *[F.col(c) for c in cols if c not in CURRENT_ROW_ORDER and c != "sample_id"])
+        return _stored(run)
+    both = _stored(curated).unionByName(run)
     merged = both.groupBy("sample_id").agg(
-        F.max(packed).alias("_row"), F.sum("deliveries").alias("deliveries")
+        F.max(F.struct(*_MERGE_ORDER)).alias("_row"), F.sum("deliveries").alias("deliveries")
     )
-    return merged.select(
-        "sample_id", *[F.col(f"_row.{c}").alias(c) for c in cols if c != "sample_id"], "deliveries"
-    ).select(*CURATED_COLUMNS)
+    return merged.select("sample_id", *[F.col(f"_row.{c}").alias(c) for c in _MERGE_ORDER], "deliveries")
+
+
+def _committed_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{state_dir}/runs")
+    except Exception:  # no run committed yet
+        return None
 
 
 def incremental_sample_merge_run(
@@ -179,7 +185,7 @@ def curated_table(spark: SparkSession, state_dir: str) -> DataFrame:
     if runs is None:
         raise ValueError(f"no committed run in {state_dir}")
     last = runs.orderBy(F.desc("run")).first()
-    return spark.read.parquet(last["table"])
+    return spark.read.parquet(last["table"]).select(*CURATED_COLUMNS)
 
 
 def incremental_sample_merge(

@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT request_id, any_value(model_id) AS model_id, any_value(submitted_at) AS submitted_at,
+  SELECT request_id, arg_min(model_id, arrived_at) AS model_id, arg_min(submitted_at, arrived_at) AS submitted_at,
          min(arrived_at) AS arrived_at, count(*) AS deliveries
   FROM score_requests GROUP BY request_id
 ),

@@ -1,10 +1,16 @@
 """Streaming scoring and hourly counts of scoring requests.
 
-Requests are read from a folder of Parquet files as they land.  A
-redelivered request_id is dropped however late it arrives: the set of
-request ids already seen lives in the streaming state (use the RocksDB
-state store provider for large volumes).  Nothing is dropped for lateness,
-so there is no watermark.
+Requests are read from a folder of Parquet files as they land.  A request
+counts once, at its earliest delivery, however late a redelivery arrives:
+a streaming aggregate keeps, per request_id, the earliest delivery seen and
+the first and last micro-batch in which the id appeared.  A micro-batch
+emits only the ids it sees for the first time, with their earliest
+delivery in that batch (later batches cannot hold earlier deliveries, as
+files land in arrival order).  Nothing is dropped for lateness, so there is
+no watermark; for large volumes run the state on the RocksDB provider.
+
+Sinks are ``foreachBatch`` writers into per-batch folders, so a replayed
+micro-batch rewrites exactly its own output.
 """
 
 from __future__ import annotations
@@ -14,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.functions.numeric import day_utc
-from cellar.plans.requests import complete_measurements, score_requests
+from cellar.plans.requests import REQUEST_COLUMNS, complete_measurements, score_requests
 from cellar.sources.tables import SCORE_REQUESTS_SCHEMA
-from cellar.streaming.batches import latest_rows, write_batch
+from cellar.streaming.batches import read_batches
+
+_REST = [c for c in REQUEST_COLUMNS if c not in ("request_id", "arrived_at")]
 
 
 def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,6 +34,35 @@ def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Per request_id: the earliest delivery so far and the micro-batch
+    times (``current_timestamp`` is the batch time) it was first and last
+    seen."""
+    seen = stream.withColumn("seen", F.current_timestamp())
+    return seen.groupBy("request_id").agg(
+        F.min(F.struct("arrived_at", *_REST)).alias("r"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+
+
+def new_in_batch(updates: DataFrame) -> DataFrame:
+    """Requests whose first delivery is in this micro-batch."""
+    return updates.filter(F.col("first_seen") == F.col("last_seen")).select(
+        "request_id", *[F.col(f"r.{c}").alias(c) for c in ["arrived_at", *_REST]]
+    )
+
+
+def _start(updates: DataFrame, checkpoint_dir: str, handler, available_now: bool) -> StreamingQuery:
+    writer = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(handler)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_request_scoring(
     spark: SparkSession,
     source_dir: str,
@@ -36,23 +73,25 @@ def start_request_scoring(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score each request once, with the model version in force at its
-    submission, appending to a Parquet table partitioned by UTC submission
-    date.  ``weights`` is the static published-weights table."""
-    firsts = request_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["request_id"])
-    scored = score_requests(firsts, weights).withColumn("submitted_date", day_utc("submitted_at"))
-    writer = (
-        scored.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("submitted_date")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_dir)
+    submission; each micro-batch appends its predictions under
+    ``<sink_dir>/batch_id=<n>``, partitioned by UTC submission date.
+    ``weights`` is the static published-weights table."""
+    updates = first_deliveries(request_stream(spark, source_dir, max_files_per_trigger))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scored = score_requests(new_in_batch(batch), weights)
+        dated = scored.withColumn("submitted_date", day_utc("submitted_at"))
+        dated.write.mode("overwrite").partitionBy("submitted_date").parquet(f"{sink_dir}/batch_id={batch_id}")
+
+    return _start(updates, checkpoint_dir, score, available_now)
 
 
 def read_scored_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The scored requests committed by :func:`start_request_scoring`."""
-    return spark.read.parquet(sink_dir).drop("submitted_date")
+    df = read_batches(spark, sink_dir)
+    if df is None:
+        raise ValueError(f"no committed batch in {sink_dir}")
+    return df.select("request_id", "model_id", "version", "submitted_at", "status", "prediction", "probability")
 
 
 def start_hourly_counts(
@@ -65,31 +104,29 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Distinct and incomplete requests per model and UTC event-time hour.
 
-    The aggregation runs in update mode: each micro-batch emits the windows
-    whose counts changed, including old windows touched by late requests,
-    and they are written to a per-batch folder.
+    Each micro-batch writes the counts its new requests add to their hourly
+    windows, old windows included when requests arrive late; the current
+    count of a window is the sum over batches.
     """
-    firsts = request_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["request_id"])
-    counts = firsts.groupBy("model_id", F.window("submitted_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(F.when(complete_measurements(), 0).otherwise(1)).cast("bigint").alias("incomplete"),
-    ).select("model_id", F.col("w.start").alias("window_start"), "requests", "incomplete")
+    updates = first_deliveries(request_stream(spark, source_dir, max_files_per_trigger))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink_dir, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_in_batch(batch)
+        deltas = fresh.groupBy("model_id", F.window("submitted_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(F.when(complete_measurements(), 0).otherwise(1)).cast("bigint").alias("incomplete"),
+        )
+        deltas.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(updates, checkpoint_dir, count, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current counts per (model_id, window_start): the latest update of each."""
-    rows = latest_rows(spark, sink_dir, ["model_id", "window_start"])
-    if rows is None:
-        return spark.createDataFrame([], "model_id bigint, window_start timestamp, requests bigint, incomplete bigint")
-    return rows.select("model_id", "window_start", "requests", "incomplete")
+    """Current counts per (model_id, window_start)."""
+    df = read_batches(spark, sink_dir)
+    if df is None:
+        raise ValueError(f"no committed batch in {sink_dir}")
+    return df.groupBy("model_id", "window_start").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("incomplete").cast("bigint").alias("incomplete"),
+    )
