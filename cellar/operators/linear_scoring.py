@@ -74,16 +74,11 @@ def flatten_matrices(
     Done on the small model side before the join, so that scoring is plain
     scalar arithmetic: compact generated code, no array lookups per row.
     """
-    keep = [c for c in models.columns if c not in ("intercepts", "coefficients")]
-    return models.select(
-        *keep,
-        *[F.col("intercepts")[k].alias(f"__b{k}") for k in range(n_classes)],
-        *[
-            F.col("coefficients")[k][j].alias(f"__w{k}_{j}")
-            for k in range(n_classes)
-            for j in range(n_features)
-        ],
-    )
+    keep = [f"`{c}`" for c in models.columns if c not in ("intercepts", "coefficients")]
+    spread = [f"intercepts[{k}] AS __b{k}" for k in range(n_classes)] + [
+        f"coefficients[{k}][{j}] AS __w{k}_{j}" for k in range(n_classes) for j in range(n_features)
+    ]
+    return models.selectExpr(*keep, *spread)
 
 
 def _matrix_columns(n_classes: int, n_features: int) -> list[str]:
@@ -105,36 +100,31 @@ def add_scores(
     Features and class margins each become a column first.  Each is then
     referenced several times (margins, maximum, softmax, argmax), which stops
     the optimiser from inlining it into every use: every value is computed
-    once per row and the chain stays in one generated-code stage.
+    once per row and the chain stays in one generated-code stage.  The
+    expressions are handed to Spark as SQL text, one parse per column.
     """
-    xs = {f"__x{j}": F.col(features_col)[j] for j in range(n_features)}
+    matrix = set(_matrix_columns(n_classes, n_features))
+    keep = [f"`{c}`" for c in df.columns if c not in matrix]
+    xs = [f"`{features_col}`[{j}] AS __x{j}" for j in range(n_features)]
+    step = df.selectExpr(*[f"`{c}`" for c in df.columns], *xs)
+    margins = [
+        f"__b{k} + " + " + ".join(f"__w{k}_{j} * __x{j}" for j in range(n_features)) + f" AS __z{k}"
+        for k in range(n_classes)
+    ]
+    step = step.selectExpr(*keep, *margins)
     z = [f"__z{k}" for k in range(n_classes)]
-    margins = {}
-    for k in range(n_classes):
-        total = F.col(f"__b{k}")
-        for j in range(n_features):
-            total = total + F.col(f"__w{k}_{j}") * F.col(f"__x{j}")
-        margins[z[k]] = total
-    scored = df.withColumns(xs).withColumns(margins)
-    scored = scored.withColumn("__zmax", F.greatest(*[F.col(c) for c in z]))
-    shifted = [F.exp(F.col(c) - F.col("__zmax")) for c in z]
-    total = F.coalesce(shifted[0], F.lit(0.0))
-    for e in shifted[1:]:
-        total = total + F.coalesce(e, F.lit(0.0))
-    scored = scored.withColumn("__zsum", total)
-    first_max = F.coalesce(
-        *[F.when(F.col(c) == F.col("__zmax"), F.lit(float(k))) for k, c in enumerate(z)]
+    step = step.selectExpr(*keep, *z, f"greatest({', '.join(z)}) AS __zmax")
+    shifted = [f"exp(__z{k} - __zmax)" for k in range(n_classes)]
+    step = step.selectExpr(
+        *keep, *z, "__zmax", " + ".join(f"coalesce({e}, 0D)" for e in shifted) + " AS __zsum"
     )
-    scored = scored.withColumns(
-        {
-            "raw_prediction": F.array(*[F.col(c) for c in z]),
-            "probability": F.array(*[e / F.col("__zsum") for e in shifted]),
-            "prediction": first_max,
-        }
-    ).drop(*xs, *z, "__zmax", "__zsum", *_matrix_columns(n_classes, n_features))
-    if not keep_margins:
-        scored = scored.drop("raw_prediction")
-    return scored
+    first_max = "coalesce(" + ", ".join(f"CASE WHEN __z{k} = __zmax THEN {k}D END" for k in range(n_classes)) + ")"
+    out = [f"array({', '.join(z)}) AS raw_prediction"] if keep_margins else []
+    out += [
+        "array(" + ", ".join(f"{e} / __zsum" for e in shifted) + ") AS probability",
+        f"{first_max} AS prediction",
+    ]
+    return step.selectExpr(*keep, *out)
 
 
 def score_with_models(

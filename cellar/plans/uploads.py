@@ -59,9 +59,23 @@ def parsed_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sheets, validate_records(records)
 
 
+def spread(uploads: DataFrame) -> DataFrame:
+    """Spread uploads evenly over every task slot before parsing.
+
+    Parsing is CPU-bound per upload and a table of sheets is small on disk
+    (often one file), so its scan alone would leave most cores idle.
+    """
+    slots = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads.repartition(slots, "upload_id")
+
+
 def ingest_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted, rejected_records, rejected_uploads) for distinct uploads."""
-    sheets, records = parsed_uploads(distinct_uploads(uploads))
+    sheets, records = parsed_uploads(spread(distinct_uploads(uploads)))
+    return _split_outcomes(sheets, records)
+
+
+def _split_outcomes(sheets: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     accepted = records.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
     rejected_records = records.filter(
         F.col("reason").isNotNull() & (F.col("reason") != "missing_columns")
@@ -80,16 +94,25 @@ def accepted_records(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_lab_uploads(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw uploads into typed measurement rows.
 
-    Accepted rows are appended to ``<out_dir>/measurements`` (uploads already
-    present there are skipped, so a rerun appends nothing); rejected uploads
-    and records go to ``<out_dir>/quarantine_uploads`` and
-    ``<out_dir>/quarantine_records`` with their reason.  Returns the accepted
-    rows of this run's input.
+    Each run parses its distinct uploads once into ``<out_dir>/runs/<run>``;
+    accepted rows are then appended to ``<out_dir>/measurements`` (uploads
+    already present there are skipped, so a rerun appends nothing) and
+    rejected uploads and records go to ``<out_dir>/quarantine_uploads`` and
+    ``<out_dir>/quarantine_records`` with their reason.  Returns the
+    accepted rows of this run's input.
     """
+    import uuid
+
     from cellar.plans.training import _digest
 
     out_dir = out_dir or work_path(spark, "ingest", _digest(tables))
-    accepted, rejected_records, rejected_uploads = ingest_uploads(read_table(spark, tables, "sample_uploads"))
+    run = f"{out_dir}/runs/{uuid.uuid4().hex}"
+    sheets, records = parsed_uploads(spread(distinct_uploads(read_table(spark, tables, "sample_uploads"))))
+    records.write.parquet(f"{run}/records")
+    sheets.drop("header").write.parquet(f"{run}/sheets")
+    accepted, rejected_records, rejected_uploads = _split_outcomes(
+        spark.read.parquet(f"{run}/sheets"), spark.read.parquet(f"{run}/records")
+    )
     append_new_uploads(spark, accepted, f"{out_dir}/measurements")
     rejected_records.write.mode("overwrite").parquet(f"{out_dir}/quarantine_records")
     rejected_uploads.write.mode("overwrite").parquet(f"{out_dir}/quarantine_uploads")
@@ -113,7 +136,7 @@ def upload_validation_report(spark: SparkSession, tables: str) -> DataFrame:
     resend, rejected (missing columns), partial (some records rejected) or
     accepted."""
     uploads = read_table(spark, tables, "sample_uploads")
-    sheets, records = parsed_uploads(uploads)
+    sheets, records = parsed_uploads(spread(uploads))
     counts = records.groupBy("upload_id").agg(
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("int").alias("accepted")
     )
@@ -168,11 +191,12 @@ def score_ingested_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """
     from cellar.plans.models import champion_model_selection
 
-    champion = champion_model_selection(spark, tables).filter("champion").select("model_id", "version")
+    # The champion is one row of model metadata: resolve it once.
+    champion = champion_model_selection(spark, tables).filter("champion").first()
     versions = version_matrices(read_table(spark, tables, "model_weights"))
-    model = versions.join(F.broadcast(champion), ["model_id", "version"]).select(
-        "model_id", "version", "intercepts", "coefficients"
-    )
+    model = versions.filter(
+        (F.col("model_id") == champion["model_id"]) & (F.col("version") == champion["version"])
+    ).select("model_id", "version", "intercepts", "coefficients")
     records = accepted_records(spark, tables).select(
         "upload_id", "line_no", "quality", feature_array(FEATURES).alias("features")
     )
