@@ -122,15 +122,19 @@ def fit_classifier(
     """Fit the classifier pipeline on clean rows.
 
     The input is persisted for the duration of the fit (the optimiser makes
-    one distributed pass per iteration) and released afterwards.
+    one distributed pass per iteration) and released afterwards, unless the
+    caller already persisted it.
     """
-    check_labels(df, label_col)
     pipeline = classifier_pipeline(features, scaler, label_col, weight_col=weight_col, **params)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    already = df.storageLevel.useMemory or df.storageLevel.useDisk
+    cached = df if already else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # The label check is the pass that fills the cache.
+        check_labels(cached, label_col)
         return pipeline.fit(cached)
     finally:
-        cached.unpersist()
+        if not already:
+            cached.unpersist()
 
 
 def lr_stage(model: PipelineModel) -> LogisticRegressionModel:

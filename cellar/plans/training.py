@@ -9,6 +9,9 @@ coefficients travel to the driver.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +46,24 @@ def _split_rows(spark: SparkSession, tables: str, splits, explicit_schema: bool
     return usable_samples(samples, splits=splits)
 
 
+@contextmanager
+def cached(*frames: DataFrame):
+    """Persist frames that several passes of a job reuse; release them after."""
+    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+    try:
+        yield kept if len(kept) > 1 else kept[0]
+    finally:
+        for f in kept:
+            f.unpersist()
+
+
+def report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a small job report and return it read back, so it no longer
+    depends on data the job had cached."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _metrics(model, rows: DataFrame, split: str) -> DataFrame:
     scored = model.transform(rows).select(F.lit(split).alias("split"), "label", "prediction")
     return classification_metrics(scored, ["split"])
@@ -62,15 +83,17 @@ def train_and_validate(
     wanted = samples.filter(F.col("split").isin("train", "validation"))
     current = current_samples(wanted, ["split", "quality", *FEATURES], per_split=True)
     rejected_out = rejected_out or work_path(spark, "rejected_training_rows", _digest(tables))
-    current.filter(~usable_condition()).write.mode("overwrite").parquet(rejected_out)
-    usable = current.filter(usable_condition()).select(
-        "sample_id", "split", F.col("quality").alias("label"), *FEATURES
-    )
-    train = usable.filter(F.col("split") == "train")
-    validation = usable.filter(F.col("split") == "validation")
-    model = fit_classifier(train)
-    model_save(model, model_path or default_model_path(spark, tables))
-    return _metrics(model, train, "train").unionByName(_metrics(model, validation, "validation"))
+    with cached(current) as rows:
+        rows.filter(~usable_condition()).write.mode("overwrite").parquet(rejected_out)
+        usable = rows.filter(usable_condition()).select(
+            "sample_id", "split", F.col("quality").alias("label"), *FEATURES
+        )
+        train = usable.filter(F.col("split") == "train")
+        validation = usable.filter(F.col("split") == "validation")
+        model = fit_classifier(train)
+        model_save(model, model_path or default_model_path(spark, tables))
+        metrics = _metrics(model, train, "train").unionByName(_metrics(model, validation, "validation"))
+        return report(spark, metrics, work_path(spark, "reports", _digest(tables), "train_and_validate"))
 
 
 def score_saved_model_report(
@@ -194,26 +217,28 @@ def fit_scaled_classifier(spark: SparkSession, tables: str, models_dir: str | No
     the validation predictions of the fitted one.
     """
     usable = usable_samples(read_table(spark, tables, "wine_samples"))
-    train = usable.filter(F.col("split") == "train")
-    validation = usable.filter(F.col("split") == "validation")
     models_dir = models_dir or work_path(spark, "models", _digest(tables), "scaled")
-    results = []
-    for scaler in ("none", "standard", "maxabs", "minmax"):
-        model = fit_classifier(train, scaler=scaler)
-        path = f"{models_dir}/{scaler}"
-        model_save(model, path)
-        loaded = model_load(path)
-        a = model.transform(validation).select("sample_id", F.col("prediction").alias("a"))
-        b = loaded.transform(validation).select("sample_id", F.col("prediction").alias("b"))
-        differing = a.join(b, "sample_id").filter(F.col("a") != F.col("b")).limit(1).count()
-        if differing:
-            raise RuntimeError(f"reloaded {scaler} model predicts differently")
-        for name, part in (("train", train), ("validation", validation)):
-            results.append(_metrics(model, part, name).withColumn("scaler", F.lit(scaler)))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("scaler", "split", "rows", "accuracy", "weighted_f1")
+    with cached(usable) as rows:
+        train = rows.filter(F.col("split") == "train")
+        validation = rows.filter(F.col("split") == "validation")
+        results = []
+        for scaler in ("none", "standard", "maxabs", "minmax"):
+            model = fit_classifier(train, scaler=scaler)
+            path = f"{models_dir}/{scaler}"
+            model_save(model, path)
+            loaded = model_load(path)
+            a = model.transform(validation).select("sample_id", F.col("prediction").alias("a"))
+            b = loaded.transform(validation).select("sample_id", F.col("prediction").alias("b"))
+            differing = a.join(b, "sample_id").filter(F.col("a") != F.col("b")).limit(1).count()
+            if differing:
+                raise RuntimeError(f"reloaded {scaler} model predicts differently")
+            for name, part in (("train", train), ("validation", validation)):
+                results.append(_metrics(model, part, name).withColumn("scaler", F.lit(scaler)))
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+        out = out.select("scaler", "split", "rows", "accuracy", "weighted_f1")
+        return report(spark, out, work_path(spark, "reports", _digest(tables), "fit_scaled_classifier"))
 
 
 REG_GRID = [1e-6, 1e-4, 1e-2, 1e-1]
@@ -222,23 +247,26 @@ REG_GRID = [1e-6, 1e-4, 1e-2, 1e-1]
 def tune_regularization(spark: SparkSession, tables: str, grid=tuple(REG_GRID)) -> DataFrame:
     """Validation accuracy and weighted F1 for each L2 penalty of ``grid``;
     ``chosen`` marks the best weighted F1 (ties to the smaller penalty)."""
-    train = _split_rows(spark, tables, ["train"])
-    validation = _split_rows(spark, tables, ["validation"])
-    parts = []
-    for reg in grid:
-        model = fit_classifier(train, regParam=reg)
-        m = _metrics(model, validation, "validation").select(
-            F.lit(float(reg)).alias("reg_param"),
-            F.col("accuracy").alias("validation_accuracy"),
-            F.col("weighted_f1").alias("validation_weighted_f1"),
-        )
-        parts.append(m)
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    # One row per grid value: ordering them is a single small task.
-    w = Window.orderBy(F.desc("validation_weighted_f1"), F.asc("reg_param"))
-    return table.withColumn("chosen", F.row_number().over(w) == 1)
+    rows = _split_rows(spark, tables, ["train", "validation"])
+    with cached(rows) as both:
+        train = both.filter(F.col("split") == "train")
+        validation = both.filter(F.col("split") == "validation")
+        parts = []
+        for reg in grid:
+            model = fit_classifier(train, regParam=reg)
+            m = _metrics(model, validation, "validation").select(
+                F.lit(float(reg)).alias("reg_param"),
+                F.col("accuracy").alias("validation_accuracy"),
+                F.col("weighted_f1").alias("validation_weighted_f1"),
+            )
+            parts.append(m)
+        table = parts[0]
+        for p in parts[1:]:
+            table = table.unionByName(p)
+        # One row per grid value: ordering them is a single small task.
+        w = Window.orderBy(F.desc("validation_weighted_f1"), F.asc("reg_param"))
+        ranked = table.withColumn("chosen", F.row_number().over(w) == 1)
+        return report(spark, ranked, work_path(spark, "reports", _digest(tables), "tune_regularization"))
 
 
 def fit_classifier_on_embeddings(spark: SparkSession, tables: str) -> DataFrame:
