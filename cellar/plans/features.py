@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
+from cellar.operators.joins import one_row_broadcast
 from cellar.operators.prepare import usable_samples
 from cellar.operators.scaling import scale_features, scaler_statistics, statistics_by_feature
 from cellar.sources.tables import read_table
@@ -58,27 +59,35 @@ def feature_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 11 features and the
     label over the training rows; null when a column has zero variance.
 
-    One global aggregate computes the 66 distinct pairs and the variances;
-    the matrix is mirrored from them.
+    Two passes of plain sums: the first finds each column's mean (and
+    whether it is constant), the second sums products of centred values,
+    from which every correlation is s_ab / sqrt(s_aa * s_bb).  Centring keeps
+    the sums accurate; both passes are partial aggregates with a one-row
+    result, and they plan the same deduplication shuffle, which Spark reuses.
     """
     cols = [*FEATURES, "quality"]
+    n = len(cols)
     train = _train(spark, tables).withColumnRenamed("label", "quality")
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.var_samp(x[c]).alias(f"v__{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(x[cols[i]], x[cols[j]]).alias(f"c__{i}__{j}"))
-    stats = train.agg(*aggs)
+    # The expressions are handed to Spark as SQL text, one parse per column.
+    first = train.selectExpr(*[f"CAST({c} AS DOUBLE) AS x__{i}" for i, c in enumerate(cols)]).agg(
+        *[F.expr(f"avg(x__{i})").alias(f"m__{i}") for i in range(n)],
+        *[F.expr(f"min(x__{i}) = max(x__{i})").alias(f"const__{i}") for i in range(n)],
+    )
+    centred = train.crossJoin(one_row_broadcast(first)).selectExpr(
+        *[f"CAST({c} AS DOUBLE) - m__{i} AS d__{i}" for i, c in enumerate(cols)],
+        *[f"const__{i}" for i in range(n)],
+    )
+    sums = centred.selectExpr(
+        *[f"sum(d__{i} * d__{j}) AS s__{i}__{j}" for i in range(n) for j in range(i, n)],
+        *[f"first(const__{i}) AS const__{i}" for i in range(n)],
+    )
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            varying = (F.col(f"v__{i}") > 0) & (F.col(f"v__{j}") > 0)
-            value = F.lit(1.0) if i == j else F.col(f"c__{min(i, j)}__{max(i, j)}")
+            lo, hi = min(i, j), max(i, j)
+            value = "1.0D" if i == j else f"s__{lo}__{hi} / sqrt(s__{lo}__{lo} * s__{hi}__{hi})"
             entries.append(
-                F.struct(
-                    F.lit(a).alias("column_a"),
-                    F.lit(b).alias("column_b"),
-                    F.when(varying, value).alias("correlation"),
-                )
+                f"named_struct('column_a', '{a}', 'column_b', '{b}', 'correlation', "
+                f"CASE WHEN NOT const__{i} AND NOT const__{j} THEN {value} END)"
             )
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return sums.selectExpr(f"explode(array({', '.join(entries)})) AS e").select("e.*")
