@@ -12,9 +12,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def complete_sql(name: str) -> str:
+    """SQL text of :func:`complete` for a named column."""
+    return f"(`{name}` IS NOT NULL AND NOT isnan(CAST(`{name}` AS DOUBLE)))"
+
+
+def finite_sql(name: str) -> str:
+    """SQL text of :func:`finite` for a named column."""
+    return f"coalesce(abs(CAST(`{name}` AS DOUBLE)) < double('infinity'), false)"
+
+
 def complete(c) -> Column:
     """True when the value is neither null nor NaN (infinity passes)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(complete_sql(c))
     return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
@@ -23,7 +34,8 @@ def finite(c) -> Column:
 
     NaN sorts above every number in Spark, so ``abs(NaN) < inf`` is false.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(finite_sql(c))
     return F.coalesce(F.abs(c.cast("double")) < F.lit(_INF), F.lit(False))
 
 

@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 _ROW = "__kept_row"
 
 
+def _keep_per_key(df, keys, order_by, count_col, pick):
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    order_by = list(order_by)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    packed = ", ".join(f"`{c}`" for c in order_by + rest)
+    aggs = [F.expr(f"{pick}(struct({packed}))").alias(_ROW)]
+    if count_col:
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    grouped = df.groupBy(*keys).agg(*aggs)
+    out = [f"`{c}`" if c in keys else f"{_ROW}.`{c}` AS `{c}`" for c in df.columns]
+    if count_col:
+        out.append(f"`{count_col}`")
+    return grouped.selectExpr(*out)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -29,18 +44,7 @@ def latest_per_key(
     is deterministic.  With ``count_col`` the number of input rows per key is
     added.  Columns keep their input order.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    order_by = list(order_by)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest])
-    aggs = [F.max(packed).alias(_ROW)]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns]
-    if count_col:
-        out.append(F.col(count_col))
-    return grouped.select(*out)
+    return _keep_per_key(df, keys, order_by, count_col, "max")
 
 
 def earliest_per_key(
@@ -50,15 +54,4 @@ def earliest_per_key(
     count_col: str | None = None,
 ) -> DataFrame:
     """Like :func:`latest_per_key` but keeps the smallest ordering tuple."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    order_by = list(order_by)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest])
-    aggs = [F.min(packed).alias(_ROW)]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns]
-    if count_col:
-        out.append(F.col(count_col))
-    return grouped.select(*out)
+    return _keep_per_key(df, keys, order_by, count_col, "min")

@@ -9,7 +9,6 @@ an unused column never removes a row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -23,15 +22,11 @@ from cellar.columns import (
     MIN_QUALITY,
     SHEET_HEADER_RENAMES,
 )
-from cellar.functions.numeric import complete, finite
+from cellar.functions.numeric import complete_sql, finite_sql
 from cellar.functions.vectors import feature_array
 from cellar.operators.dedupe import latest_per_key
 
 
-def _all(conditions: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
-
-
 def rename_columns(
     df: DataFrame, renames: Mapping[str, str] = SHEET_HEADER_RENAMES, label_col: str = "label"
 ) -> DataFrame:
@@ -60,16 +55,20 @@ def select_features(
 
 def complete_condition(cols: Sequence[str]) -> Column:
     """True when none of ``cols`` is null or NaN."""
-    return _all([complete(c) for c in cols])
+    return F.expr(" AND ".join(complete_sql(c) for c in cols))
 
 
 def finite_condition(cols: Sequence[str]) -> Column:
     """True when all of ``cols`` are non-null, not NaN and finite."""
-    return _all([finite(c) for c in cols])
+    return F.expr(" AND ".join(finite_sql(c) for c in cols))
+
+
+def label_in_range_sql(label_col: str = "quality") -> str:
+    return f"coalesce(`{label_col}` BETWEEN {MIN_QUALITY} AND {MAX_QUALITY}, false)"
 
 
 def label_in_range(label_col: str = "quality") -> Column:
-    return F.coalesce(F.col(label_col).between(MIN_QUALITY, MAX_QUALITY), F.lit(False))
+    return F.expr(label_in_range_sql(label_col))
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -135,7 +134,7 @@ def current_samples(
 
 def usable_condition(features: Sequence[str] = FEATURES, label_col: str = "quality") -> Column:
     """Label in 0..10 and every feature finite: a row the classifier can use."""
-    return label_in_range(label_col) & finite_condition(features)
+    return F.expr(" AND ".join([label_in_range_sql(label_col), *[finite_sql(c) for c in features]]))
 
 
 def usable_samples(

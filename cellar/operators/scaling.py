@@ -25,17 +25,17 @@ SCALER_KINDS = ("standard", "maxabs", "minmax")
 
 def scaler_statistics(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row: n and, per feature, mean, sample deviation, min, max, max |x|."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = ["count(1) AS n"]
     for f in features:
-        x = F.col(f).cast("double")
+        x = f"CAST(`{f}` AS DOUBLE)"
         aggs += [
-            F.avg(x).alias(f"{f}__mean"),
-            F.stddev_samp(x).alias(f"{f}__std"),
-            F.min(x).alias(f"{f}__min"),
-            F.max(x).alias(f"{f}__max"),
-            F.max(F.abs(x)).alias(f"{f}__maxabs"),
+            f"avg({x}) AS `{f}__mean`",
+            f"stddev_samp({x}) AS `{f}__std`",
+            f"min({x}) AS `{f}__min`",
+            f"max({x}) AS `{f}__max`",
+            f"max(abs({x})) AS `{f}__maxabs`",
         ]
-    return train.agg(*aggs)
+    return train.selectExpr(*aggs)
 
 
 def statistics_by_feature(stats: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
