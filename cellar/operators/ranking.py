@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.operators.joins import bounded_broadcast
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -25,29 +27,110 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def value_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Rows per (group, value) with the cumulative count up to each value.
+def values_at_ranks(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    quantiles: dict[str, tuple[int, int]],
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact nearest-rank quantiles per group, without sorting a group in one task.
+
+    For each ``name: (num, den)`` the result is the value at 1-based rank
+    ceil(num * n / den) of the group's sorted values (n = group size): the
+    smallest value whose cumulative share is at least num/den.  Returns the
+    group columns, ``n`` and one column per name.
 
-    The counts are aggregated partially on every task; the running sum then
-    works on distinct values, which for measured quantities with a fixed
-    precision is far fewer than rows.
+    Phase one is a ``percentile_approx`` sketch per group (a partial
+    aggregate, rank error at most n / ``accuracy``) that brackets each target
+    rank between two values lo and hi.  Phase two counts the rows below lo
+    (another partial aggregate) and ranks only the rows between lo and hi, a
+    band of a few n / ``accuracy`` rows, so even a group holding most of the
+    data is never sorted in one task.  A group whose band does not cover
+    its target rank is ranked in full instead, so the result is always exact.
     """
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    g = list(group_cols)
+    names = list(quantiles)
+    k = len(names)
+    margin = 3.0 / accuracy
+    probes = []
+    for name in names:
+        num, den = quantiles[name]
+        probes += [max(num / den - margin, 0.0), min(num / den + margin, 1.0)]
+    v = F.col(value_col).cast("double")
+    sketch = df.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(v, probes, accuracy).alias("_bounds"),
     )
-    return counts.withColumn("cum", F.sum("n").over(w)).withColumn("prev_cum", F.col("cum") - F.col("n"))
+    ranks = [
+        F.floor((F.col("n") * num + (den - 1)) / den).cast("long") for num, den in (quantiles[x] for x in names)
+    ]
+    sketch = sketch.withColumn("_ranks", F.array(*ranks))
+    # One sketch row per group, small next to the data: a size-checked
+    # broadcast when groups are few, a join on the group key otherwise.
+    rows = df.select(*g, v.alias("_v")).join(bounded_broadcast(sketch), g)
 
+    def lo(i: int) -> Column:
+        return F.col("_bounds")[2 * i]
 
-def values_at_ranks(histogram: DataFrame, ranks: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """For each row of ``ranks`` (group..., rank, ...), the value whose run of
-    equal values covers that 1-based rank in sorted order."""
-    h = histogram.alias("h")
-    r = F.broadcast(ranks).alias("r")
-    cond = (F.col("h.prev_cum") < F.col("r.rank")) & (F.col("r.rank") <= F.col("h.cum"))
-    for c in group_cols:
-        cond = cond & (F.col(f"h.{c}") == F.col(f"r.{c}"))
-    return h.join(r, cond, "inner").select("r.*", F.col(f"h.{value_col}").alias(value_col))
+    def hi(i: int) -> Column:
+        return F.col("_bounds")[2 * i + 1]
+
+    counts = rows.groupBy(*g).agg(
+        *[F.sum(F.when(F.col("_v") < lo(i), 1).otherwise(0)).alias(f"_below{i}") for i in range(k)],
+        *[F.sum(F.when((F.col("_v") >= lo(i)) & (F.col("_v") <= hi(i)), 1).otherwise(0)).alias(f"_band{i}") for i in range(k)],
+    )
+    per_q = counts.select(
+        *g,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_i"), F.col(f"_below{i}").alias("_below"), F.col(f"_band{i}").alias("_band"))
+                    for i in range(k)
+                ]
+            )
+        ).alias("c"),
+    ).select(*g, "c.*")
+    checked = per_q.join(sketch.select(*g, "_ranks", "_bounds"), g).select(
+        *g,
+        "_i",
+        "_below",
+        F.col("_ranks")[F.col("_i")].alias("_rank"),
+        F.col("_bounds")[2 * F.col("_i")].alias("_lo"),
+        F.col("_bounds")[2 * F.col("_i") + 1].alias("_hi"),
+        ((F.col("_below") < F.col("_ranks")[F.col("_i")]) & (F.col("_ranks")[F.col("_i")] <= F.col("_below") + F.col("_band"))).alias("_covered"),
+    )
+    # Rows inside some band, once per band they fall in.
+    in_bands = rows.select(
+        *g,
+        "_v",
+        F.explode(
+            F.filter(
+                F.sequence(F.lit(0), F.lit(k - 1)),
+                lambda i: (F.col("_v") >= F.col("_bounds")[2 * i]) & (F.col("_v") <= F.col("_bounds")[2 * i + 1]),
+            )
+        ).alias("_i"),
+    )
+    w = Window.partitionBy(*g, "_i").orderBy("_v")
+    band = in_bands.join(checked.filter("_covered").select(*g, "_i", "_below", "_rank"), [*g, "_i"])
+    from_band = band.withColumn("_pos", F.col("_below") + F.row_number().over(w)).filter(
+        F.col("_pos") == F.col("_rank")
+    ).select(*g, "_i", "_v")
+    # Groups whose band missed the target (not expected from the sketch's
+    # error bound) are ranked in full.
+    missed = checked.filter(~F.col("_covered")).select(*g, "_i", "_rank")
+    from_full = (
+        rows.select(*g, "_v")
+        .join(missed, g)
+        .withColumn("_pos", F.row_number().over(w))
+        .filter(F.col("_pos") == F.col("_rank"))
+        .select(*g, "_i", "_v")
+    )
+    found = from_band.unionByName(from_full)
+    wide = found.groupBy(*g).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
+    )
+    return sketch.select(*g, "n").join(wide, g, "left")
 
 
 def nearest_rank_percentiles(
@@ -59,17 +142,8 @@ def nearest_rank_percentiles(
     """Nearest-rank percentiles per group: the smallest value whose cumulative
     share of rows is at least q, i.e. the value at rank ceil(q * n).
 
-    Returns group columns plus one column per entry of ``quantiles``.
+    ``q`` is taken to thousandths.  Returns group columns plus one column per
+    entry of ``quantiles``.
     """
-    w = Window.partitionBy(*group_cols)
-    ordered = Window.partitionBy(*group_cols).orderBy(value_col)
-    ranked = df.select(*group_cols, value_col).withColumn("_n", F.count(F.lit(1)).over(w)).withColumn(
-        "_pos", F.row_number().over(ordered)
-    )
-    aggs = []
-    for name, q in quantiles.items():
-        # ceil(q * n) with q given in thousandths keeps the rank exact.
-        milli = int(round(q * 1000))
-        target = F.floor((F.col("_n") * milli + 999) / 1000)
-        aggs.append(F.max(F.when(F.col("_pos") == target, F.col(value_col))).alias(name))
-    return ranked.groupBy(*group_cols).agg(*aggs)
+    exact = {name: (int(round(q * 1000)), 1000) for name, q in quantiles.items()}
+    return values_at_ranks(df, group_cols, value_col, exact).drop("n")

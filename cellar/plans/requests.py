@@ -18,7 +18,7 @@ from cellar.operators.dedupe import earliest_per_key
 from cellar.operators.joins import bounded_broadcast, one_row_broadcast
 from cellar.operators.linear_scoring import add_scores, as_of_join, versions_in_force
 from cellar.operators.prepare import usable_samples
-from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, value_histogram, values_at_ranks
+from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
 from cellar.operators.scaling import scaler_statistics
 from cellar.session import work_path
 from cellar.sources.tables import read_table
@@ -200,15 +200,9 @@ PSI_BINS = 10
 def training_deciles(train_long: DataFrame) -> DataFrame:
     """Per feature, the 9 decile edges of the training values: the value at
     rank ceil(i * N / 10), i = 1..9, as a sorted array ``edges``."""
-    hist = value_histogram(train_long, ["feature"], "value")
-    n = train_long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
-    ranks = n.select(
-        "feature",
-        F.explode(F.sequence(F.lit(1), F.lit(PSI_BINS - 1))).alias("i"),
-        "n",
-    ).withColumn("rank", F.floor((F.col("i") * F.col("n") + (PSI_BINS - 1)) / PSI_BINS))
-    at = values_at_ranks(hist, ranks, ["feature"], "value")
-    return at.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("edges"))
+    names = [f"e{i}" for i in range(1, PSI_BINS)]
+    at = values_at_ranks(train_long, ["feature"], "value", {f"e{i}": (i, PSI_BINS) for i in range(1, PSI_BINS)})
+    return at.select("feature", F.array(*[F.col(n) for n in names]).alias("edges"))
 
 
 def _bin(value: F.Column, edges: F.Column) -> F.Column:

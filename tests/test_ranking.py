@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group
+from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
 from cellar.plans.samples import approx_distinct_samples_by_winery, approx_feature_quantiles
 
 
@@ -39,6 +39,23 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
         assert got[g]["p99"] == values[math.ceil(0.99 * n) - 1]
 
 
+@pytest.mark.parametrize("accuracy", [20, 1000, 10_000])
+def test_exact_ranks_of_a_hot_group_match_brute_force(spark, accuracy):
+    rnd = random.Random(11)
+    # Group 0 holds most rows, with many repeated values; group 1 is tiny.
+    rows = [(0, rnd.choice([rnd.random(), float(rnd.randint(0, 5))])) for _ in range(20000)]
+    rows += [(1, rnd.random()) for _ in range(7)] + [(2, 4.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    wanted = {f"d{i}": (i, 10) for i in range(1, 10)} | {"p999": (999, 1000)}
+    got = {r["g"]: r for r in values_at_ranks(df, ["g"], "x", wanted, accuracy=accuracy).collect()}
+    for g in (0, 1, 2):
+        values = sorted(x for gg, x in rows if gg == g)
+        n = len(values)
+        assert got[g]["n"] == n
+        for name, (num, den) in wanted.items():
+            assert got[g][name] == values[-(-num * n // den) - 1], (g, name)
+
+
 def test_approx_distinct_samples_within_allowed_error(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     got = approx_distinct_samples_by_winery(spark, tables).collect()
