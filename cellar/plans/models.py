@@ -24,7 +24,7 @@ from cellar.operators.linear_scoring import (
     score_with_models,
     version_matrices,
 )
-from cellar.operators.joins import one_row_broadcast
+from cellar.operators.joins import bounded_broadcast, one_row_broadcast
 from cellar.operators.metrics import (
     classification_metrics,
     confusion_counts,
@@ -44,7 +44,7 @@ def latest_model_weights(spark: SparkSession, tables: str) -> DataFrame:
     """The highest version of every model, one row per class, copies once."""
     rows = resolve_weight_rows(_weights(spark, tables))
     top = rows.groupBy("model_id").agg(F.max("version").alias("_top"))
-    latest = rows.join(F.broadcast(top), "model_id").filter(F.col("version") == F.col("_top"))
+    latest = rows.join(bounded_broadcast(top), "model_id").filter(F.col("version") == F.col("_top"))
     return latest.select(
         "model_id", "class_label", "version", "intercept", "coefficients", "published_at"
     )
@@ -267,7 +267,7 @@ def softmax_objective(spark: SparkSession, tables: str, reg_param: float = REG_P
     penalty = models.crossJoin(one_row_broadcast(sigma)).select(
         F.col("model_id").alias("_m"), (F.lit(reg_param / 2.0) * total).alias("penalty")
     )
-    joined = loss.join(F.broadcast(penalty), loss["model_id"] == penalty["_m"])
+    joined = loss.join(bounded_broadcast(penalty), loss["model_id"] == penalty["_m"])
     return joined.select(
         "model_id",
         "version",

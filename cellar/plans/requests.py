@@ -218,6 +218,7 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     train_long = train.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])).alias("e")
     ).select("e.*")
+    # One row per feature (11 rows) by construction.
     edges = F.broadcast(training_deciles(train_long))
     p = (
         train_long.join(edges, "feature")
@@ -245,6 +246,7 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     grid = q_tot.select("month", "feature", "requests", F.explode(F.sequence(F.lit(0), F.lit(PSI_BINS - 1))).alias("bin"))
     full = (
         grid.join(q, ["month", "feature", "bin"], "left")
+        # At most 11 features x 10 bins by construction.
         .join(F.broadcast(p), ["feature", "bin"], "left")
         .select(
             "month",

@@ -24,6 +24,7 @@ from cellar.operators.classifier import (
     fit_classifier,
     predict,
 )
+from cellar.operators.joins import one_row_broadcast
 from cellar.operators.metrics import classification_metrics
 from cellar.operators.prepare import current_samples, usable_condition, usable_samples
 from cellar.operators.weights import attach_class_weights, class_frequencies
@@ -290,7 +291,7 @@ def fit_classifier_on_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     bucket = F.pmod(F.col("vec_id"), F.lit(10))
     split = F.when(bucket <= 7, "train").when(bucket == 8, "validation").otherwise("test")
     rows = (
-        emb.crossJoin(F.broadcast(common))
+        emb.crossJoin(one_row_broadcast(common))
         .filter(ok)
         .select(
             split.alias("split"),
@@ -403,7 +404,7 @@ def retrain_on_new_data(
         F.col("accuracy").alias("validation_accuracy"),
         F.col("weighted_f1").alias("validation_weighted_f1"),
     )
-    return published.crossJoin(F.broadcast(metrics))
+    return published.crossJoin(one_row_broadcast(metrics))
 
 
 _RETRAIN_SCHEMA = (
