@@ -123,3 +123,13 @@ def constant_prediction_metrics(
     """Metrics of the model that predicts one fixed class for every row."""
     scored = labelled.select(*by, label_col, F.lit(predicted_label).cast("double").alias("prediction"))
     return classification_metrics(scored, by, label_col, "prediction")
+
+
+def accuracy(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
+    """One row: the share of rows whose prediction equals the label."""
+    return classification_metrics(scored, [], label_col, prediction_col).select("accuracy")
+
+
+def weighted_f1(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
+    """One row: F1 per true class averaged by class support."""
+    return classification_metrics(scored, [], label_col, prediction_col).select("weighted_f1")

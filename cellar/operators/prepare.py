@@ -89,19 +89,28 @@ def assemble_features(
 
 
 def prepare_dataset(
-    df: DataFrame,
+    source: DataFrame | str,
     features: Sequence[str] = FEATURES,
     label_col: str = "label",
     assemble: bool = True,
     keep: Sequence[str] = (),
+    spark=None,
 ) -> DataFrame:
     """Rename, select, drop incomplete rows and optionally assemble.
 
-    With ``assemble=False`` the clean wide table is returned, for pipelines
-    that carry their own assembler stage.
+    ``source`` is a DataFrame or the path of laboratory CSV sheets (read with
+    :func:`cellar.sources.csv_scan.csv_scan`, which needs ``spark``).  With
+    ``assemble=False`` the clean wide table is returned, for pipelines that
+    carry their own assembler stage.
     """
+    if isinstance(source, str):
+        from cellar.sources.csv_scan import csv_scan
+
+        if spark is None:
+            raise ValueError("reading a CSV path needs the spark session")
+        source = csv_scan(spark, source)
     clean = drop_incomplete(
-        select_features(rename_columns(df, label_col=label_col), features, label_col, keep),
+        select_features(rename_columns(source, label_col=label_col), features, label_col, keep),
         [label_col, *features],
     )
     if assemble:
@@ -109,6 +118,20 @@ def prepare_dataset(
     return clean
 
 
+def preview(
+    df: DataFrame, n: int = 10, cols: Sequence[str] | None = None, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """The first ``n`` rows, optionally of ``cols`` and in ``order_by`` order.
+
+    With an order, Spark keeps a bounded top-n per task and merges them; it
+    never sorts the whole table.
+    """
+    out = df.orderBy(*order_by) if order_by else df
+    if cols:
+        out = out.select(*cols)
+    return out.limit(n)
+
+
 def current_samples(
     samples: DataFrame,
     columns: Sequence[str],

@@ -82,3 +82,29 @@ def scale_features(
     keep = [c for c in rows.columns if c not in features] if keep is None else list(keep)
     joined = rows.crossJoin(one_row_broadcast(stats))
     return joined.select(*keep, F.array(*[_scaled(kind, f) for f in features]).alias(output_col))
+
+
+def _fit_vector_scaler(df: DataFrame, kind: str, features_col: str):
+    from cellar.operators.classifier import make_scaler
+
+    scaled_col = f"__scaled_{features_col}"
+    model = make_scaler(kind, features_col, scaled_col).fit(df)
+    out = model.transform(df).drop(features_col).withColumnRenamed(scaled_col, features_col)
+    return out, model
+
+
+def standard_scale(df: DataFrame, features_col: str = "features"):
+    """Fit a standard scaler on ``df`` and replace its feature vector with
+    the scaled one.  Returns (scaled frame, fitted scaler) so the same
+    statistics can be applied to other rows."""
+    return _fit_vector_scaler(df, "standard", features_col)
+
+
+def maxabs_scale(df: DataFrame, features_col: str = "features"):
+    """Fit a max-abs scaler on ``df`` and replace its feature vector."""
+    return _fit_vector_scaler(df, "maxabs", features_col)
+
+
+def minmax_scale(df: DataFrame, features_col: str = "features"):
+    """Fit a min-max scaler on ``df`` and replace its feature vector."""
+    return _fit_vector_scaler(df, "minmax", features_col)

@@ -261,8 +261,10 @@ def preview_samples(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     Spark keeps a bounded top-n per task and merges them, so the preview
     never sorts the whole table.
     """
+    from cellar.operators.prepare import preview
+
     prepared = _prepared(_samples(spark, tables))
-    return prepared.orderBy("sample_id").limit(n).select("sample_id", "label", "features")
+    return preview(prepared, n, ["sample_id", "label", "features"], ["sample_id"])
 
 
 def approx_distinct_samples_by_winery(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
