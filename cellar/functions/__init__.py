@@ -1,31 +1,15 @@
 """Column expressions built from ``pyspark.sql.functions`` only."""
 
-from cellar.functions.numeric import (
-    complete,
-    finite,
-    month_utc,
-    day_utc,
-    safe_ratio,
-)
-from cellar.functions.vectors import (
-    dot,
-    feature_array,
-    linear_margins,
-    log_sum_exp,
-    argmax,
-    softmax,
-)
+from cellar.functions.numeric import complete, day_utc, finite, is_infinite, is_nan, month_utc
+from cellar.functions.vectors import feature_array, log_sum_exp
 
 __all__ = [
     "complete",
+    "day_utc",
     "finite",
+    "is_infinite",
+    "is_nan",
     "month_utc",
-    "day_utc",
-    "safe_ratio",
-    "dot",
     "feature_array",
-    "linear_margins",
     "log_sum_exp",
-    "argmax",
-    "softmax",
 ]

@@ -1,4 +1,4 @@
-"""Null, NaN and infinity tests, safe division and UTC calendar fields."""
+"""Null, NaN and infinity tests and UTC calendar fields."""
 
 from __future__ import annotations
 
@@ -49,11 +49,6 @@ def is_infinite(c) -> Column:
     return F.coalesce(F.abs(_col(c).cast("double")) == F.lit(_INF), F.lit(False))
 
 
-def safe_ratio(num, den) -> Column:
-    """num / den as a double, null when den is 0 or null."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-
-
 def _utc_wall_clock(ts) -> Column:
     # An instant shown as UTC wall-clock time whatever the session zone.
     return F.to_utc_timestamp(_col(ts), F.current_timezone())
@@ -67,8 +62,3 @@ def month_utc(ts) -> Column:
 def day_utc(ts) -> Column:
     """Calendar date of an instant in UTC."""
     return F.to_date(_utc_wall_clock(ts))
-
-
-def hour_start_utc(ts) -> Column:
-    """Start of the UTC hour that contains the instant."""
-    return F.date_trunc("hour", _col(ts))

@@ -1,8 +1,8 @@
 """Fixed-length vector arithmetic as plain column expressions.
 
-Scoring a linear classifier needs dot products, a softmax and an argmax
-over a handful of classes.  Writing them out element by element keeps them
-inside whole-stage code generation, unlike higher-order array functions.
+Log-sum-exp over a handful of entries, written out element
+by element so they stay inside whole-stage code generation, unlike
+higher-order array functions.
 """
 
 from __future__ import annotations
@@ -23,30 +23,6 @@ def feature_array(columns: Sequence[str], source: str | None = None) -> Column:
     return F.array(*[F.col(f"{prefix}{c}").cast("double") for c in columns])
 
 
-def dot(weights, x, n: int) -> Column:
-    """Sum of weights[j] * x[j] for j < n."""
-    weights, x = _col(weights), _col(x)
-    terms = [weights[j] * x[j] for j in range(n)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def linear_margins(intercepts, coefficients, x, n_classes: int, n_features: int) -> Column:
-    """array of intercepts[k] + coefficients[k] . x for k < n_classes."""
-    intercepts, coefficients = _col(intercepts), _col(coefficients)
-    return F.array(
-        *[intercepts[k] + dot(coefficients[k], x, n_features) for k in range(n_classes)]
-    )
-
-
-def argmax(margins) -> Column:
-    """0-based index of the largest entry, ties to the smaller index, as a double."""
-    margins = _col(margins)
-    return (F.array_position(margins, F.array_max(margins)) - 1).cast("double")
-
-
 def log_sum_exp(margins, n_classes: int) -> Column:
     """ln(sum_k exp(m[k])), shifted by the maximum so it stays finite."""
     margins = _col(margins)
@@ -55,17 +31,3 @@ def log_sum_exp(margins, n_classes: int) -> Column:
     for k in range(1, n_classes):
         total = total + F.exp(margins[k] - top)
     return top + F.log(total)
-
-
-def softmax(margins, n_classes: int) -> Column:
-    """Class probabilities from margins."""
-    margins = _col(margins)
-    lse = log_sum_exp(margins, n_classes)
-    return F.array(*[F.exp(margins[k] - lse) for k in range(n_classes)])
-
-
-def top_two(values, n: int) -> tuple[Column, Column]:
-    """Largest and second largest entries (equal when the top is tied)."""
-    values = _col(values)
-    ordered = F.sort_array(values, asc=False)
-    return ordered[0], ordered[1]

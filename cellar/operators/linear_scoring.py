@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, MODEL_CLASSES
-from cellar.functions.vectors import dot, log_sum_exp
+from cellar.functions.vectors import log_sum_exp
 from cellar.operators.dedupe import latest_per_key
 from cellar.operators.joins import bounded_broadcast
 

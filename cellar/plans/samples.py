@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, LAB_SHEET_ORDER
-from cellar.functions.numeric import complete, finite, is_infinite, is_nan, month_utc
+from cellar.functions.numeric import finite, is_infinite, is_nan, month_utc
 from cellar.functions.vectors import feature_array
 from cellar.operators.joins import bounded_broadcast
 from cellar.operators.prepare import (

@@ -25,8 +25,3 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for one job's outputs."""
     return "/".join([shared_dir(spark), "cellar", *parts])
-
-
-def utc_session(spark: SparkSession) -> None:
-    """Jobs report calendar fields in UTC; pin the session time zone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -17,8 +17,6 @@ acidity" and "fixed_acidity" all bind to ``fixed_acidity``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
