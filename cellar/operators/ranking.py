@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.operators.joins import bounded_broadcast
+from cellar.operators.persist import checkpointed
 
 
 def top_k_per_group(
@@ -65,7 +66,9 @@ def values_at_ranks(
     ranks = [
         F.floor((F.col("n") * num + (den - 1)) / den).cast("long") for num, den in (quantiles[x] for x in names)
     ]
-    sketch = sketch.withColumn("_ranks", F.array(*ranks))
+    # One row per group: computed once and kept in the checkpoint folder,
+    # since every later step reads it.
+    sketch = checkpointed(sketch.withColumn("_ranks", F.array(*ranks)))
     # One sketch row per group, small next to the data: a size-checked
     # broadcast when groups are few, a join on the group key otherwise.
     rows = df.select(*g, v.alias("_v")).join(bounded_broadcast(sketch), g)

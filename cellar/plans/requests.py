@@ -17,6 +17,7 @@ from cellar.functions.vectors import feature_array
 from cellar.operators.dedupe import earliest_per_key
 from cellar.operators.joins import one_row_broadcast
 from cellar.operators.linear_scoring import add_scores, as_of_join, versions_in_force
+from cellar.operators.persist import cached, checkpointed
 from cellar.operators.prepare import usable_samples
 from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
 from cellar.operators.scaling import scaler_statistics
@@ -218,16 +219,15 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     train_long = train.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])).alias("e")
     ).select("e.*")
-    # One row per feature (11 rows) by construction.
-    edges = F.broadcast(training_deciles(train_long))
-    p = (
-        train_long.join(edges, "feature")
-        .select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
-        .groupBy("feature", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    p_tot = p.groupBy("feature").agg(F.sum("n").alias("tot"))
-    p = p.join(p_tot, "feature").select("feature", "bin", (F.col("n") / F.col("tot")).alias("p"))
+    # Fitting the reference distribution reads the training values several
+    # times; its results are small (11 x 9 edges, 11 x 10 shares) and are
+    # checkpointed before the training rows are released.
+    with cached(train_long) as values:
+        edges = F.broadcast(checkpointed(training_deciles(values)))  # 11 rows
+        binned = values.join(edges, "feature").select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
+        p = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+        p_tot = p.groupBy("feature").agg(F.sum("n").alias("tot"))
+        p = checkpointed(p.join(p_tot, "feature").select("feature", "bin", (F.col("n") / F.col("tot")).alias("p")))
 
     reqs = distinct_requests(_requests(spark, tables))
     req_long = reqs.select(

@@ -9,9 +9,6 @@ coefficients travel to the driver.
 from __future__ import annotations
 
 import hashlib
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +23,7 @@ from cellar.operators.classifier import (
 )
 from cellar.operators.joins import one_row_broadcast
 from cellar.operators.metrics import classification_metrics
+from cellar.operators.persist import cached, report
 from cellar.operators.prepare import current_samples, usable_condition, usable_samples
 from cellar.operators.weights import attach_class_weights, class_frequencies
 from cellar.session import work_path
@@ -47,24 +45,6 @@ def _split_rows(spark: SparkSession, tables: str, splits, explicit_schema: bool
     return usable_samples(samples, splits=splits)
 
 
-@contextmanager
-def cached(*frames: DataFrame):
-    """Persist frames that several passes of a job reuse; release them after."""
-    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
-    try:
-        yield kept if len(kept) > 1 else kept[0]
-    finally:
-        for f in kept:
-            f.unpersist()
-
-
-def report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a small job report and return it read back, so it no longer
-    depends on data the job had cached."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _metrics(model, rows: DataFrame, split: str) -> DataFrame:
     scored = model.transform(rows).select(F.lit(split).alias("split"), "label", "prediction")
     return classification_metrics(scored, ["split"])
