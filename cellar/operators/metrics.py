@@ -30,22 +30,37 @@ def confusion_counts(
     return scored.groupBy(*by, label_col, prediction_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def _class_tables(cm: DataFrame, by: Sequence[str], label_col: str, prediction_col: str):
-    true_side = cm.groupBy(*by, F.col(label_col).cast("double").alias("_c")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col(label_col).cast("double") == F.col(prediction_col), F.col("n")).otherwise(0)).alias("tp"),
+def class_counts(
+    cm: DataFrame,
+    by: Sequence[str] = (),
+    label_col: str = "label",
+    prediction_col: str = "prediction",
+) -> DataFrame:
+    """Per (by..., class): support, predicted and tp, in one aggregation.
+
+    Every confusion cell counts once for its true class (support, and tp
+    when the prediction is right) and once for its predicted class.
+    """
+    label = F.col(label_col).cast("double")
+    pred = F.col(prediction_col).cast("double")
+    sides = F.array(
+        F.struct(
+            label.alias("c"),
+            F.col("n").alias("support"),
+            F.when(label == pred, F.col("n")).otherwise(F.lit(0)).cast("long").alias("tp"),
+            F.lit(0).cast("long").alias("predicted"),
+        ),
+        F.struct(
+            pred.alias("c"),
+            F.lit(0).cast("long").alias("support"),
+            F.lit(0).cast("long").alias("tp"),
+            F.col("n").alias("predicted"),
+        ),
     )
-    predicted_side = cm.groupBy(*by, F.col(prediction_col).cast("double").alias("_c")).agg(
-        F.sum("n").alias("predicted")
+    exploded = cm.select(*by, F.explode(sides).alias("s")).select(*by, "s.*")
+    return exploded.groupBy(*by, "c").agg(
+        F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted")
     )
-    return true_side, predicted_side
-
-
-def _join_keys(left: DataFrame, right: DataFrame, by: Sequence[str]):
-    cond = left["_c"] == right["_c"]
-    for c in by:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
 
 
 def metrics_from_confusion(
@@ -54,17 +69,13 @@ def metrics_from_confusion(
     label_col: str = "label",
     prediction_col: str = "prediction",
 ) -> DataFrame:
-    """rows, accuracy and weighted F1 per ``by`` group from confusion counts."""
-    true_side, predicted_side = _class_tables(cm, by, label_col, prediction_col)
-    t, p = true_side.alias("t"), predicted_side.alias("p")
-    joined = t.join(p, _join_keys(t, p, by), "left").select(
-        *[F.col(f"t.{c}").alias(c) for c in by],
-        F.col("t.support").alias("support"),
-        F.col("t.tp").alias("tp"),
-        F.coalesce(F.col("p.predicted"), F.lit(0)).alias("predicted"),
-    )
+    """rows, accuracy and weighted F1 per ``by`` group from confusion counts.
+
+    Classes that are only predicted have support 0 and so weight 0.
+    """
+    per_class = class_counts(cm, by, label_col, prediction_col).filter(F.col("support") > 0)
     per_class_f1 = 2.0 * F.col("tp") / (F.col("support") + F.col("predicted"))
-    return joined.groupBy(*by).agg(
+    return per_class.groupBy(*by).agg(
         F.sum("support").alias("rows"),
         (F.sum("tp") / F.sum("support")).alias("accuracy"),
         (F.sum(F.col("support") * per_class_f1) / F.sum("support")).alias("weighted_f1"),
@@ -93,21 +104,13 @@ def per_class_metrics(
     A class appears when it occurs as a label or as a prediction.
     """
     cm = confusion_counts(scored, by, label_col, prediction_col)
-    true_side, predicted_side = _class_tables(cm, by, label_col, prediction_col)
-    t, p = true_side.alias("t"), predicted_side.alias("p")
-    joined = t.join(p, _join_keys(t, p, by), "full_outer").select(
-        *[F.coalesce(F.col(f"t.{c}"), F.col(f"p.{c}")).alias(c) for c in by],
-        F.coalesce(F.col("t._c"), F.col("p._c")).cast("int").alias("class_label"),
-        F.coalesce(F.col("t.support"), F.lit(0)).cast("bigint").alias("support"),
-        F.coalesce(F.col("p.predicted"), F.lit(0)).cast("bigint").alias("predicted"),
-        F.coalesce(F.col("t.tp"), F.lit(0)).cast("bigint").alias("tp"),
-    )
-    return joined.select(
+    per_class = class_counts(cm, by, label_col, prediction_col)
+    return per_class.select(
         *by,
-        "class_label",
-        "support",
-        "predicted",
-        "tp",
+        F.col("c").cast("int").alias("class_label"),
+        F.col("support").cast("bigint").alias("support"),
+        F.col("predicted").cast("bigint").alias("predicted"),
+        F.col("tp").cast("bigint").alias("tp"),
         F.try_divide(F.col("tp").cast("double"), F.col("predicted").cast("double")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.col("support").cast("double")).alias("recall"),
         (2.0 * F.col("tp") / (F.col("support") + F.col("predicted"))).alias("f1"),
