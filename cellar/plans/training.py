@@ -338,14 +338,22 @@ def retrain_on_new_data(
     of the raw uploads that carries a panel score.  When any of these inputs
     is newer than the model's latest published version, the classifier is
     refitted and published as the next version (one row per class, with
-    validation accuracy and weighted F1 alongside); otherwise nothing is
-    returned.  The target model defaults to the current champion.
+    validation accuracy and weighted F1 alongside) and appended to the
+    published weights in ``weights_out``; otherwise nothing is returned.
+    The published weights written by the previous call are the current
+    state, so calling again without new data publishes nothing.  The target
+    model defaults to the current champion.
     """
     from cellar.plans.models import champion_model_selection
     from cellar.plans.revisions import revised_labels
     from cellar.plans.uploads import accepted_records
 
-    weights = read_table(spark, tables, "model_weights")
+    weights_out = weights_out or work_path(spark, "published_weights", _digest(tables), "retrained")
+    try:
+        # The weights this job published last time, if any, are the current state.
+        weights = spark.read.parquet(weights_out)
+    except Exception:
+        weights = read_table(spark, tables, "model_weights")
     if model_id is None:
         model_id = champion_model_selection(spark, tables).filter("champion").first()["model_id"]
     last = weights.filter(F.col("model_id") == model_id).agg(
@@ -377,8 +385,10 @@ def retrain_on_new_data(
     model = fit_classifier(train)
     version = (last["version"] or 0) + 1
     published = _published_rows(coefficient_rows(spark, model), model_id, version, newest)
-    weights_out = weights_out or work_path(spark, "published_weights", _digest(tables), "retrained")
-    weights.unionByName(published).write.mode("overwrite").parquet(weights_out)
+    # Written to a new folder first: the current state may be read from weights_out.
+    staged = f"{weights_out}_next"
+    weights.unionByName(published).write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(weights_out)
     metrics = _metrics(model, validation, "validation").select(
         F.col("rows").alias("validation_rows"),
         F.col("accuracy").alias("validation_accuracy"),

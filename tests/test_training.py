@@ -109,3 +109,21 @@ def test_exported_version_follows_the_published_ones(spark, tables, scratch):
     top = read_table(spark, tables, "model_weights").filter("model_id = 1001").agg(F.max("version")).first()[0]
     assert {r["version"] for r in rows} == {top + 1}
     assert sorted(r["class_label"] for r in rows) == list(range(len(rows)))
+
+
+def test_retraining_publishes_once_per_new_data(spark, tables, scratch):
+    out = f"{scratch}/published"
+    first = training.retrain_on_new_data(spark, tables, weights_out=out).collect()
+    assert first and len({r["version"] for r in first}) == 1
+    assert all(0 <= r["validation_accuracy"] <= 1 for r in first)
+    assert training.retrain_on_new_data(spark, tables, weights_out=out).count() == 0
+    published = spark.read.parquet(out)
+    mine = (F.col("model_id") == first[0]["model_id"]) & (F.col("version") == first[0]["version"])
+    assert published.filter(mine).count() == len(first)
+
+
+def test_preview_with_n_above_the_row_count(spark, tables):
+    from cellar.plans.samples import preview_samples, prepare_training_table
+
+    everything = prepare_training_table(spark, tables).count()
+    assert preview_samples(spark, tables, n=everything + 100).count() == everything
