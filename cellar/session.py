@@ -1,11 +1,15 @@
 """Where jobs write their tables, models and streaming checkpoints.
 
-A job never invents a machine-local folder: it writes below the shared
-folder that the cluster names in ``spark.checkpoint.dir``.
+A job writes below the shared folder that the cluster names in
+``spark.checkpoint.dir``.  Only a local-mode session without that setting
+gets a fresh temporary folder of its own; on a cluster the setting is
+required, since a machine-local folder is not visible to other executors.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -15,10 +19,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "that every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="cellar-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(f"{path}/spark-checkpoints")
     return path.rstrip("/")
 
 
