@@ -88,3 +88,67 @@ def test_hourly_counts_count_each_request_once(spark, scratch):
     assert counts[(1, 17)] == (1, 1)
     assert counts[(1, 19)] == (1, 0) and counts[(9, 17)] == (1, 0)
     assert sum(v[0] for v in counts.values()) == 6
+
+
+def test_revision_stream_keeps_the_newest_revision_across_restarts(spark, scratch):
+    from cellar.plans.revisions import merge_revisions, winning_revisions
+    from cellar.sources.tables import LABEL_REVISIONS_SCHEMA
+    from cellar.streaming.revisions import read_curated_labels, read_unknown_revisions, start_revision_stream
+
+    current = spark.createDataFrame([(1, 5), (2, 6), (3, 7)], "sample_id bigint, original_quality int")
+    d = dt.datetime
+    # Made-up panel revisions: newer ones land first, a copy repeats, one
+    # withdraws a label and one names an unknown sample.
+    first = [
+        (11, 1, 6, "r", "p1", d(2024, 6, 2)),
+        (12, 2, None, "w", "p2", d(2024, 6, 3)),
+        (13, 9, 4, "x", "p1", d(2024, 6, 3)),
+    ]
+    later = [
+        (10, 1, 3, "old", "p1", d(2024, 6, 1)),
+        (11, 1, 6, "r", "p1", d(2024, 6, 2)),
+        (14, 2, 8, "tie", "p3", d(2024, 6, 3)),
+    ]
+    landing = f"{scratch}/landing"
+
+    def run():
+        start_revision_stream(spark, landing, current, f"{scratch}/sink", f"{scratch}/ckpt", 1).awaitTermination()
+
+    spark.createDataFrame(first, LABEL_REVISIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    spark.createDataFrame(later, LABEL_REVISIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    streamed = read_curated_labels(spark, f"{scratch}/sink", current)
+    batch = merge_revisions(current, winning_revisions(spark.createDataFrame(first + later, LABEL_REVISIONS_SCHEMA)))
+    assert not compare(streamed.columns, streamed.collect(), batch.columns, batch.collect())
+    got = {r["sample_id"]: (r["quality"], r["revision_id"]) for r in streamed.collect()}
+    assert got == {1: (6, 11), 2: (8, 14), 3: (7, None)}
+    assert {r["sample_id"] for r in read_unknown_revisions(spark, f"{scratch}/sink").collect()} == {9}
+
+
+def test_upload_stream_counts_a_resend_once_under_its_earliest_copy(spark, scratch):
+    from cellar.plans.uploads import accepted_records
+    from cellar.sources.tables import SAMPLE_UPLOADS_SCHEMA
+    from cellar.streaming.uploads import read_ingested, start_upload_ingest
+
+    # Made-up laboratory sheets: upload 2 re-sends upload 1 in the same
+    # file, upload 4 re-sends upload 3 in a later file.
+    header = "fixed_acidity,volatile_acidity,citric_acid,residual_sugar,chlorides,free_sulfur_dioxide,total_sulfur_dioxide,density,ph,sulphates,alcohol,quality"
+    body_a = header + "\n7.4,0.7,0,1.9,0.076,11,34,0.9978,3.51,0.56,9.4,5\n"
+    body_b = header + "\n7.8,0.88,0,2.6,0.098,25,67,0.9968,3.2,0.68,9.8,6\nx,1\n"
+    d = dt.datetime
+    first = [(2, 1, "a.csv", d(2024, 1, 2), body_a), (1, 1, "a.csv", d(2024, 1, 1), body_a), (3, 2, "b.csv", d(2024, 1, 3), body_b)]
+    later = [(4, 2, "b.csv", d(2024, 1, 9), body_b), (5, 2, "c.csv", d(2024, 1, 9), body_a)]
+    landing = f"{scratch}/landing"
+
+    def run():
+        start_upload_ingest(spark, landing, f"{scratch}/sink", f"{scratch}/ckpt", 1).awaitTermination()
+
+    spark.createDataFrame(first, SAMPLE_UPLOADS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    spark.createDataFrame(later, SAMPLE_UPLOADS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    streamed = read_ingested(spark, f"{scratch}/sink")
+    assert sorted((r["upload_id"], r["line_no"]) for r in streamed.collect()) == [(1, 1), (3, 1), (5, 1)]
+    quarantined = spark.read.parquet(f"{scratch}/sink/quarantine_records").collect()
+    assert [(r["upload_id"], r["line_no"], r["reason"]) for r in quarantined] == [(3, 2, "field_count")]
