@@ -17,11 +17,11 @@ from cellar.functions.vectors import feature_array
 from cellar.operators.dedupe import earliest_per_key
 from cellar.operators.joins import one_row_broadcast
 from cellar.operators.linear_scoring import add_scores, as_of_join, versions_in_force
-from cellar.operators.persist import cached, checkpointed
+from cellar.operators.persist import cached, checkpointed, report
 from cellar.operators.prepare import usable_samples
 from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
 from cellar.operators.scaling import scaler_statistics
-from cellar.session import work_path
+from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_table
 
 REQUEST_COLUMNS = ["request_id", "model_id", "winery_id", "submitted_at", "arrived_at", "measurements"]
@@ -107,10 +107,8 @@ def scored_requests(spark: SparkSession, tables: str) -> DataFrame:
 def batch_score_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Score every distinct request and write the predictions partitioned by
     UTC submission date; returns the scored requests."""
-    from cellar.plans.training import _digest
-
     scored = scored_requests(spark, tables)
-    out = out or work_path(spark, "request_predictions", _digest(tables))
+    out = out or work_path(spark, "request_predictions", tables_key(tables))
     dated = scored.withColumn("submitted_date", day_utc("submitted_at"))
     # Group rows by day before writing so each day is written by few tasks;
     # adaptive execution splits a hot day and merges small ones.
@@ -147,16 +145,20 @@ def request_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
         ((F.unix_micros("arrived_at") - F.unix_micros("submitted_at")) / 1e6).alias("lag"),
         "deliveries",
     )
-    summary = lags.groupBy("model_id", "day").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.max("lag").alias("max_lag"),
-        F.sum(F.when(F.col("lag") > LATE_AFTER_SECONDS, 1).otherwise(0)).cast("bigint").alias("late_requests"),
-        F.sum(F.when(F.col("deliveries") > 1, 1).otherwise(0)).cast("bigint").alias("redelivered"),
-    )
-    pct = nearest_rank_percentiles(lags, ["model_id", "day"], "lag", {"median_lag": 0.5, "p99_lag": 0.99})
-    return summary.join(pct, ["model_id", "day"]).select(
-        "model_id", "day", "requests", "median_lag", "p99_lag", "max_lag", "late_requests", "redelivered"
-    )
+    # One small row per distinct request, read by several passes below: kept
+    # for the job instead of deduplicating the log again for each pass.
+    with cached(lags) as rows:
+        summary = rows.groupBy("model_id", "day").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.max("lag").alias("max_lag"),
+            F.sum(F.when(F.col("lag") > LATE_AFTER_SECONDS, 1).otherwise(0)).cast("bigint").alias("late_requests"),
+            F.sum(F.when(F.col("deliveries") > 1, 1).otherwise(0)).cast("bigint").alias("redelivered"),
+        )
+        pct = nearest_rank_percentiles(rows, ["model_id", "day"], "lag", {"median_lag": 0.5, "p99_lag": 0.99})
+        out = summary.join(pct, ["model_id", "day"]).select(
+            "model_id", "day", "requests", "median_lag", "p99_lag", "max_lag", "late_requests", "redelivered"
+        )
+        return report(spark, out, work_path(spark, "reports", tables_key(tables), "request_arrival_lag"))
 
 
 def out_of_range_requests(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cellar.operators.dedupe import latest_per_key
 from cellar.operators.metrics import classification_metrics
 from cellar.operators.prepare import current_samples, label_in_range
 from cellar.plans.models import scored_samples
-from cellar.session import work_path
+from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_table
 
 REVISION_ORDER = ["revised_at", "revision_id"]
@@ -198,10 +198,8 @@ def incremental_sample_merge(
     committed are skipped, so calling this again changes nothing.  Returns
     the curated table of the last committed run.
     """
-    from cellar.plans.training import _digest
-
     samples = read_table(spark, tables, "wine_samples")
-    state_dir = state_dir or work_path(spark, "incremental_samples", _digest(tables))
+    state_dir = state_dir or work_path(spark, "incremental_samples", tables_key(tables))
     if marks is None:
         marks = [samples.agg(F.max("ingested_at").alias("m")).first()["m"]]
     for mark in marks:

@@ -8,8 +8,6 @@ coefficients travel to the driver.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,18 +24,14 @@ from cellar.operators.metrics import classification_metrics
 from cellar.operators.persist import cached, report
 from cellar.operators.prepare import current_samples, usable_condition, usable_samples
 from cellar.operators.weights import attach_class_weights, class_frequencies
-from cellar.session import work_path
+from cellar.session import tables_key, work_path
 from cellar.sources.model_store import model_load, model_save
 from cellar.sources.tables import read_table
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
 def default_model_path(spark: SparkSession, tables: str) -> str:
     """Shared folder of the model trained on the tables in ``tables``."""
-    return work_path(spark, "models", _digest(tables), "quality_classifier")
+    return work_path(spark, "models", tables_key(tables), "quality_classifier")
 
 
 def _split_rows(spark: SparkSession, tables: str, splits, explicit_schema: bool = False) -> DataFrame:
@@ -63,7 +57,7 @@ def train_and_validate(
     samples = read_table(spark, tables, "wine_samples", explicit_schema=True)
     wanted = samples.filter(F.col("split").isin("train", "validation"))
     current = current_samples(wanted, ["split", "quality", *FEATURES], per_split=True)
-    rejected_out = rejected_out or work_path(spark, "rejected_training_rows", _digest(tables))
+    rejected_out = rejected_out or work_path(spark, "rejected_training_rows", tables_key(tables))
     with cached(current) as rows:
         rows.filter(~usable_condition()).write.mode("overwrite").parquet(rejected_out)
         usable = rows.filter(usable_condition()).select(
@@ -74,7 +68,7 @@ def train_and_validate(
         model = fit_classifier(train)
         model_save(model, model_path or default_model_path(spark, tables))
         metrics = _metrics(model, train, "train").unionByName(_metrics(model, validation, "validation"))
-        return report(spark, metrics, work_path(spark, "reports", _digest(tables), "train_and_validate"))
+        return report(spark, metrics, work_path(spark, "reports", tables_key(tables), "train_and_validate"))
 
 
 def score_saved_model_report(
@@ -113,7 +107,7 @@ def save_and_reload_model(spark: SparkSession, tables: str, model_path: str | No
     train = _split_rows(spark, tables, ["train"])
     validation = _split_rows(spark, tables, ["validation"])
     model = fit_classifier(train)
-    path = model_path or work_path(spark, "models", _digest(tables), "reloaded_classifier")
+    path = model_path or work_path(spark, "models", tables_key(tables), "reloaded_classifier")
     model_save(model, path)
     model_save(model, path)
     saved = predict(model, validation, keep=["sample_id", "label"]).select(
@@ -198,7 +192,7 @@ def fit_scaled_classifier(spark: SparkSession, tables: str, models_dir: str | No
     the validation predictions of the fitted one.
     """
     usable = usable_samples(read_table(spark, tables, "wine_samples"))
-    models_dir = models_dir or work_path(spark, "models", _digest(tables), "scaled")
+    models_dir = models_dir or work_path(spark, "models", tables_key(tables), "scaled")
     with cached(usable) as rows:
         train = rows.filter(F.col("split") == "train")
         validation = rows.filter(F.col("split") == "validation")
@@ -219,7 +213,7 @@ def fit_scaled_classifier(spark: SparkSession, tables: str, models_dir: str | No
         for r in results[1:]:
             out = out.unionByName(r)
         out = out.select("scaler", "split", "rows", "accuracy", "weighted_f1")
-        return report(spark, out, work_path(spark, "reports", _digest(tables), "fit_scaled_classifier"))
+        return report(spark, out, work_path(spark, "reports", tables_key(tables), "fit_scaled_classifier"))
 
 
 REG_GRID = [1e-6, 1e-4, 1e-2, 1e-1]
@@ -247,7 +241,7 @@ def tune_regularization(spark: SparkSession, tables: str, grid=tuple(REG_GRID))
         # One row per grid value: ordering them is a single small task.
         w = Window.orderBy(F.desc("validation_weighted_f1"), F.asc("reg_param"))
         ranked = table.withColumn("chosen", F.row_number().over(w) == 1)
-        return report(spark, ranked, work_path(spark, "reports", _digest(tables), "tune_regularization"))
+        return report(spark, ranked, work_path(spark, "reports", tables_key(tables), "tune_regularization"))
 
 
 def fit_classifier_on_embeddings(spark: SparkSession, tables: str) -> DataFrame:
@@ -323,7 +317,7 @@ def export_fitted_coefficients(
     if published_at is None:
         published_at = train.agg(F.max("ingested_at").alias("t")).first()["t"]
     rows = _published_rows(coefficient_rows(spark, model), model_id, version, published_at)
-    weights_out = weights_out or work_path(spark, "published_weights", _digest(tables))
+    weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables))
     weights.unionByName(rows).write.mode("overwrite").parquet(weights_out)
     return rows
 
@@ -348,7 +342,7 @@ def retrain_on_new_data(
     from cellar.plans.revisions import revised_labels
     from cellar.plans.uploads import accepted_records
 
-    weights_out = weights_out or work_path(spark, "published_weights", _digest(tables), "retrained")
+    weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables), "retrained")
     try:
         # The weights this job published last time, if any, are the current state.
         weights = spark.read.parquet(weights_out)

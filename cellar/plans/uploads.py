@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellar.columns import FEATURES, LAB_SHEET_ORDER, MODEL_CLASSES
 from cellar.functions.vectors import feature_array
 from cellar.operators.linear_scoring import score_with_models, version_matrices
-from cellar.session import work_path
+from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_table
 from cellar.sources.uploads import content_key, parse_sheets, validate_records
 
@@ -103,9 +103,7 @@ def ingest_lab_uploads(spark: SparkSession, tables: str, out_dir: str | None = N
     """
     import uuid
 
-    from cellar.plans.training import _digest
-
-    out_dir = out_dir or work_path(spark, "ingest", _digest(tables))
+    out_dir = out_dir or work_path(spark, "ingest", tables_key(tables))
     run = f"{out_dir}/runs/{uuid.uuid4().hex}"
     sheets, records = parsed_uploads(spread(distinct_uploads(read_table(spark, tables, "sample_uploads"))))
     records.write.parquet(f"{run}/records")

@@ -8,6 +8,7 @@ required, since a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for one job's outputs."""
     return "/".join([shared_dir(spark), "cellar", *parts])
+
+
+def tables_key(tables: str) -> str:
+    """A short stable key for a tables folder, so outputs of jobs run on
+    different folders never mix."""
+    return hashlib.sha1(tables.encode()).hexdigest()[:12]
