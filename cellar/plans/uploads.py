@@ -59,19 +59,24 @@ def parsed_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sheets, validate_records(records)
 
 
-def spread(uploads: DataFrame) -> DataFrame:
-    """Spread uploads evenly over every task slot before parsing.
-
-    Parsing is CPU-bound per upload and a table of sheets is small on disk
-    (often one file), so its scan alone would leave most cores idle.
+def spread(frame: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread uploads over every task slot before parsing, when needed.
+
+    Parsing is CPU-bound per upload.  A large table of sheets is read in
+    many splits and needs nothing; a small one (often a single file) would
+    be parsed by one task, so ``frame`` is repartitioned by upload_id.  The
+    decision looks at the plain table ``scan``, whose split count is known
+    without running anything.
     """
-    slots = uploads.sparkSession.sparkContext.defaultParallelism
-    return uploads.repartition(slots, "upload_id")
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= slots:
+        return frame
+    return frame.repartition(slots, "upload_id")
 
 
 def ingest_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted, rejected_records, rejected_uploads) for distinct uploads."""
-    sheets, records = parsed_uploads(spread(distinct_uploads(uploads)))
+    sheets, records = parsed_uploads(spread(distinct_uploads(uploads), uploads))
     return _split_outcomes(sheets, records)
 
 
@@ -105,7 +110,8 @@ def ingest_lab_uploads(spark: SparkSession, tables: str, out_dir: str | None = N
 
     out_dir = out_dir or work_path(spark, "ingest", tables_key(tables))
     run = f"{out_dir}/runs/{uuid.uuid4().hex}"
-    sheets, records = parsed_uploads(spread(distinct_uploads(read_table(spark, tables, "sample_uploads"))))
+    scan = read_table(spark, tables, "sample_uploads")
+    sheets, records = parsed_uploads(spread(distinct_uploads(scan), scan))
     records.write.parquet(f"{run}/records")
     sheets.drop("header").write.parquet(f"{run}/sheets")
     accepted, rejected_records, rejected_uploads = _split_outcomes(
@@ -134,7 +140,7 @@ def upload_validation_report(spark: SparkSession, tables: str) -> DataFrame:
     resend, rejected (missing columns), partial (some records rejected) or
     accepted."""
     uploads = read_table(spark, tables, "sample_uploads")
-    sheets, records = parsed_uploads(spread(uploads))
+    sheets, records = parsed_uploads(spread(uploads, uploads))
     counts = records.groupBy("upload_id").agg(
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("int").alias("accepted")
     )

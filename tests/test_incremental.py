@@ -4,7 +4,6 @@ repeated or interrupted runs change nothing."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from cellar.plans.revisions import (
     curated_table,

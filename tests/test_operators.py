@@ -7,7 +7,6 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
 from cellar.operators.classifier import check_labels, coefficient_rows, fit_classifier, make_scaler
