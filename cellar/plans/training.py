@@ -8,6 +8,8 @@ coefficients travel to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,7 +119,7 @@ def save_and_reload_model(spark: SparkSession, tables: str, model_path: str | No
     # with the one that fitted it; its predictions come back through a table.
     fresh = spark.newSession()
     loaded = model_load(path)
-    check = f"{path}_predictions"
+    check = work_path(spark, "reports", tables_key(tables), "reloaded_predictions")
     predict(loaded, _split_rows(fresh, tables, ["validation"]), keep=["sample_id"]).select(
         "sample_id", F.col("prediction").alias("prediction_loaded")
     ).write.mode("overwrite").parquet(check)
@@ -380,7 +382,7 @@ def retrain_on_new_data(
     version = (last["version"] or 0) + 1
     published = _published_rows(coefficient_rows(spark, model), model_id, version, newest)
     # Written to a new folder first: the current state may be read from weights_out.
-    staged = f"{weights_out}_next"
+    staged = work_path(spark, "staging", tables_key(tables), uuid.uuid4().hex)
     weights.unionByName(published).write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(weights_out)
     metrics = _metrics(model, validation, "validation").select(

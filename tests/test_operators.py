@@ -180,3 +180,16 @@ def test_prepare_dataset_reads_a_sheet_path(tmp_path, spark):
     assert len(rows) == 1 and rows[0]["label"] == 5
     assert list(rows[0]["features"]) == [9.4, 0.56, 3.51, 0.9978, 11.0, 34.0, 0.076, 1.9, 0.0, 0.7, 7.4]
     assert preview(out, 5, ["label"]).count() == 1
+
+
+def test_calendar_fields_are_utc_whatever_the_session_zone(spark):
+    from cellar.functions.numeric import day_utc, month_utc
+
+    df = spark.createDataFrame([(1,)], "x int").selectExpr("TIMESTAMP'2024-01-31 23:30:00 UTC' AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = df.select(month_utc("ts").alias("m"), day_utc("ts").alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["m"] == "2024-01" and row["d"] == dt.date(2024, 1, 31)
