@@ -228,6 +228,29 @@ def calibration_bins(spark: SparkSession, tables: str, bins: int = 10) -> DataFr
     ).withColumn("gap", F.col("mean_confidence") - F.col("accuracy"))
 
 
+def calibration_by_wine_type(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Calibration bins per current model and normalised wine type.
+
+    The same bins as :func:`calibration_bins`, split by red, white and
+    unknown wines, to see whether a model's confidence means the same for
+    both kinds of wine.
+    """
+    scored = scored_samples(spark, tables, extra=["wine_type"]).withColumn("wine_type", normalised_wine_type())
+    confidence = F.array_max("probability")
+    binned = scored.select(
+        "model_id",
+        "wine_type",
+        confidence.alias("confidence"),
+        F.least(F.floor(confidence * bins), F.lit(bins - 1)).cast("int").alias("bin"),
+        (F.col("prediction") == F.col("label").cast("double")).alias("hit"),
+    )
+    return binned.groupBy("model_id", "wine_type", "bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg(F.col("hit").cast("double")).alias("accuracy"),
+    ).withColumn("gap", F.col("mean_confidence") - F.col("accuracy"))
+
+
 REG_PARAM = 1e-6
 
 

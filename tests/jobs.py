@@ -10,6 +10,7 @@ JOBS = {
     "attach_class_weights": training.attach_class_weights_job,
     "batch_score_requests": requests.batch_score_requests,
     "calibration_bins": models.calibration_bins,
+    "calibration_by_wine_type": models.calibration_by_wine_type,
     "champion_model_selection": models.champion_model_selection,
     "class_frequencies": training.class_frequencies_job,
     "column_quality_profile": samples.column_quality_profile,
