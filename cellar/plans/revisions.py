@@ -96,6 +96,41 @@ def metrics_after_label_revisions(spark: SparkSession, tables: str) -> DataFrame
     return classification_metrics(original.unionByName(with_revised), ["model_id", "labels"])
 
 
+def revision_impact_by_reviewer(spark: SparkSession, tables: str) -> DataFrame:
+    """Audit of label revisions per panel reviewer.
+
+    Repeated copies of a revision count once.  Per reviewer: revisions and
+    distinct samples revised; unknown_samples = revisions naming no
+    delivered sample; winning = revisions that are the latest revision of
+    their (known) sample; changed = winning revisions whose quality differs
+    from the sample's original quality (a withdrawal counts as a change);
+    mean_abs_change = mean |revised - original| over winning revisions where
+    both are present.
+    """
+    samples = read_table(spark, tables, "wine_samples")
+    revisions = read_table(spark, tables, "label_revisions").select(
+        "revision_id", "sample_id", "quality", "reviewer", "revised_at"
+    ).distinct()
+    originals = _current_originals(samples)
+    winners = winning_revisions(revisions).select(
+        "sample_id", F.col("revision_id").alias("_winner")
+    )
+    known = originals.withColumn("_is_known", F.lit(True))
+    marked = revisions.join(known, "sample_id", "left").join(winners, "sample_id", "left")
+    is_known = F.coalesce(F.col("_is_known"), F.lit(False))
+    wins = is_known & (F.col("revision_id") == F.col("_winner"))
+    changed = wins & ~F.col("quality").eqNullSafe(F.col("original_quality"))
+    delta = F.when(wins, F.abs(F.col("quality") - F.col("original_quality")))
+    return marked.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_distinct("sample_id").alias("samples"),
+        F.sum(F.when(~is_known, 1).otherwise(0)).cast("bigint").alias("unknown_samples"),
+        F.sum(F.when(wins, 1).otherwise(0)).cast("bigint").alias("winning"),
+        F.sum(F.when(changed, 1).otherwise(0)).cast("bigint").alias("changed"),
+        F.avg(delta.cast("double")).alias("mean_abs_change"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Incremental merge of newly ingested sample rows.
 

@@ -44,6 +44,7 @@ JOBS = {
     "quality_profile_by_winery": samples.quality_profile_by_winery,
     "quarantine_invalid_samples": samples.quarantine_invalid_samples,
     "request_arrival_lag": requests.request_arrival_lag,
+    "revision_impact_by_reviewer": revisions.revision_impact_by_reviewer,
     "softmax_objective": models.softmax_objective,
     "standard_scale_features": features.standard_scale_features,
     "validate_model_weights": models.validate_model_weights,
