@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.dedupe import earliest_per_key
+from cellar.operators.joins import bounded_broadcast
 from cellar.plans.uploads import ACCEPTED_COLUMNS, parsed_uploads
 from cellar.sources.tables import SAMPLE_UPLOADS_SCHEMA
 from cellar.sources.uploads import content_key
@@ -22,14 +23,19 @@ from cellar.streaming.batches import read_batches, write_batch
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_dir: str) -> None:
     keyed = content_key(batch)
-    firsts = earliest_per_key(
+    candidates = earliest_per_key(
         keyed.select("content_key", "received_at", "upload_id"), "content_key", ["received_at", "upload_id"]
-    )
+    ).persist()
     seen = read_batches(spark, f"{sink_dir}/contents", before=batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select("content_key"), "content_key", "left_anti")
-    firsts = firsts.persist()
     try:
+        firsts = candidates
+        if seen is not None:
+            # The batch's keys are the small side: broadcast them (size-checked)
+            # and stream the growing table of ingested contents past them, then
+            # drop the few hits.
+            keys = bounded_broadcast(candidates.select("content_key"))
+            hits = seen.select("content_key").join(keys, "content_key", "left_semi").distinct()
+            firsts = candidates.join(bounded_broadcast(hits), "content_key", "left_anti")
         write_batch(firsts, f"{sink_dir}/contents", batch_id)
         uploads = batch.join(firsts.select("upload_id"), "upload_id", "left_semi")
         sheets, records = parsed_uploads(uploads)
@@ -51,7 +57,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_dir:
             batch_id,
         )
     finally:
-        firsts.unpersist()
+        candidates.unpersist()
 
 
 def start_upload_ingest(
