@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
+from cellar.functions.vectors import feature_array
 from cellar.operators.classifier import (
     classifier_pipeline,
     coefficient_rows,
     fit_classifier,
+    lr_stage,
     predict,
 )
 from cellar.operators.joins import one_row_broadcast
@@ -341,8 +343,6 @@ def retrain_on_new_data(
     model defaults to the current champion.
     """
     from cellar.plans.models import champion_model_selection
-    from cellar.plans.revisions import revised_labels
-    from cellar.plans.uploads import accepted_records
 
     weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables), "retrained")
     try:
@@ -367,15 +367,7 @@ def retrain_on_new_data(
     )
     if last["published_at"] is not None and newest <= last["published_at"]:
         return spark.createDataFrame([], _RETRAIN_SCHEMA)
-    labels, _ = revised_labels(spark, tables)
-    usable = usable_samples(samples, splits=["train", "validation"])
-    relabelled = usable.join(labels.select("sample_id", F.col("quality").alias("revised")), "sample_id").select(
-        "split", F.col("revised").alias("label"), *FEATURES
-    ).filter(F.col("label").between(0, 10))
-    uploaded = accepted_records(spark, tables).filter(
-        F.col("quality").between(0, 10)
-    ).select(F.lit("train").alias("split"), F.col("quality").alias("label"), *FEATURES)
-    rows = relabelled.unionByName(uploaded)
+    rows = retraining_rows(spark, tables)
     train = rows.filter(F.col("split") == "train")
     validation = rows.filter(F.col("split") == "validation")
     model = fit_classifier(train)
@@ -393,6 +385,81 @@ def retrain_on_new_data(
     return published.crossJoin(one_row_broadcast(metrics))
 
 
+def retraining_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows a retraining fits and validates on: usable train and validation
+    samples with their labels after panel revisions (withdrawn labels left
+    out), plus every accepted upload record with a panel score, as training
+    rows.  Columns: split, label and the 11 features."""
+    from cellar.plans.revisions import revised_labels
+    from cellar.plans.uploads import accepted_records
+
+    samples = read_table(spark, tables, "wine_samples")
+    labels, _ = revised_labels(spark, tables)
+    usable = usable_samples(samples, splits=["train", "validation"])
+    relabelled = (
+        usable.join(labels.select("sample_id", F.col("quality").alias("revised")), "sample_id")
+        .select("split", F.col("revised").alias("label"), *FEATURES)
+        .filter(F.col("label").between(0, 10))
+    )
+    uploaded = (
+        accepted_records(spark, tables)
+        .filter(F.col("quality").between(0, 10))
+        .select(F.lit("train").alias("split"), F.col("quality").alias("label"), *FEATURES)
+    )
+    return relabelled.unionByName(uploaded)
+
+
+def retrain_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare a retrained candidate with the current champion before
+    publishing it.
+
+    The candidate is fitted on the retraining rows; both models then score
+    the same validation rows (revised labels) with the same coefficient
+    scorer.  One row per model ('champion', 'candidate'): model_id, version
+    (the candidate's is the next one), rows, accuracy, weighted F1, and
+    ``publish``, true on both rows when the candidate's weighted F1 is
+    higher.
+    """
+    from cellar.operators.linear_scoring import score_with_models, version_matrices
+    from cellar.plans.models import champion_model_selection
+
+    champion = champion_model_selection(spark, tables).filter("champion").first()
+    weights = read_table(spark, tables, "model_weights")
+    top = weights.filter(F.col("model_id") == champion["model_id"]).agg(F.max("version")).first()[0]
+    rows = retraining_rows(spark, tables)
+    with cached(rows) as both:
+        validation = both.filter(F.col("split") == "validation").select(
+            "label", feature_array(FEATURES).alias("features")
+        )
+        model = fit_classifier(both.filter(F.col("split") == "train").drop("split"))
+        candidate = _published_rows(coefficient_rows(spark, model), champion["model_id"], top + 1, None)
+        k = len(lr_stage(model).interceptVector)
+        matrices = version_matrices(
+            weights.filter((F.col("model_id") == champion["model_id"]) & (F.col("version") == champion["version"]))
+            .unionByName(candidate.withColumn("published_at", F.current_timestamp())),
+            n_classes=max(k, 10),
+        ).select("model_id", "version", "intercepts", "coefficients")
+        scored = score_with_models(validation, matrices, n_classes=max(k, 10))
+        metrics = classification_metrics(scored, ["model_id", "version"])
+        is_candidate = F.col("version") == top + 1
+        decision = metrics.agg(
+            (
+                F.max(F.when(is_candidate, F.col("weighted_f1")))
+                > F.max(F.when(~is_candidate, F.col("weighted_f1")))
+            ).alias("_publish")
+        )
+        out = metrics.crossJoin(one_row_broadcast(decision)).select(
+            F.when(F.col("version") == top + 1, "candidate").otherwise("champion").alias("model"),
+            "model_id",
+            "version",
+            "rows",
+            "accuracy",
+            "weighted_f1",
+            F.coalesce(F.col("_publish"), F.lit(False)).alias("publish"),
+        )
+        return report(spark, out, work_path(spark, "reports", tables_key(tables), "retrain_report"))
+
+
 _RETRAIN_SCHEMA = (
     "model_id bigint, version int, class_label int, intercept double, coefficients array<double>, "
     "published_at timestamp, validation_rows bigint, validation_accuracy double, validation_weighted_f1 double"

@@ -127,3 +127,12 @@ def test_preview_with_n_above_the_row_count(spark, tables):
 
     everything = prepare_training_table(spark, tables).count()
     assert preview_samples(spark, tables, n=everything + 100).count() == everything
+
+
+def test_retrain_report_compares_on_the_same_rows(spark, tables):
+    rows = {r["model"]: r for r in training.retrain_report(spark, tables).collect()}
+    assert set(rows) == {"champion", "candidate"}
+    assert rows["candidate"]["version"] > rows["champion"]["version"]
+    assert rows["candidate"]["rows"] == rows["champion"]["rows"] > 0
+    better = rows["candidate"]["weighted_f1"] > rows["champion"]["weighted_f1"]
+    assert rows["candidate"]["publish"] == rows["champion"]["publish"] == better
