@@ -332,12 +332,13 @@ def quality_profile_by_winery(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The original job's preparation applied to every delivered row:
-    rename, select label and features, drop rows with a null or NaN, and
-    assemble the feature vector (returned as array<double>).
+    """The sheet preparation chain applied to every delivered row: rename,
+    select label and features, drop rows with a null or NaN, and assemble
+    the feature vector (returned as array<double>).
 
     Unlike :func:`prepare_training_table` it neither deduplicates samples
-    nor filters the label range, exactly like the original scan of a sheet.
+    nor filters the label range: it treats the table as one laboratory
+    sheet.
     """
     from pyspark.ml.functions import vector_to_array
 
