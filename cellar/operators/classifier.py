@@ -4,9 +4,9 @@ The fitted object is a stock :class:`pyspark.ml.PipelineModel` (assembler,
 optional scaler, classifier), so a saved model loads with plain
 ``PipelineModel.load`` and scores raw feature columns.
 
-Defaults: multinomial family, at most 80
-iterations, L2 penalty 1e-6 on standardised coefficients, no elastic net,
-tolerance 1e-6, intercept fitted.  The objective minimised is
+Defaults: multinomial family, at most 80 iterations, L2 penalty 1e-6 on
+standardised coefficients, no elastic net, tolerance 1e-6, intercept
+fitted.  The objective minimised is
 ``mean(-log softmax(Wx + b)[label]) + (lambda / 2) * sum((sigma_j * W_kj)^2)``
 with sigma_j the sample deviation of feature j; coefficients come back in
 original feature units.  The class count is the largest label + 1.
