@@ -227,9 +227,10 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     with cached(train_long) as values:
         edges = F.broadcast(checkpointed(training_deciles(values)))  # 11 rows
         binned = values.join(edges, "feature").select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
-        p = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n"))
-        p_tot = p.groupBy("feature").agg(F.sum("n").alias("tot"))
-        p = checkpointed(p.join(p_tot, "feature").select("feature", "bin", (F.col("n") / F.col("tot")).alias("p")))
+        shares = _bin_counts(binned, []).select(
+            "feature", *[(F.col(f"c{b}") / F.col("total")).alias(f"p{b}") for b in range(PSI_BINS)]
+        )
+        shares = F.broadcast(checkpointed(shares))  # 11 rows
 
     reqs = distinct_requests(_requests(spark, tables))
     req_long = reqs.select(
@@ -238,27 +239,27 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
             F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"measurements.{f}").alias("value")) for f in FEATURES])
         ).alias("e"),
     ).select("month", "e.*").filter(finite("value"))
-    q = (
-        req_long.join(edges, "feature")
-        .select("month", "feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
-        .groupBy("month", "feature", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    q_tot = q.groupBy("month", "feature").agg(F.sum("n").alias("requests"))
-    grid = q_tot.select("month", "feature", "requests", F.explode(F.sequence(F.lit(0), F.lit(PSI_BINS - 1))).alias("bin"))
-    full = (
-        grid.join(q, ["month", "feature", "bin"], "left")
-        # At most 11 features x 10 bins by construction.
-        .join(F.broadcast(p), ["feature", "bin"], "left")
-        .select(
-            "month",
-            "feature",
-            "requests",
-            F.greatest(F.coalesce(F.col("n") / F.col("requests"), F.lit(0.0)), F.lit(PSI_FLOOR)).alias("q"),
-            F.greatest(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(PSI_FLOOR)).alias("p"),
-        )
+    req_binned = req_long.join(edges, "feature").select(
+        "month", "feature", _bin(F.col("value"), F.col("edges")).alias("bin")
     )
-    return full.groupBy("month", "feature").agg(
-        F.first("requests").alias("requests"),
-        F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"),
+    # Bin counts as columns: one partial aggregate per (month, feature), then
+    # the index is one expression over the ten bins.
+    counts = _bin_counts(req_binned, ["month"]).join(shares, "feature")
+    terms = []
+    for b in range(PSI_BINS):
+        q = F.greatest(F.col(f"c{b}") / F.col("total"), F.lit(PSI_FLOOR))
+        p_b = F.greatest(F.col(f"p{b}"), F.lit(PSI_FLOOR))
+        terms.append((q - p_b) * F.log(q / p_b))
+    psi = terms[0]
+    for t in terms[1:]:
+        psi = psi + t
+    return counts.select("month", "feature", F.col("total").alias("requests"), psi.alias("psi"))
+
+
+def _bin_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys..., feature): total values and the count in each PSI bin,
+    as one partial aggregate."""
+    return binned.groupBy(*keys, "feature").agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.sum(F.when(F.col("bin") == b, 1).otherwise(0)).alias(f"c{b}") for b in range(PSI_BINS)],
     )
