@@ -122,12 +122,16 @@ def fit_classifier(
     """Fit the classifier pipeline on clean rows.
 
     The input is persisted for the duration of the fit (the optimiser makes
-    one distributed pass per iteration) and released afterwards, unless the
-    caller already persisted it.
+    one distributed pass per iteration), with at most one partition per task
+    slot, and released afterwards, unless the caller already persisted it.
     """
     pipeline = classifier_pipeline(features, scaler, label_col, weight_col=weight_col, **params)
     already = df.storageLevel.useMemory or df.storageLevel.useDisk
-    cached = df if already else df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The optimiser runs one job per iteration over the cached rows: one
+    # partition per task slot makes each iteration a single wave of tasks.
+    # coalesce merges partitions without a shuffle and never adds any.
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    cached = df if already else df.coalesce(slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The label check is the pass that fills the cache.
         check_labels(cached, label_col)
