@@ -193,3 +193,14 @@ def test_calendar_fields_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["m"] == "2024-01" and row["d"] == dt.date(2024, 1, 31)
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from cellar.operators.joins import bounded_broadcast
+
+    small = spark.range(3)
+    large = spark.range(5)
+    assert bounded_broadcast(large, max_rows=3) is large
+    hinted = bounded_broadcast(small, max_rows=3)
+    plan = spark.range(100).join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
