@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from cellar.llm.components import connected_components
 from cellar.llm.word_hashes import Words, mix, random_words, span_hashes, split_words, windows
+from cellar.operators.joins import bounded_broadcast
 from cellar.operators.persist import checkpointed
 
 SHINGLE = 5
@@ -47,6 +48,8 @@ ROWS = 3  # minima per half-key
 
 BLOCK = 512  # documents on either side of a blockwise comparison
 
+MOST_IDS = 2_000_000  # ids of documents to verify that are broadcast, 32 MB
+
 _MULTIPLIERS = random_words(2 * HALVES * ROWS, 3)
 
 
@@ -121,13 +124,14 @@ def _compare(percent: int):
         """Verify documents against their bucket's first document."""
         for batch in batches:
             linked, sizes, differences = [], [], []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
+            for a, b, alone in zip(*batch.columns[2:], strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
                 apart = np.setxor1d(a, b, assume_unique=True)
                 common = (len(a) + len(b) - len(apart)) // 2
                 linked.append(100 * common >= percent * (common + len(apart)))
                 sizes.append(len(b))
-                differences.append(apart.tobytes())
+                # Without a third document nothing is left to compare.
+                differences.append(None if alone.as_py() else apart.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(differences, pa.binary())],
                 names=["pivot", "doc_id", "linked", "size", "difference"],
@@ -190,42 +194,53 @@ def _compare_blocks(percent: int):
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """``(pivot, doc_id)``: documents that share a bucket, each with the
-    bucket's first document."""
+    """``(pivot, doc_id, alone)``: documents that share a bucket, each with the
+    bucket's first document; ``alone`` if that one met no other."""
     halves = classes.select("doc_id", F.posexplode("halves").alias("half", "value"))
     # A half-key that no other document has cannot be part of a shared key.
-    shared = halves.groupBy("half", "value").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y")
-    kept = halves.join(shared.select("half", "value"), ["half", "value"]).groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("half") < HALVES, F.struct("half", "value"))).alias("left"),
-        F.collect_set(F.when(F.col("half") >= HALVES, F.struct("half", "value"))).alias("right"),
+    shared = halves.groupBy("value").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("value")
+    kept = checkpointed(
+        halves.join(shared, "value").groupBy("doc_id").agg(
+            F.collect_set(F.when(F.col("half") < HALVES, F.col("value"))).alias("left"),
+            F.collect_set(F.when(F.col("half") >= HALVES, F.col("value"))).alias("right"),
+        )
     )
     keys = kept.select("doc_id", "right", F.explode("left").alias("l")).select("doc_id", "l", F.explode("right").alias("r"))
     keys = keys.select("doc_id", F.xxhash64("l", "r").alias("key"))
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
-    return keys.join(pivots, "key").where("doc_id > pivot").select("pivot", "doc_id").distinct()
+    pairs = checkpointed(keys.join(pivots, "key").where("doc_id > pivot").select("pivot", "doc_id").distinct())
+    met = pairs.groupBy("pivot").agg((F.count("*") == 1).alias("alone"))
+    return checkpointed(pairs.join(met, "pivot"))
 
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the same classes as all links do."""
-    pairs = checkpointed(_candidates(classes))
-    members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    texts = docs.join(classes.select("doc_id", "version"), ["doc_id", "version"], "left_semi").join(members, "doc_id", "left_semi")
-    sets = texts.dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_sets(size), "doc_id long, shingles binary")
-    first = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("first"))
+    pairs = _candidates(classes)
+
+    def sets(ids: DataFrame, names: list[str]) -> DataFrame:
+        """Shingle sets of some documents; texts move only if the ids are too
+        many to broadcast."""
+        wanted = checkpointed(classes.select("doc_id", "version").join(ids.distinct(), "doc_id", "left_semi"))
+        texts = docs.join(bounded_broadcast(wanted, MOST_IDS), ["doc_id", "version"], "left_semi")
+        return texts.select("doc_id", "text").mapInArrow(_sets(size), "doc_id long, shingles binary").toDF(*names)
+
+    members = sets(pairs.select("doc_id"), ["doc_id", "shingles"])
+    first = sets(pairs.select(F.col("pivot").alias("doc_id")), ["pivot", "first"])
+    # Repeated rows of one document give the same comparison again.
     compared = checkpointed(
-        pairs.join(sets, "doc_id")
+        pairs.join(members, "doc_id")
         .join(first, "pivot")
-        .select("pivot", "doc_id", "first", "shingles")
+        .select("pivot", "doc_id", "first", "shingles", "alone")
         .mapInArrow(_compare(percent), "pivot long, doc_id long, linked boolean, size long, difference binary")
     )
     direct = compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
 
+    compared = compared.where("difference is not null")
     groups = compared.groupBy("pivot").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
         F.ceil(F.count_if(~F.col("linked")) / BLOCK).cast("int").alias("asking"),
-        F.count("*").alias("n"),
-    ).where("asking > 0 and n > 1")
-    rows = compared.join(groups.drop("n"), "pivot")
+    ).where("asking > 0")
+    rows = compared.join(groups, "pivot")
     spread = F.pmod(F.xxhash64("doc_id"), F.col("asking")).cast("int")
     asked = rows.where("not linked").select(
         "pivot", spread.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), F.lit(True).alias("asked"), "doc_id", "size", "difference"
