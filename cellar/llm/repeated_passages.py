@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellar.llm.stored import stored
 from cellar.llm.word_hashes import Words, span_hashes, split_words, windows
-from cellar.operators.persist import checkpointed
 
 WINDOW = 50
 CELL_BITS = 40
@@ -88,7 +88,7 @@ def _windows_in_cells(size: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch.column(3)
-            for begin, end, words in split_words(batch.column(2)):
+            for begin, end, words in split_words(batch.column(2).field("text")):
                 cell, start, text = _anchors(words, size)
                 wanted = cells.slice(begin, end - begin)
                 ends = np.cumsum(wanted.value_lengths().to_numpy())
@@ -177,10 +177,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
     """
     new = ("n_words", "n_removed", "kept_text")
     docs = docs.drop(*new)
-    version = F.xxhash64(F.col("text"))
-    texts = docs.select("doc_id", version.alias("version"), "text")
-    profile = checkpointed(
-        texts.where("doc_id is not null").mapInArrow(
+    # Whole rows take part in both joins below, so that Spark moves the texts
+    # once and reuses the exchange.
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.struct(*docs.columns).alias("row"))
+    profile = stored(
+        docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
             _profile(size),
             "doc_id long, version long, n_words long, words_1 long, words_2 long, cells array<long>",
         )
@@ -192,12 +193,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
 
     cells = placed.where("doc_id = first_id").select("doc_id", "version", F.explode("cells").alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("cell")
-    candidates = cells.join(shared, "cell").groupBy("doc_id", "version").agg(F.collect_set("cell").alias("cells"))
+    candidates = stored(cells.join(shared, "cell").groupBy("doc_id", "version").agg(F.collect_set("cell").alias("cells")))
 
-    found = texts.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "text", "cells").mapInArrow(
+    found = rows.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "row", "cells").mapInArrow(
         _windows_in_cells(size), "doc_id long, version long, window_1 long, window_2 int, position int"
     )
-    starts = (
+    # Stored, so that the join below has two plain inputs: Spark can then split
+    # a passage that very many documents share over several tasks.
+    starts = stored(
         found.groupBy("window_1", "window_2")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
@@ -210,11 +213,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
         .agg(F.collect_set("position").alias("positions"))
     )
     decisions = repeated.join(copies, ["doc_id", "version"], "full")
-
-    rows = docs.select("doc_id", version.alias("version"), F.struct(*docs.columns).alias("row"))
-    arrived = rows.join(decisions, ["doc_id", "version"], "left").select(
+    decided = rows.join(decisions, ["doc_id", "version"], "left").select(
         "row", F.coalesce("copy", F.lit(False)).alias("copy"), "positions"
     )
+    unplaced = docs.where("doc_id is null").select(
+        F.struct(*docs.columns).alias("row"), F.lit(False).alias("copy"), F.lit(None).cast("array<int>").alias("positions")
+    )
     schema = T.StructType(
         [
             T.StructField("row", docs.schema),
@@ -223,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
             T.StructField("kept_text", T.StringType()),
         ]
     )
-    return arrived.mapInArrow(_cut(size, keep_spacing), schema).select("row.*", *new)
+    return decided.union(unplaced).mapInArrow(_cut(size, keep_spacing), schema).select("row.*", *new)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
