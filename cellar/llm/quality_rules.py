@@ -92,10 +92,10 @@ SKETCH_K = 800
 # Rates that the rules judge, and how far a document may always lie from its
 # group's median.  Word length is limited on both sides, the others above.
 RATES = {
-    "word_length": (F.col("word_chars") / F.col("n_words"), 0.5),
-    "symbol_rate": (F.col("n_symbols") / F.col("n_words"), 0.1),
-    "dup_line_rate": (F.col("n_dup_lines") / F.col("n_words"), 0.02),
-    "repeat_rate": (F.col("n_repeat_words") / F.col("n_words"), 0.2),
+    "word_length": ("word_chars / n_words", 0.5),
+    "symbol_rate": ("n_symbols / n_words", 0.1),
+    "dup_line_rate": ("n_dup_lines / n_words", 0.02),
+    "repeat_rate": ("n_repeat_words / n_words", 0.2),
 }
 
 # Distance from the median, in units of the distance from the tenth percentile
@@ -120,7 +120,7 @@ def adaptive_limits(figures: DataFrame) -> DataFrame:
     # evaluate a filter on the computed counts a second time.
     sound = ~base_failed()
     sketches = [
-        F.kll_sketch_agg_double(F.when(sound, rate).cast("double"), F.lit(SKETCH_K)).alias(name)
+        F.kll_sketch_agg_double(F.when(sound, F.expr(rate)).cast("double"), F.lit(SKETCH_K)).alias(name)
         for name, (rate, _) in RATES.items()
     ]
     groups = checkpointed(figures.groupBy("lang", "source").agg(F.count_if(sound).alias("n"), *sketches))
@@ -148,8 +148,8 @@ def within_limits() -> Column:
     """Whether all rates of a document lie within its group's limits."""
     verdict = F.lit(True)
     for name, (rate, _) in RATES.items():
-        verdict = verdict & F.coalesce(rate <= F.col(f"{name}_max"), F.lit(True))
-    return verdict & F.coalesce(RATES["word_length"][0] >= F.col("word_length_min"), F.lit(True))
+        verdict = verdict & F.coalesce(F.expr(rate) <= F.col(f"{name}_max"), F.lit(True))
+    return verdict & F.coalesce(F.expr(RATES["word_length"][0]) >= F.col("word_length_min"), F.lit(True))
 
 
 def _judged(figures: DataFrame, limits: DataFrame) -> DataFrame:
