@@ -29,10 +29,6 @@ from cellar.columns import FEATURES
 
 SCALERS = ("none", "standard", "maxabs", "minmax")
 
-# Largest class count accepted: labels are class indices, so one stray huge
-# label would otherwise allocate a huge coefficient matrix.
-MAX_CLASSES = 1000
-
 DEFAULT_PARAMS = dict(
     family="multinomial",
     maxIter=80,
@@ -85,11 +81,10 @@ def classifier_pipeline(
     return Pipeline(stages=stages)
 
 
-def check_labels(df: DataFrame, label_col: str = "label", max_classes: int = MAX_CLASSES) -> int:
+def check_labels(df: DataFrame, label_col: str = "label") -> int:
     """Raise on labels a class-index classifier cannot take; return the class count.
 
-    Labels must be non-negative whole numbers below ``max_classes``.  One
-    aggregate job.
+    Labels must be non-negative whole numbers.  One aggregate job.
     """
     lab = F.col(label_col).cast("double")
     row = df.agg(
@@ -106,8 +101,6 @@ def check_labels(df: DataFrame, label_col: str = "label", max_classes: int = MAX
         raise ValueError(f"negative label {row['lo']} in {label_col!r}")
     if row["fractional"]:
         raise ValueError(f"{row['fractional']} fractional labels in {label_col!r}")
-    if row["hi"] + 1 > max_classes:
-        raise ValueError(f"label {row['hi']} would need more than {max_classes} classes")
     return int(row["hi"]) + 1
 
 
@@ -117,21 +110,19 @@ def fit_classifier(
     scaler: str | None = None,
     label_col: str = "label",
     weight_col: str | None = None,
+    cache: bool = True,
     **params,
 ) -> PipelineModel:
     """Fit the classifier pipeline on clean rows.
 
     The input is persisted for the duration of the fit (the optimiser makes
-    one distributed pass per iteration), with at most one partition per task
-    slot, and released afterwards, unless the caller already persisted it.
+    one distributed pass per iteration) and released afterwards.  Pass
+    ``cache=False`` if the rows are read from a persisted frame.
     """
     pipeline = classifier_pipeline(features, scaler, label_col, weight_col=weight_col, **params)
-    already = df.storageLevel.useMemory or df.storageLevel.useDisk
-    # The optimiser runs one job per iteration over the cached rows: one
-    # partition per task slot makes each iteration a single wave of tasks.
-    # coalesce merges partitions without a shuffle and never adds any.
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    cached = df if already else df.coalesce(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    already = not cache or df.storageLevel.useMemory or df.storageLevel.useDisk
+    # Adaptive execution sizes the partitions of the persisted rows by bytes.
+    cached = df if already else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The label check is the pass that fills the cache.
         check_labels(cached, label_col)

@@ -35,11 +35,18 @@ def resolve_weight_rows(weights: DataFrame) -> DataFrame:
     )
 
 
-def version_matrices(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> DataFrame:
+def class_count(weights: DataFrame) -> int:
+    """Number of classes of the published models: the largest label + 1."""
+    top = weights.agg(F.max("class_label")).first()[0]
+    return 1 if top is None else top + 1
+
+
+def version_matrices(weights: DataFrame, n_classes: int | None = None) -> DataFrame:
     """One row per (model_id, version) with dense ``intercepts`` (n_classes)
     and ``coefficients`` (n_classes arrays), indexed by class_label, and the
     moment the version became usable (its first published row)."""
     rows = resolve_weight_rows(weights)
+    n_classes = n_classes or class_count(weights)
     return rows.groupBy("model_id", "version").agg(
         F.array(
             *[F.max(F.when(F.col("class_label") == k, F.col("intercept"))) for k in range(n_classes)]
@@ -51,13 +58,13 @@ def version_matrices(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> Data
     )
 
 
-def current_matrices(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> DataFrame:
+def current_matrices(weights: DataFrame, n_classes: int | None = None) -> DataFrame:
     """The highest version of every model_id."""
     versions = version_matrices(weights, n_classes)
     return latest_per_key(versions, "model_id", ["version"])
 
 
-def versions_in_force(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> DataFrame:
+def versions_in_force(weights: DataFrame, n_classes: int | None = None) -> DataFrame:
     """Versions with the interval [published_at, valid_until) in which each
     is the latest published version of its model."""
     versions = version_matrices(weights, n_classes)
@@ -66,7 +73,7 @@ def versions_in_force(weights: DataFrame, n_classes: int = MODEL_CLASSES) -> Dat
 
 
 def flatten_matrices(
-    models: DataFrame, n_classes: int = MODEL_CLASSES, n_features: int = len(FEATURES)
+    models: DataFrame, n_classes: int | None = None, n_features: int = len(FEATURES)
 ) -> DataFrame:
     """Spread ``intercepts`` and ``coefficients`` into scalar columns
     ``__b{k}`` and ``__w{k}_{j}``.
@@ -74,6 +81,8 @@ def flatten_matrices(
     Done on the small model side before the join, so that scoring is plain
     scalar arithmetic: compact generated code, no array lookups per row.
     """
+    if n_classes is None:
+        n_classes = models.agg(F.max(F.size("intercepts"))).first()[0] or 1
     keep = [f"`{c}`" for c in models.columns if c not in ("intercepts", "coefficients")]
     spread = [f"intercepts[{k}] AS __b{k}" for k in range(n_classes)] + [
         f"coefficients[{k}][{j}] AS __w{k}_{j}" for k in range(n_classes) for j in range(n_features)
@@ -90,7 +99,7 @@ def _matrix_columns(n_classes: int, n_features: int) -> list[str]:
 def add_scores(
     df: DataFrame,
     features_col: str = "features",
-    n_classes: int = MODEL_CLASSES,
+    n_classes: int | None = None,
     n_features: int = len(FEATURES),
     keep_margins: bool = True,
 ) -> DataFrame:
@@ -103,6 +112,8 @@ def add_scores(
     once per row and the chain stays in one generated-code stage.  The
     expressions are handed to Spark as SQL text, one parse per column.
     """
+    if n_classes is None:
+        n_classes = sum(c.startswith("__b") for c in df.columns)
     matrix = set(_matrix_columns(n_classes, n_features))
     keep = [f"`{c}`" for c in df.columns if c not in matrix]
     xs = [f"`{features_col}`[{j}] AS __x{j}" for j in range(n_features)]
@@ -131,7 +142,7 @@ def score_with_models(
     rows: DataFrame,
     models: DataFrame,
     features_col: str = "features",
-    n_classes: int = MODEL_CLASSES,
+    n_classes: int | None = None,
 ) -> DataFrame:
     """Score every row with every model of ``models`` (one row per pair).
 

@@ -114,21 +114,22 @@ def values_at_ranks(
             )
         ).alias("_i"),
     )
+    # Equal values are counted first, so a value that very many rows share is
+    # one row in the ordered pass.
     w = Window.partitionBy(*g, "_i").orderBy("_v")
-    band = in_bands.join(checked.filter("_covered").select(*g, "_i", "_below", "_rank"), [*g, "_i"])
-    from_band = band.withColumn("_pos", F.col("_below") + F.row_number().over(w)).filter(
-        F.col("_pos") == F.col("_rank")
-    ).select(*g, "_i", "_v")
+
+    def at_rank(values: DataFrame) -> DataFrame:
+        counted = values.withColumn("_upto", F.col("_below") + F.sum("_same").over(w))
+        reached = (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_same") < F.col("_rank"))
+        return counted.filter(reached).select(*g, "_i", "_v")
+
+    band_values = in_bands.groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_same"))
+    from_band = at_rank(band_values.join(checked.filter("_covered").select(*g, "_i", "_below", "_rank"), [*g, "_i"]))
     # Groups whose band missed the target (not expected from the sketch's
     # error bound) are ranked in full.
     missed = checked.filter(~F.col("_covered")).select(*g, "_i", "_rank")
-    from_full = (
-        rows.select(*g, "_v")
-        .join(missed, g)
-        .withColumn("_pos", F.row_number().over(w))
-        .filter(F.col("_pos") == F.col("_rank"))
-        .select(*g, "_i", "_v")
-    )
+    all_values = rows.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_same"))
+    from_full = at_rank(all_values.join(missed.withColumn("_below", F.lit(0)), g))
     found = from_band.unionByName(from_full)
     wide = found.groupBy(*g).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]

@@ -17,7 +17,7 @@ from cellar.operators.metrics import classification_metrics
 from cellar.operators.prepare import current_samples, label_in_range
 from cellar.plans.models import scored_samples
 from cellar.session import tables_key, work_path
-from cellar.sources.tables import read_table
+from cellar.sources.tables import read_if_present, read_table
 
 REVISION_ORDER = ["revised_at", "revision_id"]
 
@@ -44,9 +44,10 @@ def merge_revisions(samples: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def unknown_sample_revisions(revisions: DataFrame, samples: DataFrame) -> DataFrame:
-    """Revisions whose sample_id has no delivered sample row."""
+    """Revisions whose sample_id has no delivered sample row; repeated copies
+    count once."""
     known = samples.select("sample_id").distinct()
-    return revisions.join(known, "sample_id", "left_anti")
+    return revisions.distinct().join(known, "sample_id", "left_anti")
 
 
 def _current_originals(samples: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ def apply_label_revisions(
     """Write the curated labels (one row per current sample) and the side
     table of revisions for unknown samples; return the curated labels."""
     labels, unknown = revised_labels(spark, tables)
-    out = out or work_path(spark, "curated_labels")
-    unknown_out = unknown_out or work_path(spark, "unknown_sample_revisions")
+    out = out or work_path(spark, "curated_labels", tables_key(tables))
+    unknown_out = unknown_out or work_path(spark, "unknown_sample_revisions", tables_key(tables))
     labels.write.mode("overwrite").parquet(out)
     unknown.write.mode("overwrite").parquet(unknown_out)
     return spark.read.parquet(out)
@@ -175,10 +176,7 @@ def merge_sample_run(curated: DataFrame | None, new_rows: DataFrame) -> DataFram
 
 
 def _committed_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/runs")
-    except Exception:  # no run committed yet
-        return None
+    return read_if_present(spark, f"{state_dir}/runs")
 
 
 def incremental_sample_merge_run(

@@ -22,7 +22,7 @@ from cellar.operators.prepare import (
     finite_condition,
     label_in_range,
 )
-from cellar.session import work_path
+from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_table
 
 # Wineries are reference data sized by the number of producers, not by
@@ -62,7 +62,7 @@ def dedupe_samples(spark: SparkSession, tables: str, out: str | None = None) ->
     """
     ws = _samples(spark, tables)
     curated = current_samples(ws, ws.columns, count_col="deliveries")
-    out = out or work_path(spark, "curated_samples")
+    out = out or work_path(spark, "curated_samples", tables_key(tables))
     _write(curated, out)
     return spark.read.parquet(out).select(*DEDUPED_COLUMNS)
 
@@ -127,7 +127,7 @@ def quarantine_invalid_samples(spark: SparkSession, tables: str, out: str | None
     bad = rows.select("sample_id", "batch_id", "ingested_at", reasons.alias("reasons")).filter(
         F.size("reasons") > 0
     )
-    out = out or work_path(spark, "quarantined_samples")
+    out = out or work_path(spark, "quarantined_samples", tables_key(tables))
     _write(bad, out)
     return spark.read.parquet(out)
 
@@ -230,7 +230,7 @@ def prepare_training_table(spark: SparkSession, tables: str, out: str | None = N
     kept).  ``features`` is an array of doubles in model order.  An earlier
     version of the table is replaced.
     """
-    out = out or work_path(spark, "training_table")
+    out = out or work_path(spark, "training_table", tables_key(tables))
     _write(_prepared(_samples(spark, tables)), out)
     return spark.read.parquet(out)
 

@@ -8,8 +8,6 @@ coefficients travel to the driver.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +23,12 @@ from cellar.operators.classifier import (
 )
 from cellar.operators.joins import one_row_broadcast
 from cellar.operators.metrics import classification_metrics
-from cellar.operators.persist import cached, report
+from cellar.operators.persist import cached, checkpointed, report
 from cellar.operators.prepare import current_samples, usable_condition, usable_samples
 from cellar.operators.weights import attach_class_weights, class_frequencies
 from cellar.session import tables_key, work_path
 from cellar.sources.model_store import model_load, model_save
-from cellar.sources.tables import read_table
+from cellar.sources.tables import path_exists, read_table
 
 
 def default_model_path(spark: SparkSession, tables: str) -> str:
@@ -69,7 +67,7 @@ def train_and_validate(
         )
         train = usable.filter(F.col("split") == "train")
         validation = usable.filter(F.col("split") == "validation")
-        model = fit_classifier(train)
+        model = fit_classifier(train, cache=False)
         model_save(model, model_path or default_model_path(spark, tables))
         metrics = _metrics(model, train, "train").unionByName(_metrics(model, validation, "validation"))
         return report(spark, metrics, work_path(spark, "reports", tables_key(tables), "train_and_validate"))
@@ -85,13 +83,9 @@ def score_saved_model_report(
     model exists yet at the default location one is trained first.
     """
     path = model_path or default_model_path(spark, tables)
-    try:
-        model = model_load(path)
-    except Exception:
-        if model_path is not None:
-            raise
+    if model_path is None and not path_exists(spark, path):
         train_and_validate(spark, tables, path)
-        model = model_load(path)
+    model = model_load(path)
     test = _split_rows(spark, tables, ["test"])
     scored = predict(model, test, keep=["sample_id", "label"]).select(
         "sample_id", "label", "prediction", "probability"
@@ -101,16 +95,24 @@ def score_saved_model_report(
 
 
 def score_saved_model(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
-    """Per-sample predictions of a saved classifier on the test split."""
-    return score_saved_model_report(spark, tables, model_path)[0]
+    """Per-sample predictions of a saved classifier on the test split.  Their
+    accuracy and weighted F1 go to the report table ``score_saved_model``."""
+    scored, metrics = score_saved_model_report(spark, tables, model_path)
+    report(spark, metrics, work_path(spark, "reports", tables_key(tables), "score_saved_model"))
+    return scored
 
 
 def save_and_reload_model(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """Fit, save (twice, overwriting), reload in a new session and score the
     validation split with both models; predictions must agree."""
-    train = _split_rows(spark, tables, ["train"])
-    validation = _split_rows(spark, tables, ["validation"])
-    model = fit_classifier(train)
+
+
+    def rows(session: SparkSession, split: str) -> DataFrame:
+        # One row per sample over all splits, then the split of that row.
+        return usable_samples(read_table(session, tables, "wine_samples")).filter(F.col("split") == split)
+
+    validation = rows(spark, "validation")
+    model = fit_classifier(rows(spark, "train"))
     path = model_path or work_path(spark, "models", tables_key(tables), "reloaded_classifier")
     model_save(model, path)
     model_save(model, path)
@@ -120,9 +122,9 @@ def save_and_reload_model(spark: SparkSession, tables: str, model_path: str | No
     # The reloaded model scores in a separate session that shares nothing
     # with the one that fitted it; its predictions come back through a table.
     fresh = spark.newSession()
-    loaded = model_load(path)
+    loaded = model_load(path, fresh)
     check = work_path(spark, "reports", tables_key(tables), "reloaded_predictions")
-    predict(loaded, _split_rows(fresh, tables, ["validation"]), keep=["sample_id"]).select(
+    predict(loaded, rows(fresh, "validation"), keep=["sample_id"]).select(
         "sample_id", F.col("prediction").alias("prediction_loaded")
     ).write.mode("overwrite").parquet(check)
     return saved.join(spark.read.parquet(check), "sample_id")
@@ -157,7 +159,8 @@ def fit_classifier_no_intercept(spark: SparkSession, tables: str) -> DataFrame:
 def weighted_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Usable current samples of every split with their class weight."""
     usable = usable_samples(read_table(spark, tables, "wine_samples"))
-    shares = class_frequencies(usable.filter(F.col("split") == "train"))
+    # A row per label, computed once.
+    shares = checkpointed(class_frequencies(usable.filter(F.col("split") == "train")))
     return attach_class_weights(usable, shares)
 
 
@@ -176,16 +179,17 @@ def class_frequencies_job(spark: SparkSession, tables: str) -> DataFrame:
 def fit_weighted_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Fit with each training row weighted by its label's share; report rows,
     total weight and (unweighted) accuracy and weighted F1 per split."""
-    rows = weighted_rows(spark, tables)
-    train = rows.filter(F.col("split") == "train")
-    validation = rows.filter(F.col("split") == "validation")
-    model = fit_classifier(train, weight_col="weight")
-    out = []
-    for name, part in (("train", train), ("validation", validation)):
-        m = _metrics(model, part, name)
-        w = part.agg(F.sum("weight").alias("weight_sum")).withColumn("split", F.lit(name))
-        out.append(m.join(w, "split"))
-    return out[0].unionByName(out[1]).select("split", "rows", "weight_sum", "accuracy", "weighted_f1")
+    with cached(weighted_rows(spark, tables)) as rows:
+        train = rows.filter(F.col("split") == "train")
+        validation = rows.filter(F.col("split") == "validation")
+        model = fit_classifier(train, weight_col="weight", cache=False)
+        out = []
+        for name, part in (("train", train), ("validation", validation)):
+            m = _metrics(model, part, name)
+            w = part.agg(F.sum("weight").alias("weight_sum")).withColumn("split", F.lit(name))
+            out.append(m.join(w, "split"))
+        table = out[0].unionByName(out[1]).select("split", "rows", "weight_sum", "accuracy", "weighted_f1")
+        return report(spark, table, work_path(spark, "reports", tables_key(tables), "fit_weighted_classifier"))
 
 
 def fit_scaled_classifier(spark: SparkSession, tables: str, models_dir: str | None = None) -> DataFrame:
@@ -202,7 +206,7 @@ def fit_scaled_classifier(spark: SparkSession, tables: str, models_dir: str | No
         validation = rows.filter(F.col("split") == "validation")
         results = []
         for scaler in ("none", "standard", "maxabs", "minmax"):
-            model = fit_classifier(train, scaler=scaler)
+            model = fit_classifier(train, scaler=scaler, cache=False)
             path = f"{models_dir}/{scaler}"
             model_save(model, path)
             loaded = model_load(path)
@@ -232,7 +236,7 @@ def tune_regularization(spark: SparkSession, tables: str, grid=tuple(REG_GRID))
         validation = both.filter(F.col("split") == "validation")
         parts = []
         for reg in grid:
-            model = fit_classifier(train, regParam=reg)
+            model = fit_classifier(train, regParam=reg, cache=False)
             m = _metrics(model, validation, "validation").select(
                 F.lit(float(reg)).alias("reg_param"),
                 F.col("accuracy").alias("validation_accuracy"),
@@ -294,6 +298,18 @@ def _published_rows(coefficients: DataFrame, model_id, version, published_at) ->
     )
 
 
+def published_weights(spark: SparkSession, tables: str, path: str) -> DataFrame:
+    """The published weights in ``path``, started from ``model_weights``.
+
+    Later versions are only ever appended, so a stop while publishing loses
+    nothing.  Without its success mark the first copy was not finished and is
+    made again.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        read_table(spark, tables, "model_weights").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def export_fitted_coefficients(
     spark: SparkSession,
     tables: str,
@@ -305,11 +321,12 @@ def export_fitted_coefficients(
 
     ``version`` is one more than the model's largest published version (1
     for a new model).  Without ``model_id`` the next free id is used; without
-    ``published_at`` the latest ingest time of the training rows.  The
-    published table (earlier rows plus the new ones) is written to
-    ``weights_out``; the new rows are returned.
+    ``published_at`` the latest ingest time of the training rows.  The new
+    rows are appended to the published table in ``weights_out``, which starts
+    as a copy of ``model_weights``, and returned.
     """
-    weights = read_table(spark, tables, "model_weights")
+    weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables), "exported")
+    weights = published_weights(spark, tables, weights_out)
     samples = read_table(spark, tables, "wine_samples")
     train = usable_samples(samples, extra=["ingested_at"], splits=["train"])
     model = fit_classifier(train.drop("ingested_at"))
@@ -321,8 +338,7 @@ def export_fitted_coefficients(
     if published_at is None:
         published_at = train.agg(F.max("ingested_at").alias("t")).first()["t"]
     rows = _published_rows(coefficient_rows(spark, model), model_id, version, published_at)
-    weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables))
-    weights.unionByName(rows).write.mode("overwrite").parquet(weights_out)
+    rows.write.mode("append").parquet(weights_out)
     return rows
 
 
@@ -345,11 +361,7 @@ def retrain_on_new_data(
     from cellar.plans.models import champion_model_selection
 
     weights_out = weights_out or work_path(spark, "published_weights", tables_key(tables), "retrained")
-    try:
-        # The weights this job published last time, if any, are the current state.
-        weights = spark.read.parquet(weights_out)
-    except Exception:
-        weights = read_table(spark, tables, "model_weights")
+    weights = published_weights(spark, tables, weights_out)
     if model_id is None:
         model_id = champion_model_selection(spark, tables).filter("champion").first()["model_id"]
     last = weights.filter(F.col("model_id") == model_id).agg(
@@ -373,10 +385,7 @@ def retrain_on_new_data(
     model = fit_classifier(train)
     version = (last["version"] or 0) + 1
     published = _published_rows(coefficient_rows(spark, model), model_id, version, newest)
-    # Written to a new folder first: the current state may be read from weights_out.
-    staged = work_path(spark, "staging", tables_key(tables), uuid.uuid4().hex)
-    weights.unionByName(published).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(weights_out)
+    published.write.mode("append").parquet(weights_out)
     metrics = _metrics(model, validation, "validation").select(
         F.col("rows").alias("validation_rows"),
         F.col("accuracy").alias("validation_accuracy"),
@@ -431,7 +440,7 @@ def retrain_report(spark: SparkSession, tables: str) -> DataFrame:
         validation = both.filter(F.col("split") == "validation").select(
             "label", feature_array(FEATURES).alias("features")
         )
-        model = fit_classifier(both.filter(F.col("split") == "train").drop("split"))
+        model = fit_classifier(both.filter(F.col("split") == "train").drop("split"), cache=False)
         candidate = _published_rows(coefficient_rows(spark, model), champion["model_id"], top + 1, None)
         k = len(lr_stage(model).interceptVector)
         matrices = version_matrices(

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.columns import FEATURES, LAB_SHEET_ORDER, MODEL_CLASSES
+from cellar.columns import FEATURES, LAB_SHEET_ORDER
 from cellar.functions.vectors import feature_array
 from cellar.operators.linear_scoring import score_with_models, version_matrices
 from cellar.session import tables_key, work_path
-from cellar.sources.tables import read_table
+from cellar.sources.tables import read_if_present, read_table
 from cellar.sources.uploads import content_key, parse_sheets, validate_records
 
 ACCEPTED_COLUMNS = [
@@ -118,19 +118,15 @@ def ingest_lab_uploads(spark: SparkSession, tables: str, out_dir: str | None = N
         spark.read.parquet(f"{run}/sheets"), spark.read.parquet(f"{run}/records")
     )
     append_new_uploads(spark, accepted, f"{out_dir}/measurements")
-    rejected_records.write.mode("overwrite").parquet(f"{out_dir}/quarantine_records")
-    rejected_uploads.write.mode("overwrite").parquet(f"{out_dir}/quarantine_uploads")
+    append_new_uploads(spark, rejected_records, f"{out_dir}/quarantine_records")
+    append_new_uploads(spark, rejected_uploads, f"{out_dir}/quarantine_uploads")
     return accepted
 
 
 def append_new_uploads(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append rows of uploads that ``path`` does not hold yet."""
-    try:
-        present = spark.read.parquet(path).select("upload_id").distinct()
-    except Exception:  # first run: the table does not exist yet
-        rows.write.mode("append").parquet(path)
-        return
-    fresh = rows.join(present, "upload_id", "left_anti")
+    present = read_if_present(spark, path)
+    fresh = rows if present is None else rows.join(present.select("upload_id").distinct(), "upload_id", "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
@@ -204,7 +200,7 @@ def score_ingested_uploads(spark: SparkSession, tables: str) -> DataFrame:
     records = accepted_records(spark, tables).select(
         "upload_id", "line_no", "quality", feature_array(FEATURES).alias("features")
     )
-    scored = score_with_models(records, model, n_classes=MODEL_CLASSES)
+    scored = score_with_models(records, model)
     return scored.select(
         "upload_id",
         "line_no",

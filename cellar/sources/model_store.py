@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 
 def model_save(model: PipelineModel, path: str) -> None:
@@ -10,6 +11,7 @@ def model_save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def model_load(path: str) -> PipelineModel:
-    """Load a pipeline saved by :func:`model_save`."""
-    return PipelineModel.load(path)
+def model_load(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a pipeline saved by :func:`model_save`, into ``spark`` if given."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)

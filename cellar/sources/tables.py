@@ -110,6 +110,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark can reach."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if there is nothing at ``path``.  A table that
+    is there but cannot be read raises."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def read_table(spark: SparkSession, base: str, name: str, explicit_schema: bool = False) -> DataFrame:
     """Read one table.  With ``explicit_schema`` the known schema is imposed
     instead of taken from the files, so a drifted file fails loudly."""

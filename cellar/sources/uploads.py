@@ -27,8 +27,8 @@ from cellar.columns import LAB_SHEET_ORDER
 RECORD_PATTERN = r'((?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+")*+)(?:\r?\n|$)'
 
 # A field: a quoted field or a run of characters without comma or quote,
-# preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# preceded by a comma.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 # A finite decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -53,7 +53,8 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """array<string> of the raw (still quoted) fields of one record."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    # With a comma in front, no match is empty, so an empty first field counts.
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.dedupe import latest_per_key
+from cellar.sources.tables import read_if_present
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -16,18 +16,9 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """All committed batch folders (optionally only those below ``before``)."""
-    try:
-        df = spark.read.parquet(table_dir)
-    except Exception:  # nothing written yet
+    df = read_if_present(spark, table_dir)
+    if df is None:
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
-
-
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
-    """The row of each key from its latest batch: how an upsert log is read."""
-    df = read_batches(spark, table_dir)
-    if df is None:
-        return None
-    return latest_per_key(df, keys, ["batch_id"]).drop("batch_id")

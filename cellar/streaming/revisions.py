@@ -1,22 +1,20 @@
 """Streaming application of tasting-panel label revisions.
 
-The winning revision of a sample (latest revised_at, then largest
-revision_id) is a running maximum kept in the streaming state, so an older
-revision arriving late never overrides a newer one and repeated copies
-change nothing.  Each micro-batch writes the samples whose winner changed;
-the curated labels are the latest entry per sample joined to the current
-samples.
+Each micro-batch writes the winning revision (latest revised_at, then largest
+revision_id) of every sample it revises.  Readers take the winner over all
+batches, so an older revision arriving late never overrides a newer one,
+repeated copies change nothing, and the stream needs no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellar.plans.revisions import merge_revisions
+from cellar.operators.persist import cached
+from cellar.plans.revisions import merge_revisions, unknown_sample_revisions, winning_revisions
 from cellar.sources.tables import LABEL_REVISIONS_SCHEMA
-from cellar.streaming.batches import latest_rows, read_batches, write_batch
+from cellar.streaming.batches import read_batches, write_batch
 
 
 def start_revision_stream(
@@ -35,18 +33,15 @@ def start_revision_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     revisions = reader.parquet(source_dir)
-    winners = revisions.groupBy("sample_id").agg(
-        F.max(F.struct("revised_at", "revision_id", "quality")).alias("w")
-    ).select("sample_id", "w.revised_at", "w.revision_id", "w.quality")
     known = current_samples.select("sample_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.join(known, "sample_id", "left_semi"), f"{sink_dir}/winners", batch_id)
-        write_batch(batch.join(known, "sample_id", "left_anti"), f"{sink_dir}/unknown", batch_id)
+        with cached(batch) as rows:
+            write_batch(winning_revisions(rows.join(known, "sample_id", "left_semi")), f"{sink_dir}/winners", batch_id)
+            write_batch(unknown_sample_revisions(rows, known), f"{sink_dir}/unknown", batch_id)
 
     writer = (
-        winners.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        revisions.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(upsert)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -55,11 +50,15 @@ def start_revision_stream(
 
 def read_curated_labels(spark: SparkSession, sink_dir: str, current_samples: DataFrame) -> DataFrame:
     """Current samples with the latest committed winning revision applied."""
-    winners = latest_rows(spark, f"{sink_dir}/winners", ["sample_id"])
-    if winners is None:
+    batches = read_batches(spark, f"{sink_dir}/winners")
+    if batches is not None:
+        winners = winning_revisions(batches)
+    else:
         winners = spark.createDataFrame([], "sample_id bigint, revised_at timestamp, revision_id bigint, quality int")
     return merge_revisions(current_samples, winners)
 
 
 def read_unknown_revisions(spark: SparkSession, sink_dir: str) -> DataFrame | None:
-    return read_batches(spark, f"{sink_dir}/unknown")
+    """All revisions of unknown samples, each once."""
+    batches = read_batches(spark, f"{sink_dir}/unknown")
+    return batches if batches is None else batches.drop("batch_id").distinct()

@@ -73,3 +73,15 @@ def test_exported_coefficients_reproduce_the_fitted_model(spark, data_root):
     joined = ours.join(theirs, "sample_id").collect()
     assert len(joined) == validation.count() > 0
     assert all(r["prediction"] == r["mllib"] for r in joined)
+
+
+def test_every_class_of_a_published_model_is_scored(spark):
+    # Made-up weights: the eleventh class has the largest margin.
+    rows = [(1, 1, k, float(k), [0.0] * len(FEATURES), None) for k in range(11)]
+    weights = spark.createDataFrame(
+        rows, "model_id long, version int, class_label int, intercept double, coefficients array<double>, published_at timestamp"
+    )
+    models = version_matrices(weights).select("model_id", "version", "intercepts", "coefficients")
+    one = spark.createDataFrame([([1.0] * len(FEATURES),)], "features array<double>")
+    scored = score_with_models(one, models).first()
+    assert scored["prediction"] == 10 and len(scored["probability"]) == 11
