@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, LAB_SHEET_ORDER
@@ -21,6 +21,7 @@ from cellar.operators.prepare import (
     current_samples,
     finite_condition,
     label_in_range,
+    usable_samples,
 )
 from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_table
@@ -346,3 +347,40 @@ def labelled_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
     prepared = prepare_dataset(_samples(spark, tables), label_col="label", keep=["sample_id"])
     return prepared.select("sample_id", "label", vector_to_array("features").alias("features"))
+
+
+SPLITS = ("train", "validation", "test")
+
+
+def split_leakage_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many usable samples of one split also occur in another one, which
+    makes reported scores look too good.
+
+    Six rows, one per ordered pair of splits: ``rows`` of ``split``, those whose
+    sample_id also has a usable row in ``other_split``, those whose 11 features
+    all occur there, and ``leaked``, those counted in either.  Samples are
+    counted per distinct measurement before they are compared, so very many
+    samples with equal measurements stay a few rows.
+    """
+    usable = usable_samples(read_table(spark, tables, "wine_samples"), splits=SPLITS)
+    by_sample = Window.partitionBy("sample_id")  # at most one row per split
+    counted = (
+        usable.withColumn("_samples", F.array_sort(F.collect_set("split").over(by_sample)))
+        .groupBy(*FEATURES, "split", "_samples")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_features", F.collect_set("split").over(Window.partitionBy(*FEATURES)))
+    )
+    other = F.explode(F.array(*[F.lit(s) for s in SPLITS])).alias("other_split")
+    same_sample, same_features = (F.array_contains(c, F.col("other_split")) for c in ("_samples", "_features"))
+
+    def total(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    found = counted.select("split", "_samples", "_features", "_n", other).groupBy("split", "other_split").agg(
+        total(F.lit(True)).alias("rows"),
+        total(same_sample).alias("shared_samples"),
+        total(same_features).alias("shared_features"),
+        total(same_sample | same_features).alias("leaked"),
+    )
+    pairs = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in SPLITS])).alias("split")).select("split", other)
+    return pairs.where("split != other_split").join(found, ["split", "other_split"], "left").na.fill(0)

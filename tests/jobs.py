@@ -46,6 +46,7 @@ JOBS = {
     "request_arrival_lag": requests.request_arrival_lag,
     "revision_impact_by_reviewer": revisions.revision_impact_by_reviewer,
     "softmax_objective": models.softmax_objective,
+    "split_leakage_report": samples.split_leakage_report,
     "standard_scale_features": features.standard_scale_features,
     "validate_model_weights": models.validate_model_weights,
 }
