@@ -22,25 +22,30 @@ from pyspark.sql import functions as F
 from cellar.operators.joins import bounded_broadcast
 from cellar.operators.persist import checkpointed
 
-_TYPES = {
-    "object": dict,
-    "array": list,
-    "string": str,
-    "boolean": bool,
-    "integer": int,
-    "number": (int, float),
-    "null": type(None),
-}
-
-
-def schema_problem(value, schema: dict, path: str = "$") -> str | None:
-    """The first way in which ``value`` breaks a JSON schema made of ``type``,
-    ``enum``, ``properties``, ``required``, ``additionalProperties: false`` and
-    ``items``; None if it keeps it."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return f"{path}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+_TYPES = {"object": dict, "array": list, "string": str, "integer": int, "number": (int, float), "null": type(None)}
+
+
+def _has_type(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _TYPES.get(kind, ()))
+
+
+def schema_problem(value, schema: dict | bool, path: str = "$") -> str | None:
+    """The first way in which ``value`` breaks a JSON schema made of ``type``
+    (one or a list), ``enum``, ``properties``, ``required``,
+    ``additionalProperties: false`` and ``items``; None if it keeps it.  The
+    schemas ``true`` and ``false`` allow everything and nothing."""
+    if isinstance(schema, bool):
+        return None if schema else f"{path}: not allowed"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_has_type(value, kind) for kind in kinds):
+        return f"{path}: not of type {' or '.join(kinds)}"
+    # In Python, true equals 1.
+    if "enum" in schema and not any(v == value and isinstance(v, bool) == isinstance(value, bool) for v in schema["enum"]):
         return f"{path}: not an allowed value"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -59,23 +64,39 @@ def schema_problem(value, schema: dict, path: str = "$") -> str | None:
     return None
 
 
+def _canonical(value) -> str:
+    return json.dumps(value, sort_keys=True, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+
+
+def _parsed(text: str | None) -> tuple[object, str | None]:
+    """The value of a JSON text, or the text itself and what is wrong with it.
+    Infinite numbers, halves of surrogate pairs and endless nesting have no
+    canonical form."""
+    try:
+        value = json.loads(text or "")
+        _canonical(value).encode()
+    except (ValueError, RecursionError):
+        return text, "$: not JSON"
+    return value, None
+
+
 def _serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         problems, messages = [], []
         for call_id, name, arguments, schema, result in zip(
             rows["call_id"], rows["name"], rows["arguments"], rows["schema"], rows["result"], strict=True
         ):
-            try:
-                value, problem = json.loads(arguments or ""), None
-            except ValueError:
-                value, problem = arguments, "$: not JSON"
+            value, problem = _parsed(arguments)
+            allowed, unreadable = _parsed(schema)
             if schema is None:
                 problem = "unknown tool"
+            elif unreadable:
+                problem = "unreadable schema"
             elif problem is None:
-                problem = schema_problem(value, json.loads(schema))
+                problem = schema_problem(value, allowed)
             message = {"arguments": value, "id": call_id, "name": name, "result": result}
             problems.append(problem)
-            messages.append(json.dumps(message, sort_keys=True, ensure_ascii=False, separators=(",", ":")))
+            messages.append(_canonical(message))
         yield rows[["conv_id", "turn", "call_id", "level", "answered"]].assign(problem=problems, message=messages)
 
 
@@ -113,9 +134,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     Returns one row per call: ``conv_id``, ``turn``, ``call_id``, ``level``,
     ``status`` and ``message``, the canonical JSON.  The status is the first
-    that applies of ``circular`` (level is null), ``invalid`` (unknown tool, no
-    JSON or against the schema; ``problem`` says which), ``unanswered`` and
-    ``ok``.  A result without a call gives a row ``no_call`` with a null
+    that applies of ``circular`` (level is null), ``invalid`` (unknown tool or
+    one without a readable schema, no JSON or against the schema; ``problem``
+    says which), ``unanswered`` and ``ok``.  A result without a call gives a row ``no_call`` with a null
     message.
 
     Ids count within a chat.  Of several calls or results with one id, the first

@@ -5,6 +5,7 @@ import os
 import struct
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from cellar.llm.language_id import identify_languages, learn_languages
 from cellar.llm.packing import TIERS, pack_documents
 from cellar.llm.token_files import read_token_files, write_token_files
 from cellar.llm.tokenize_words import text_encoder, tokenizer_path
-from cellar.llm.tool_calls import link_tool_calls
+from cellar.llm.tool_calls import _serialise, link_tool_calls
 from tests.llm.rows import documents, texts
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -110,6 +111,36 @@ def test_tool_calls(spark):
     assert link_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("arguments", "schema", "problem"),
+    [
+        # Made up for the test.
+        ('{"n":null}', '{"properties":{"n":{"type":["integer","null"]}}}', None),
+        ('{"n":"1"}', '{"properties":{"n":{"type":["integer","null"]}}}', "$.n: not of type integer or null"),
+        ('{"n":2.0}', '{"properties":{"n":{"type":"integer"}}}', None),
+        ('{"n":true}', '{"properties":{"n":{"type":"number"}}}', "$.n: not of type number"),
+        ('{"n":true}', '{"properties":{"n":{"enum":[1]}}}', "$.n: not an allowed value"),
+        ('{"n":1}', '{"properties":{"n":true}}', None),
+        ('{"n":"\\ud83d"}', "{}", "$: not JSON"),
+        ("[1e999]", "{}", "$: not JSON"),
+        ("[" * 200_000, "{}", "$: not JSON"),
+        ("{}", "{", "unreadable schema"),
+        ("{}", None, "unknown tool"),
+        (None, "{}", "$: not JSON"),
+    ],
+)
+def test_odd_arguments_and_schemas(arguments, schema, problem):
+    rows = pd.DataFrame(
+        [[1, 1, "a", 0, True, "t", arguments, schema, None]],
+        columns=["conv_id", "turn", "call_id", "level", "answered", "name", "arguments", "schema", "result"],
+        dtype=object,
+    )
+    (out,) = _serialise(iter([rows]))
+    assert out["problem"][0] == problem
+    out["message"][0].encode()
+    assert json.loads(out["message"][0])["id"] == "a"
+
+
 def test_audit_finds_exactly_the_damage(spark):
     # Deliberately corrupted copies of invented records.
     rows = [("w", i * 40_000, f"record {i}".encode()) for i in range(3000)] + [("v", 0, None), (None, 5, b"x"), ("v", None, b"y")]
