@@ -1,15 +1,16 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 A document is its set of five-word shingles.  Two documents are linked when
-their sets overlap by 85% of their union; linked documents form components, of
+their sets overlap by 80% of their union; linked documents form components, of
 which the first document stays.
 
 Candidates come from tables of hash keys.  A key made of six minima needs many
 tables to catch a pair at the threshold, and computing six new minima for each
-of 144 tables would dominate the job.  Instead two collections of twelve
+of 256 tables would dominate the job.  Instead two collections of sixteen
 half-keys (three minima each) are computed, and every pair of half-keys, one of
-each collection, is a key: 144 tables from 72 minima.  A pair at the threshold
-meets in none of them with a probability of about two in 100,000.
+each collection, is a key: 256 tables from 96 minima.  A pair at the threshold
+meets in none of them with a probability of about two in 100,000; a higher
+threshold needs fewer half-keys for that.
 
 Every candidate link is verified on the full shingle sets.  Groups of copies do
 not multiply into pairs:
@@ -27,6 +28,7 @@ not multiply into pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,16 +43,21 @@ from cellar.operators.joins import bounded_broadcast
 from cellar.operators.persist import checkpointed
 
 SHINGLE = 5
-THRESHOLD = 85  # per cent
+THRESHOLD = 80  # per cent
 
-HALVES = 12  # half-keys in each of the two collections
 ROWS = 3  # minima per half-key
+MISSED = 2.5e-5  # highest chance that a pair at the threshold shares no key
 
 BLOCK = 512  # documents on either side of a blockwise comparison
 
 MOST_IDS = 2_000_000  # ids of documents to verify that are broadcast, 32 MB
 
-_MULTIPLIERS = random_words(2 * HALVES * ROWS, 3)
+
+def half_keys(percent: int) -> int:
+    """Half-keys in each of the two collections, so that a pair at the
+    threshold shares one of both but for a chance of ``MISSED``."""
+    differs = max(1 - (percent / 100) ** ROWS, MISSED)
+    return math.ceil(math.log(MISSED / 2) / math.log(differs))
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,21 +73,23 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text, np.arange(len(words.counts) + 1))
 
 
-def _signatures(size: int):
+def _signatures(size: int, n_halves: int):
+    multipliers = random_words(2 * n_halves * ROWS, 3)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, words in split_words(batch.column(2), lower=True):
                 hashes, first = _shingles(words, size)
                 n = end - begin
                 some = np.flatnonzero(np.diff(first))
-                minima = np.zeros((len(_MULTIPLIERS), len(some)), dtype=np.uint64)
-                for j, factor in enumerate(_MULTIPLIERS):
+                minima = np.zeros((len(multipliers), len(some)), dtype=np.uint64)
+                for j, factor in enumerate(multipliers):
                     if len(some):
                         values = hashes * factor
                         values ^= values >> np.uint64(31)
                         minima[j] = np.minimum.reduceat(values, first[some])
-                keys = np.zeros((len(some), 2 * HALVES), dtype=np.uint64)
-                for half in range(2 * HALVES):
+                keys = np.zeros((len(some), 2 * n_halves), dtype=np.uint64)
+                for half in range(2 * n_halves):
                     for row in range(ROWS):
                         keys[:, half] = mix(keys[:, half] * np.uint64(31) + minima[half * ROWS + row])
                 sizes, sums = np.zeros(n, dtype=np.int64), np.zeros((n, 2), dtype=np.uint64)
@@ -89,7 +98,7 @@ def _signatures(size: int):
                     sizes[i] = len(own)
                     sums[i] = np.bitwise_xor.reduce(own), mix(own).sum()
                 offsets = np.zeros(n + 1, dtype=np.int32)
-                offsets[some + 1] = 2 * HALVES
+                offsets[some + 1] = 2 * n_halves
                 halves = pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -193,7 +202,7 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _candidates(classes: DataFrame, n_halves: int) -> DataFrame:
     """``(pivot, doc_id, alone)``: documents that share a bucket, each with the
     bucket's first document; ``alone`` if that one met no other."""
     halves = classes.select("doc_id", F.posexplode("halves").alias("half", "value"))
@@ -201,8 +210,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
     shared = halves.groupBy("value").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("value")
     kept = checkpointed(
         halves.join(shared, "value").groupBy("doc_id").agg(
-            F.collect_set(F.when(F.col("half") < HALVES, F.col("value"))).alias("left"),
-            F.collect_set(F.when(F.col("half") >= HALVES, F.col("value"))).alias("right"),
+            F.collect_set(F.when(F.col("half") < n_halves, F.col("value"))).alias("left"),
+            F.collect_set(F.when(F.col("half") >= n_halves, F.col("value"))).alias("right"),
         )
     )
     keys = kept.select("doc_id", "right", F.explode("left").alias("l")).select("doc_id", "l", F.explode("right").alias("r"))
@@ -215,7 +224,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the same classes as all links do."""
-    pairs = _candidates(classes)
+    pairs = _candidates(classes, half_keys(percent))
 
     def sets(ids: DataFrame, names: list[str]) -> DataFrame:
         """Shingle sets of some documents; texts move only if the ids are too
@@ -269,7 +278,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = THRESHO
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     signed = checkpointed(
         texts.select("doc_id", "version", "text").mapInArrow(
-            _signatures(size),
+            _signatures(size, half_keys(percent)),
             "doc_id long, version long, n_shingles long, set_1 long, set_2 long, halves array<long>",
         )
     )
@@ -290,14 +299,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = THRESHO
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = THRESHOLD) -> DataFrame:
     """The documents that stay: one of each component, with the same columns.
     Of repeated rows of one id, one stays; rows without an id all stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_duplicates(docs, size, percent).where("kept and doc_id is not null").select("doc_id").distinct()
     rows = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return rows.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the near-duplicates among all documents."""
-    return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Find the documents whose shingle sets overlap by 85% or more."""
+    return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), percent=85)

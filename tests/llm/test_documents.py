@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from cellar.llm.license_scan import PHRASES, scan_licenses
 from cellar.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cellar.llm.quality_rules import judge_quality, keep_good_documents
@@ -33,7 +35,8 @@ def test_repeated_passages_match_brute_force(spark):
     assert without_id["n_removed"] == 0 and without_id["kept_text"] == texts()[0]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(spark, percent):
     sets = {}
     for i, text in enumerate(texts()):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -42,14 +45,14 @@ def test_near_duplicates_match_brute_force(spark):
     for _ in sets:  # enough rounds for any chain
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    found = near_duplicates(documents(spark))
+    found = near_duplicates(documents(spark), percent=percent)
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in by_id(found).items()} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in sets
     }
     assert found.where("doc_id is null").first()["component_id"] is None
-    left = [r["doc_id"] for r in drop_near_duplicates(documents(spark)).collect()]
+    left = [r["doc_id"] for r in drop_near_duplicates(documents(spark), percent=percent).collect()]
     assert sorted(x for x in left if x is not None) == sorted({*root.values()}) and left.count(None) == 1
 
 
