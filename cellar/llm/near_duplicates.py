@@ -258,7 +258,9 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
     others = rows.select(
         "pivot", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("i"), block.alias("j"), F.lit(False).alias("asked"), "doc_id", "size", "difference"
     )
-    further = asked.union(others).groupBy("pivot", "i", "j").applyInPandas(
+    # Spark would leave all blocks of a pivot in the task that joined its rows.
+    blocks = asked.union(others).repartition("pivot", "i", "j")
+    further = blocks.groupBy("pivot", "i", "j").applyInPandas(
         lambda rows: _compare_blocks(percent)(rows), "a long, b long"
     )
     return direct.union(further)
