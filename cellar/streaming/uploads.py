@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.dedupe import earliest_per_key
 from cellar.operators.joins import bounded_broadcast
+from cellar.operators.persist import cached
 from cellar.plans.uploads import ACCEPTED_COLUMNS, parsed_uploads
 from cellar.sources.tables import SAMPLE_UPLOADS_SCHEMA
 from cellar.sources.uploads import content_key
@@ -38,24 +39,24 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_dir:
             firsts = candidates.join(bounded_broadcast(hits), "content_key", "left_anti")
         write_batch(firsts, f"{sink_dir}/contents", batch_id)
         uploads = batch.join(firsts.select("upload_id"), "upload_id", "left_semi")
-        sheets, records = parsed_uploads(uploads)
-        write_batch(
-            records.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS), f"{sink_dir}/measurements", batch_id
-        )
-        write_batch(
-            records.filter(F.col("reason").isNotNull() & (F.col("reason") != "missing_columns")).select(
-                "upload_id", "line_no", "winery_id", "reason"
-            ),
-            f"{sink_dir}/quarantine_records",
-            batch_id,
-        )
-        write_batch(
-            sheets.filter(F.size("missing_columns") > 0).select(
-                "upload_id", "winery_id", "missing_columns", F.lit("missing_columns").alias("reason")
-            ),
-            f"{sink_dir}/quarantine_uploads",
-            batch_id,
-        )
+        with cached(*parsed_uploads(uploads)) as (sheets, records):
+            write_batch(
+                records.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS), f"{sink_dir}/measurements", batch_id
+            )
+            write_batch(
+                records.filter(F.col("reason").isNotNull() & (F.col("reason") != "missing_columns")).select(
+                    "upload_id", "line_no", "winery_id", "reason"
+                ),
+                f"{sink_dir}/quarantine_records",
+                batch_id,
+            )
+            write_batch(
+                sheets.filter(F.size("missing_columns") > 0).select(
+                    "upload_id", "winery_id", "missing_columns", F.lit("missing_columns").alias("reason")
+                ),
+                f"{sink_dir}/quarantine_uploads",
+                batch_id,
+            )
     finally:
         candidates.unpersist()
 
