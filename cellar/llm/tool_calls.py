@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,6 +81,9 @@ def _parsed(text: str | None) -> tuple[object, str | None]:
     return value, None
 
 
+_parsed_schema = lru_cache(maxsize=1024)(_parsed)  # many calls of few tools
+
+
 def _serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         problems, messages = [], []
@@ -87,7 +91,7 @@ def _serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows["call_id"], rows["name"], rows["arguments"], rows["schema"], rows["result"], strict=True
         ):
             value, problem = _parsed(arguments)
-            allowed, unreadable = _parsed(schema)
+            allowed, unreadable = _parsed_schema(schema)
             if schema is None:
                 problem = "unknown tool"
             elif unreadable:
