@@ -30,6 +30,7 @@ from cellar.operators.metrics import (
     confusion_counts,
     per_class_metrics,
 )
+from cellar.operators.persist import checkpointed
 from cellar.operators.prepare import usable_samples
 from cellar.sources.tables import read_table
 
@@ -299,3 +300,54 @@ def softmax_objective(spark: SparkSession, tables: str, reg_param: float = REG_P
         "penalty",
         (F.col("mean_log_loss") + F.col("penalty")).alias("objective"),
     )
+
+
+SHUFFLE_GROUP = 10_000  # rows that exchange values with each other
+
+
+def shuffled_partner(rows: DataFrame, key: str, features_col: str, partner_col: str) -> DataFrame:
+    """Add to every row the features of another row, each row's used exactly
+    once.
+
+    Rows are dealt at random into groups of about ``SHUFFLE_GROUP`` and each
+    takes the features of the next one in its group's random order, the last
+    those of the first.  So no task has to order all rows.  The randomness is a
+    hash of the unique ``key``: a recomputed task deals the same way again.
+    """
+    groups = rows.count() // SHUFFLE_GROUP + 1
+    dealt = rows.withColumn("_group", F.pmod(F.xxhash64(F.lit("group"), key), F.lit(groups)))
+    order = Window.partitionBy("_group").orderBy(F.xxhash64(F.lit("place"), key), key)
+    following = F.coalesce(F.lead(features_col).over(order), F.first(features_col).over(order))
+    return dealt.withColumn(partner_col, following).drop("_group")
+
+
+def permutation_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """The accuracy each current model loses on the usable test samples when
+    one measurement is shuffled among them: per model and feature, the accuracy
+    on the true values, on the shuffled ones, and their difference."""
+    samples = usable_samples(read_table(spark, tables, "wine_samples"), splits=["test"])
+    rows = checkpointed(samples.select("sample_id", "label", feature_array(FEATURES).alias("x")))
+    rows = shuffled_partner(rows, "sample_id", "x", "other")
+
+    def variant(name: str | None, shuffled: int | None):
+        values = [F.col("other" if j == shuffled else "x")[j] for j in range(N_FEATURES)]
+        return F.struct(F.lit(name).cast("string").alias("feature"), F.array(*values).alias("features"))
+
+    variants = F.array(variant(None, None), *[variant(f, j) for j, f in enumerate(FEATURES)])
+    models = current_matrices(_weights(spark, tables)).select("model_id", "version", "intercepts", "coefficients")
+    scored = score_with_models(rows.select("label", F.explode(variants).alias("v")).select("label", "v.*"), models)
+    shares = scored.groupBy("model_id", "version", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("prediction") == F.col("label").cast("double")).cast("double")).alias("share"),
+    )
+    # Twelve rows per model: the unshuffled one gives the others their accuracy.
+    true_share = F.max(F.when(F.col("feature").isNull(), F.col("share"))).over(Window.partitionBy("model_id", "version"))
+    return shares.withColumn("accuracy", true_share).filter(F.col("feature").isNotNull()).select(
+        "model_id",
+        "feature",
+        "version",
+        "rows",
+        "accuracy",
+        F.col("share").alias("shuffled_accuracy"),
+        (F.col("accuracy") - F.col("share")).alias("importance"),
+    )

@@ -8,21 +8,31 @@ force when it was submitted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
 from cellar.functions.numeric import complete, day_utc, finite, month_utc
 from cellar.functions.vectors import feature_array
-from cellar.operators.dedupe import earliest_per_key
-from cellar.operators.joins import one_row_broadcast
-from cellar.operators.linear_scoring import add_scores, as_of_join, versions_in_force
+from cellar.operators.dedupe import earliest_per_key, latest_per_key
+from cellar.operators.joins import bounded_broadcast, one_row_broadcast
+from cellar.operators.linear_scoring import (
+    MAX_BROADCAST_VERSIONS,
+    add_scores,
+    as_of_join,
+    current_matrices,
+    flatten_matrices,
+    versions_in_force,
+)
+from cellar.operators.metrics import classification_metrics
 from cellar.operators.persist import cached, checkpointed, report
-from cellar.operators.prepare import usable_samples
+from cellar.operators.prepare import label_in_range, usable_samples
 from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
 from cellar.operators.scaling import scaler_statistics
 from cellar.session import tables_key, work_path
-from cellar.sources.tables import read_table
+from cellar.sources.tables import path_exists, read_table
 
 REQUEST_COLUMNS = ["request_id", "model_id", "winery_id", "submitted_at", "arrived_at", "measurements"]
 
@@ -65,12 +75,12 @@ def assemble_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, weights: DataFrame) -> DataFrame:
+def score_requests(requests: DataFrame, weights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score distinct requests with the version in force at submission.
 
     status: 'no_model' when no version applies, 'incomplete' when a
     measurement is missing, NaN or infinite, else 'scored'; only scored rows
-    carry prediction and probability.
+    carry prediction and probability.  Columns named in ``keep`` pass through.
     """
     versions = versions_in_force(weights)
     rows = requests.select(
@@ -79,6 +89,7 @@ def score_requests(requests: DataFrame, weights: DataFrame) -> DataFrame:
         "submitted_at",
         measurement_vector().alias("features"),
         finite_measurements().alias("_ok"),
+        *keep,
     )
     matched = as_of_join(rows, versions, "submitted_at")
     scored = add_scores(matched, "features", keep_margins=False)
@@ -96,6 +107,7 @@ def score_requests(requests: DataFrame, weights: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(good, F.col("prediction")).alias("prediction"),
         F.when(good, F.col("probability")).alias("probability"),
+        *keep,
     )
 
 
@@ -108,14 +120,93 @@ def batch_score_requests(spark: SparkSession, tables: str, out: str | None = Non
     """Score every distinct request and write the predictions partitioned by
     UTC submission date; returns the scored requests."""
     scored = scored_requests(spark, tables)
-    out = out or work_path(spark, "request_predictions", tables_key(tables))
-    dated = scored.withColumn("submitted_date", day_utc("submitted_at"))
+    out = out or predictions_path(spark, tables)
+    _write_by_day(scored.withColumn("submitted_date", day_utc("submitted_at")), out)
+    return spark.read.parquet(out).drop("submitted_date")
+
+
+def predictions_path(spark: SparkSession, tables: str) -> str:
+    """Shared folder of the stored predictions for the tables in ``tables``."""
+    return work_path(spark, "request_predictions", tables_key(tables))
+
+
+def _write_by_day(dated: DataFrame, out: str, only_these_days: bool = False) -> None:
     # Group rows by day before writing so each day is written by few tasks;
     # adaptive execution splits a hot day and merges small ones.
-    dated.hint("rebalance", "submitted_date").write.mode("overwrite").partitionBy(
-        "submitted_date"
-    ).parquet(out)
-    return spark.read.parquet(out).drop("submitted_date")
+    writer = dated.hint("rebalance", "submitted_date").write.mode("overwrite")
+    if only_these_days:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("submitted_date").parquet(out)
+
+
+def rescore_outdated_predictions(spark: SparkSession, tables: str, predictions: str | None = None) -> DataFrame:
+    """Score every request again that an older version of its model scored,
+    now with the highest version, and bring the stored predictions up to date.
+
+    One row per outdated request, whether or not its prediction changes, with
+    the version and prediction in force at submission (``old_version``,
+    ``old_prediction``) and the new ones.  ``predictions`` is the folder that
+    :func:`batch_score_requests` writes; it is filled first if it is missing.
+
+    Only days that still hold an outdated row are rewritten, each replaced as
+    a whole when its new files are complete.  A run that stopped half-way is
+    simply repeated, and a repeated run changes nothing.
+    """
+    out = predictions or predictions_path(spark, tables)
+    if not path_exists(spark, out):
+        batch_score_requests(spark, tables, out)
+    weights = read_table(spark, tables, "model_weights")
+    requests = distinct_requests(_requests(spark, tables))
+    old = score_requests(requests, weights, keep=["measurements"]).filter("status = 'scored'").select(
+        "request_id",
+        "model_id",
+        F.col("version").alias("old_version"),
+        F.col("prediction").alias("old_prediction"),
+        measurement_vector().alias("features"),
+    )
+    newest = flatten_matrices(current_matrices(weights).drop("published_at"))
+    outdated = old.join(bounded_broadcast(newest, MAX_BROADCAST_VERSIONS), "model_id").filter("old_version < version")
+    rescored = report(
+        spark,
+        add_scores(outdated, keep_margins=False).select(
+            "request_id", "model_id", "old_version", "version", "old_prediction", "prediction", "probability"
+        ),
+        work_path(spark, "reports", tables_key(tables), "rescored_requests"),
+    )
+
+    stored = spark.read.parquet(out)
+    replacing = rescored.select("request_id", *[F.col(c).alias(f"_{c}") for c in ("version", "prediction", "probability")])
+    merged = stored.join(replacing, "request_id", "left")
+    behind = F.col("_version") > F.col("version")
+    days = checkpointed(merged.filter(behind).select("submitted_date").distinct())
+    updated = merged.join(F.broadcast(days), "submitted_date", "left_semi").select(  # one row per calendar day
+        *[
+            F.when(behind, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if f"_{c}" in merged.columns else F.col(c)
+            for c in stored.columns
+        ]
+    )
+    _write_by_day(updated, out, only_these_days=True)
+    return rescored
+
+
+def live_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and weighted F1 of real scoring requests, per model, version
+    and UTC month of submission, once the tasting panel has scored the wines.
+
+    A request's label is its latest follow-up with a valid score (ties to the
+    larger followup_id); a wine that could not be rated never replaces an
+    earlier score.  Requests without a label are not scored at all.
+    """
+    tasted = read_table(spark, tables, "panel_followups").filter(label_in_range("quality"))
+    labels = latest_per_key(
+        tasted.select("request_id", "tasted_at", "followup_id", F.col("quality").alias("label")),
+        "request_id",
+        ["tasted_at", "followup_id"],
+    ).select("request_id", "label")
+    requests = distinct_requests(_requests(spark, tables)).join(labels, "request_id")
+    scored = score_requests(requests, read_table(spark, tables, "model_weights"), keep=["label"])
+    months = scored.filter("status = 'scored'").withColumn("month", month_utc("submitted_at"))
+    return classification_metrics(months, ["model_id", "version", "month"]).withColumnRenamed("rows", "requests")
 
 
 def prediction_mix_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,10 +304,10 @@ def _bin(value: F.Column, edges: F.Column) -> F.Column:
     return F.size(F.filter(edges, lambda e: e < value))
 
 
-def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
-    """Population stability index of each feature per UTC month, comparing
-    the distinct scoring requests with the training distribution over the
-    training deciles.  Shares are floored at 0.0001 before the log."""
+def training_bins(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The training distribution that drift is measured against: per feature
+    the decile ``edges``, and the shares ``p0`` to ``p9`` of the training
+    values between them.  Both have one row per feature."""
     train = usable_samples(read_table(spark, tables, "wine_samples"), splits=["train"])
     train_long = train.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])).alias("e")
@@ -225,26 +316,29 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     # times; its results are small (11 x 9 edges, 11 x 10 shares) and are
     # checkpointed before the training rows are released.
     with cached(train_long) as values:
-        edges = F.broadcast(checkpointed(training_deciles(values)))  # 11 rows
-        binned = values.join(edges, "feature").select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
+        edges = checkpointed(training_deciles(values))
+        binned = values.join(F.broadcast(edges), "feature").select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
         shares = _bin_counts(binned, []).select(
             "feature", *[(F.col(f"c{b}") / F.col("total")).alias(f"p{b}") for b in range(PSI_BINS)]
         )
-        shares = F.broadcast(checkpointed(shares))  # 11 rows
-
-    reqs = distinct_requests(_requests(spark, tables))
-    req_long = reqs.select(
-        month_utc("submitted_at").alias("month"),
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"measurements.{f}").alias("value")) for f in FEATURES])
-        ).alias("e"),
-    ).select("month", "e.*").filter(finite("value"))
-    req_binned = req_long.join(edges, "feature").select(
-        "month", "feature", _bin(F.col("value"), F.col("edges")).alias("bin")
-    )
-    # Bin counts as columns: one partial aggregate per (month, feature), then
-    # the index is one expression over the ten bins.
-    counts = _bin_counts(req_binned, ["month"]).join(shares, "feature")
+        return edges, checkpointed(shares)
+
+
+def request_bin_counts(requests: DataFrame, edges: DataFrame, period: F.Column, name: str) -> DataFrame:
+    """Finite measurements of ``requests`` per ``period`` (as column ``name``)
+    and feature: their ``total`` and the counts ``c0`` to ``c9`` between the
+    training deciles."""
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"measurements.{f}").alias("value")) for f in FEATURES])
+    long = requests.select(period.alias(name), F.explode(values).alias("e")).select(name, "e.*").filter(finite("value"))
+    binned = long.join(F.broadcast(edges), "feature").select(name, "feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
+    # Bin counts as columns: one partial aggregate per (period, feature).
+    return _bin_counts(binned, [name])
+
+
+def stability_index(counts: DataFrame, shares: DataFrame, name: str) -> DataFrame:
+    """``name``, ``feature``, ``requests`` and the population stability index
+    ``psi`` of bin counts against the training shares.  Shares are floored at
+    0.0001 before the log."""
     terms = []
     for b in range(PSI_BINS):
         q = F.greatest(F.col(f"c{b}") / F.col("total"), F.lit(PSI_FLOOR))
@@ -253,7 +347,16 @@ def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
     psi = terms[0]
     for t in terms[1:]:
         psi = psi + t
-    return counts.select("month", "feature", F.col("total").alias("requests"), psi.alias("psi"))
+    return counts.join(F.broadcast(shares), "feature").select(name, "feature", F.col("total").alias("requests"), psi.alias("psi"))
+
+
+def feature_drift_psi(spark: SparkSession, tables: str) -> DataFrame:
+    """Population stability index of each feature per UTC month, comparing
+    the distinct scoring requests with the training distribution over the
+    training deciles."""
+    edges, shares = training_bins(spark, tables)
+    counts = request_bin_counts(distinct_requests(_requests(spark, tables)), edges, month_utc("submitted_at"), "month")
+    return stability_index(counts, shares, "month")
 
 
 def _bin_counts(binned: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,12 +9,13 @@ aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, LAB_SHEET_ORDER
 from cellar.functions.vectors import feature_array
 from cellar.operators.linear_scoring import score_with_models, version_matrices
+from cellar.operators.prepare import label_in_range
 from cellar.session import tables_key, work_path
 from cellar.sources.tables import read_if_present, read_table
 from cellar.sources.uploads import content_key, parse_sheets, validate_records
@@ -211,3 +212,29 @@ def score_ingested_uploads(spark: SparkSession, tables: str) -> DataFrame:
         "probability",
         (F.col("prediction") == F.col("quality").cast("double")).alias("agrees"),
     )
+
+
+def assign_split(features: Column) -> Column:
+    """'train', 'validation' or 'test' (80%, 10% and 10% of all distinct
+    feature arrays), decided by the features alone."""
+    tenth = F.pmod(F.xxhash64(features), F.lit(10))
+    return F.when(tenth < 8, "train").when(tenth == 8, "validation").otherwise("test")
+
+
+def assign_upload_splits(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Divide the labelled upload records into training, validation and test
+    sets.
+
+    Equal measurements share a set, whatever their upload, label or note, and
+    a record keeps its set when the job runs again or more uploads arrive.
+    Each set is a dataset of its own below ``out``: ``split=train``,
+    ``split=validation`` and ``split=test``.  An earlier division is replaced.
+    """
+    labelled = accepted_records(spark, tables).filter(label_in_range("quality"))
+    # Adding zero makes -0.0 and 0.0, which are equal, the same bits.
+    features = F.transform(feature_array(FEATURES), lambda x: x + F.lit(0.0))
+    rows = labelled.select("upload_id", "line_no", F.col("quality").alias("label"), features.alias("features"))
+    rows = rows.withColumn("split", assign_split(F.col("features")))
+    out = out or work_path(spark, "upload_splits", tables_key(tables))
+    rows.write.mode("overwrite").partitionBy("split").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)

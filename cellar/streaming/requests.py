@@ -53,7 +53,8 @@ def new_in_batch(updates: DataFrame) -> DataFrame:
     )
 
 
-def _start(updates: DataFrame, checkpoint_dir: str, handler, available_now: bool) -> StreamingQuery:
+def start_updates(updates: DataFrame, checkpoint_dir: str, handler, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch of changed aggregates to ``handler``."""
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -83,7 +84,7 @@ def start_request_scoring(
         dated = scored.withColumn("submitted_date", day_utc("submitted_at"))
         dated.write.mode("overwrite").partitionBy("submitted_date").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    return _start(updates, checkpoint_dir, score, available_now)
+    return start_updates(updates, checkpoint_dir, score, available_now)
 
 
 def read_scored_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def start_hourly_counts(
         )
         deltas.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    return _start(updates, checkpoint_dir, count, available_now)
+    return start_updates(updates, checkpoint_dir, count, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:

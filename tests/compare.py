@@ -13,6 +13,7 @@ TABLES = [
     "sample_uploads",
     "score_requests",
     "label_revisions",
+    "panel_followups",
     "wineries",
     "model_weights",
     "embeddings",

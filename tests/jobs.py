@@ -25,6 +25,7 @@ JOBS = {
     "incremental_sample_merge": revisions.incremental_sample_merge,
     "late_sample_report": samples.late_sample_report,
     "latest_model_weights": models.latest_model_weights,
+    "live_model_accuracy": requests.live_model_accuracy,
     "log_loss_by_model": models.log_loss_by_model,
     "low_confidence_requests": requests.low_confidence_requests,
     "majority_class_baseline": models.majority_class_baseline,
@@ -44,6 +45,7 @@ JOBS = {
     "quality_profile_by_winery": samples.quality_profile_by_winery,
     "quarantine_invalid_samples": samples.quarantine_invalid_samples,
     "request_arrival_lag": requests.request_arrival_lag,
+    "rescore_outdated_predictions": requests.rescore_outdated_predictions,
     "revision_impact_by_reviewer": revisions.revision_impact_by_reviewer,
     "softmax_objective": models.softmax_objective,
     "split_leakage_report": samples.split_leakage_report,
