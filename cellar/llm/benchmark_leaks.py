@@ -4,7 +4,8 @@ A leaked item need not stand in one piece: sentences may be reordered or
 separated.  Greedy string tiling marks the longest run of words that document
 and item share, then the longest run among the unmarked rest, and so on.  The
 share of the item that ends up marked does not depend on the order of the
-parts.
+parts.  All parts must lie close together: stock phrases scattered over a long
+document are no leak.
 
 Tiling every document against every item is out of the question, so pairs are
 found by a join on shared seeds, runs of as many words as the shortest tile.
@@ -26,6 +27,7 @@ from cellar.operators.persist import checkpointed
 
 TILE = 4  # words in the shortest tile
 COVERAGE = 0.5  # share of an item's words that makes it a leak
+STRETCH = 4  # the parts lie within this many times the item's length
 
 FILTER_BITS = 24
 
@@ -108,6 +110,36 @@ def tile_texts(document: np.ndarray, item: np.ndarray, tile: int = TILE) -> list
     return tiles
 
 
+def _stretches(document: np.ndarray, item: np.ndarray, tile: int, coverage: float) -> list[tuple[int, int]]:
+    """Word ranges of the document, at most ``STRETCH`` times as long as the
+    item, that may hold enough of it.  None lies within another."""
+    if min(len(document), len(item)) < tile:
+        return []
+    runs = [_runs(words, np.zeros(len(words), dtype=bool), tile)[0] for words in (document, item)]
+    first = np.flatnonzero(np.isin(*runs))
+    if len(first) == 0:
+        return []
+    last = np.searchsorted(first, first + STRETCH * len(item) - tile, side="right") - 1
+    # Words that lie in a shared run bound what tiles can cover.
+    fresh = np.minimum(np.diff(first, prepend=first[0] - tile), tile)
+    total = np.cumsum(fresh)
+    enough = total[last] - total + tile >= coverage * len(item)
+    widest = np.diff(last, prepend=-1) > 0
+    return [(int(first[i]), int(first[last[i]]) + tile) for i in np.flatnonzero(enough & widest)]
+
+
+def best_tiles(document: np.ndarray, item: np.ndarray, tile: int = TILE, coverage: float = COVERAGE) -> list[tuple[int, int, int]]:
+    """The tiles of the stretch of the document that holds most of the item."""
+    best, most = [], 0
+    for begin, end in _stretches(document, item, tile, coverage):
+        found = tile_texts(document[begin:end], item, tile)
+        if (covered := sum(n for _, _, n in found)) > most:
+            best, most = [(begin + a, b, n) for a, b, n in found], covered
+        if most == len(item):
+            break
+    return best
+
+
 def _tile_pairs(tile: int, coverage: float):
     def hashes(column: pa.Array) -> list[np.ndarray]:
         parts = []
@@ -120,7 +152,7 @@ def _tile_pairs(tile: int, coverage: float):
             rows = []
             texts, items = hashes(batch.column(2)), hashes(batch.column(3))
             for i, (text, item) in enumerate(zip(texts, items, strict=True)):
-                found = tile_texts(text, item, tile)
+                found = best_tiles(text, item, tile, coverage)
                 share = sum(n for _, _, n in found) / len(item)
                 if share >= coverage:
                     rows.append((i, share, len(found), min(a for a, _, _ in found), max(a + n for a, _, n in found)))
@@ -143,7 +175,8 @@ def _tile_pairs(tile: int, coverage: float):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage: float = COVERAGE) -> DataFrame:
     """Leaked items: ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     words found in the document), ``tiles`` (parts it was found in), and the
-    word range ``first_word`` to ``end_word`` that holds them.
+    word range ``first_word`` to ``end_word`` that holds them, at most
+    ``STRETCH`` times as long as the item.
 
     Words are runs of ASCII letters, digits and non-ASCII characters; case is
     ignored.  Null texts and items of fewer than ``tile`` words match nothing.

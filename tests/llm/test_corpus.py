@@ -79,6 +79,16 @@ def test_reordered_leaks_are_found(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_scattered_stock_phrases_are_no_leak(spark):
+    item = "which of the following is an example of chemical change"
+    filler = " ".join(f"word{i}" for i in range(2000))
+    scattered = f"which of the following {filler} is an example of {filler}"
+    # The second text holds the item in two parts after the same stock phrases.
+    docs = documents(spark, [scattered, f"{scattered} an example of chemical change is which of the following"])
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["coverage"], r["first_word"]) for r in found] == [(3, 0.9, 4008)]
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     filters = learn_languages(docs.where("doc_id % 3 != 1"))
