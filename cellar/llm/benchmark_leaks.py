@@ -184,9 +184,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage
     further columns.  A document without leaks has no row.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("item_id is not null")
-    seeds = items.mapInArrow(_item_seeds(tile), "item_id long, seed long, item_words long").distinct()
-    seeds = checkpointed(seeds)
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("item_id is not null").distinct()
+    seeds = items.mapInArrow(_item_seeds(tile), "item_id long, seed long, item_words long")
+    seeds = checkpointed(seeds.groupBy("item_id", "seed", "item_words").agg(F.count("*").alias("places")))
 
     # At most 2 ** FILTER_BITS cells, however large the benchmark is.
     mask = (1 << FILTER_BITS) - 1
@@ -199,16 +199,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage
         hits.mapInArrow(_document_seeds(tile, spark.sparkContext.broadcast(passing)), "doc_id long, text string, seeds array<long>")
     ).withColumn("version", F.xxhash64("text"))
     shared = hits.select("doc_id", "version", F.explode(F.array_distinct("seeds")).alias("seed")).distinct().join(seeds, "seed")
-    # Each shared seed can stand for at most one shortest tile.
+    # Each place of a shared seed in the item can stand for at most one shortest tile.
     pairs = (
         shared.groupBy("doc_id", "version", "item_id")
-        .agg(F.count("*").alias("n"), F.first("item_words").alias("item_words"))
+        .agg(F.sum("places").alias("n"), F.min("item_words").alias("item_words"))
         .where(F.col("n") * tile >= F.col("item_words") * coverage)
     )
     texts = hits.select("doc_id", "version", "text").dropDuplicates(["doc_id", "version"])
     return (
         pairs.join(texts, ["doc_id", "version"])
-        .join(items.select("item_id", F.col("text").alias("item")).distinct(), "item_id")
+        .join(items.select("item_id", F.col("text").alias("item")), "item_id")
         .select("doc_id", "item_id", "text", "item")
         .mapInArrow(
             _tile_pairs(tile, coverage),

@@ -89,6 +89,12 @@ def test_scattered_stock_phrases_are_no_leak(spark):
     assert [(r["doc_id"], r["coverage"], r["first_word"]) for r in found] == [(3, 0.9, 4008)]
 
 
+def test_repetitive_items_are_found(spark):
+    item = " ".join(["tick", "tock"] * 10)
+    found = find_leaks(documents(spark, [f"x {item} y"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["coverage"]) for r in found.collect()] == [(0, 1)]
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     filters = learn_languages(docs.where("doc_id % 3 != 1"))
