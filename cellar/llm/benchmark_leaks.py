@@ -219,8 +219,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with the same columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item, with the same columns.  Each
+    text is judged by itself, whatever its ``doc_id``, which may be null."""
+    key = F.xxhash64("text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaks, key == F.col("leaking"), "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -75,7 +75,8 @@ def test_reordered_leaks_are_found(spark):
     assert set(found) == {(0, 7), (3, 7)}
     assert found[0, 7]["coverage"] == 1 and found[0, 7]["tiles"] == 1 and found[3, 7]["tiles"] == 2
     left = drop_leaking_documents(docs, benchmark)
-    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {6, 9, 12, 15, None}
+    # The row without an id holds the item too.
+    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {6, 9, 12, 15}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
