@@ -89,18 +89,25 @@ GROUP_MIN = 200
 # Accuracy parameter of the sketches: rank errors stay below about 0.4%.
 SKETCH_K = 800
 
-# Rates that the rules judge, and how far a document may always lie from its
-# group's median.  Word length is limited on both sides, the others above.
+# Rates that the rules judge, and how far a document may always lie outside
+# what its group usually holds.  Word length is limited on both sides, the
+# others above.  A table of one-word cells has up to two separators for three
+# words, and a few tables are in order in any source.
 RATES = {
     "word_length": ("word_chars / n_words", 0.5),
-    "symbol_rate": ("n_symbols / n_words", 0.1),
+    "symbol_rate": ("n_symbols / n_words", 0.7),
     "dup_line_rate": ("n_dup_lines / n_words", 0.02),
     "repeat_rate": ("n_repeat_words / n_words", 0.2),
 }
 
-# Distance from the median, in units of the distance from the tenth percentile
+# Distance below the median, in units of the distance from the tenth percentile
 # to the median, beyond which a rate is out of the ordinary.
-SPREADS = 5
+SPREADS_BELOW = 5
+
+# Distance above the 90th percentile, in units of its distance from the median.
+# The upper half has a measure of its own: most documents have no symbols or
+# repeats at all, so the lower half says nothing about those that do.
+SPREADS_ABOVE = 2
 
 
 def base_failed() -> Column:
@@ -138,9 +145,10 @@ def adaptive_limits(figures: DataFrame) -> DataFrame:
             .when(F.col("lang_n") >= GROUP_MIN, F.col(f"lang_{name}"))
             .otherwise(F.col(f"all_{name}"))
         )
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        reach = F.greatest(SPREADS * (middle - F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))), F.lit(slack))
-        limits += [(middle - reach).alias(f"{name}_min"), (middle + reach).alias(f"{name}_max")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
+        lowest = middle - F.greatest(SPREADS_BELOW * (middle - low), F.lit(slack))
+        highest = high + F.greatest(SPREADS_ABOVE * (high - middle), F.lit(slack))
+        limits += [lowest.alias(f"{name}_min"), highest.alias(f"{name}_max")]
     return checkpointed(joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits))
 
 

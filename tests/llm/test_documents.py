@@ -84,6 +84,21 @@ def test_limits_follow_the_group(spark):
     assert kept == set(range(600))
 
 
+def test_tables_and_repeated_lines_of_a_source_are_kept(spark):
+    # Three of ten documents hold a table or repeated lines, of varying extent.
+    def text(i, n_cells, n_lines):
+        words = [f"w{i:04d}{k:02d}" for k in range(60)]
+        cells = [f"| {word}" for word in words[:n_cells]]
+        return " ".join([*cells, *words[n_cells:]]) + "\nsame" * n_lines
+
+    rows = [(i, text(i, i % 50 + 10 if i % 10 < 3 else 0, 0), "en", "tables") for i in range(400)]
+    rows += [(i, text(i, 0, i % 5 + 3 if i % 10 < 3 else 0), "en", "lines") for i in range(400, 800)]
+    # Made up junk: symbols behind every word, and one line again and again.
+    junk = [(900, text(900, 0, 0).replace(" ", "### "), "en", "tables"), (901, text(901, 0, 0)[:160] + "\nsame" * 8, "en", "lines")]
+    docs = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in judge_quality(docs).where("kept").collect()} == set(range(800))
+
+
 def test_license_places_and_labels(spark):
     docs = documents(spark)
     found = scan_licenses(docs)
