@@ -82,8 +82,10 @@ def quality_figures(text: Column, words: Column) -> list[Column]:
     ]
 
 
-# Groups with fewer documents than this use the sketch of their language, and
-# small languages that of the whole corpus.
+# Groups with at least this many documents have limits of their own.  Those of a
+# smaller group are mixed with the limits of its language in proportion to its
+# size, so that no verdict turns on a single further document.  Small languages
+# are mixed with the whole corpus in the same way.
 GROUP_MIN = 200
 
 # Accuracy parameter of the sketches: rank errors stay below about 0.4%.
@@ -115,13 +117,20 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def _sketch_limits(sketch: Column, slack: float) -> tuple[Column, Column]:
+    """Lowest and highest ordinary value of the rate that was sketched."""
+    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
+    lowest = middle - F.greatest(SPREADS_BELOW * (middle - low), F.lit(slack))
+    return lowest, high + F.greatest(SPREADS_ABOVE * (high - middle), F.lit(slack))
+
+
 def adaptive_limits(figures: DataFrame) -> DataFrame:
     """Limits per ``lang`` and ``source`` from quantile sketches.
 
     ``figures`` has ``lang``, ``source`` and the counts of
     :func:`quality_figures`.  Documents that fail the fixed rules take no part.
     Sketches are built per task and merged, so one source may hold any share of
-    the rows; those of small groups are merged upwards.
+    the rows; small groups lean on the merged sketches of their language.
     """
     # A condition inside the aggregates instead of a filter: Spark would
     # evaluate a filter on the computed counts a second time.
@@ -140,14 +149,15 @@ def adaptive_limits(figures: DataFrame) -> DataFrame:
     joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(groups.agg(*merged("all")))
     limits = []
     for name, (_, slack) in RATES.items():
-        sketch = (
-            F.when(F.col("n") >= GROUP_MIN, F.col(name))
-            .when(F.col("lang_n") >= GROUP_MIN, F.col(f"lang_{name}"))
-            .otherwise(F.col(f"all_{name}"))
-        )
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
-        lowest = middle - F.greatest(SPREADS_BELOW * (middle - low), F.lit(slack))
-        highest = high + F.greatest(SPREADS_ABOVE * (high - middle), F.lit(slack))
+        lowest = highest = F.lit(None).cast("double")
+        for prefix in ("all_", "lang_", ""):  # from the corpus down to the group
+            n, sketch = F.col(f"{prefix}n"), F.col(f"{prefix}{name}")
+            share = F.least(n / GROUP_MIN, F.lit(1.0))
+            own = [F.when(n > 0, limit) for limit in _sketch_limits(sketch, slack)]
+            lowest, highest = (
+                F.coalesce(share * limit + (1 - share) * wider, limit, wider)
+                for limit, wider in zip(own, (lowest, highest), strict=True)
+            )
         limits += [lowest.alias(f"{name}_min"), highest.alias(f"{name}_max")]
     return checkpointed(joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits))
 

@@ -6,7 +6,7 @@ import pytest
 
 from cellar.llm.license_scan import PHRASES, scan_licenses
 from cellar.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from cellar.llm.quality_rules import judge_quality, keep_good_documents
+from cellar.llm.quality_rules import adaptive_limits, judge_quality, keep_good_documents
 from cellar.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 from tests.llm.rows import documents, texts
 
@@ -84,6 +84,18 @@ def test_limits_follow_the_group(spark):
     assert kept == set(range(600))
 
 
+def test_limits_change_gradually_with_the_size_of_a_group(spark):
+    # Word lengths of a source approach its own limit as it grows past 200 rows.
+    highest = []
+    for n in (100, 199, 200):
+        rows = spark.range(1000 + n).selectExpr(
+            "'en' AS lang", "if(id < 1000, 'short', 'long') AS source", "100L AS n_words",
+            "if(id < 1000, 400L, 1200L) AS word_chars", "0L AS n_symbols", "0L AS n_dup_lines", "0L AS n_repeat_words",
+        )
+        highest.append(adaptive_limits(rows).where("of_source = 'long'").first()["word_length_max"])
+    assert highest[0] < highest[1] - 1 and highest[1] == pytest.approx(highest[2], abs=0.2)
+
+
 def test_tables_and_repeated_lines_of_a_source_are_kept(spark):
     # Three of ten documents hold a table or repeated lines, of varying extent.
     def text(i, n_cells, n_lines):
