@@ -34,6 +34,10 @@ _PUNCTUATION[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
+# Bytes that separate words made of ASCII letters and non-ASCII characters.
+_NOT_LETTERS = ~_LETTERS
+_NOT_LETTERS[0x80:] = False
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -85,6 +89,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, family
 _BYTE_VALUES = tuple(random_words(256, 11 + family) for family in (0, 1))
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, family: int = 0) -> np.ndarray:
+    """Hashes of the texts ``data[start:end]``, the same as those of words."""
+    return span_hashes(_BYTE_VALUES[family][data], starts, ends, family)
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts.  ``first[i]:first[i + 1]`` are the
@@ -111,33 +120,58 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = end
 
 
+def lower_letters(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z folded to a-z."""
+    return _LOWER[data]
+
+
+def white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, or a tab to a carriage return."""
+    return _SPACES[data]
+
+
+def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield ``(begin, end, data, bounds)`` for consecutive slices of the column:
+    text ``begin + i`` is ``data[bounds[i]:bounds[i + 1]]``.  Null texts are
+    empty."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if len(texts) == 0:
+        return
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, dtype=np.uint8)
+    for begin, end in _chunks(offsets):
+        yield begin, end, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings ``data[start:end]``."""
+    length = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int64)
+    at = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], length)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[at])])
+
+
 def split_words(
     texts: pa.Array | pa.ChunkedArray,
     lower: bool = False,
     punctuation: bool = False,
+    letters: bool = False,
     cut_stops: bool = False,
     family: int = 0,
 ) -> Iterator[tuple[int, int, Words]]:
     """Yield ``(begin, end, words)`` for consecutive slices of the column.
 
     Words are runs of characters other than white space, or with
-    ``punctuation`` runs of ASCII letters, digits and non-ASCII characters.
-    ``lower`` folds A-Z.  With ``cut_stops`` a comma or full stop that ends a
-    word after an ASCII letter is a word of its own.  Null texts have no
-    words.
+    ``punctuation`` runs of ASCII letters, digits and non-ASCII characters, or
+    with ``letters`` the same without digits.  ``lower`` folds A-Z.  With
+    ``cut_stops`` a comma or full stop that ends a word after an ASCII letter is
+    a word of its own.  Null texts have no words.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if len(texts) == 0:
-        return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, dtype=np.uint8)
-    separators = _PUNCTUATION if punctuation else _SPACES
-    for begin, end in _chunks(offsets):
-        part = data[offsets[begin] : offsets[end]]
-        bounds = offsets[begin : end + 1] - offsets[begin]
+    separators = _NOT_LETTERS if letters else _PUNCTUATION if punctuation else _SPACES
+    for begin, end, part, bounds in text_slices(texts):
         if lower:
             part = _LOWER[part]
         inside = np.zeros(len(part) + 2, dtype=bool)
@@ -153,7 +187,7 @@ def split_words(
             stop = stop[~opens[stop]]
             opens[stop] = closes[stop] = True
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-        hashes = span_hashes(_BYTE_VALUES[family][part], starts, ends, family)
+        hashes = text_hashes(part, starts, ends, family)
         yield begin, end, Words(part, starts, ends, np.searchsorted(starts, bounds), hashes)
 
 
