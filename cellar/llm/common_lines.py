@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from cellar.llm.stored import stored
 from cellar.llm.word_hashes import lower_letters, span_texts, text_hashes, text_slices, white_space
+from cellar.operators.joins import bounded_broadcast
 
 MIN_DOCS = 10
 MIN_CHARS = 1
@@ -235,10 +236,17 @@ def remove_common_lines(
         )
     )
     filters.destroy()
-    common = suspects.groupBy("line_1", "line_2").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where(F.col("n") >= min_docs)
+    # Stored, so that a line found in very many documents stays where it is, or
+    # with too many common lines to broadcast, Spark can split it over tasks.
+    common = stored(
+        suspects.groupBy("line_1", "line_2")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+        .where(F.col("n") >= min_docs)
+        .drop("n")
+    )
     spared = F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(False)) if keep_first else F.lit(False)
     lost = (
-        suspects.join(common, ["line_1", "line_2"])
+        suspects.join(bounded_broadcast(common), ["line_1", "line_2"])
         .groupBy("row_key")
         .agg(F.collect_set(F.when(~spared, F.col("line_1"))).alias("all"), F.collect_set(F.when(spared, F.col("line_1"))).alias("later"))
     )
