@@ -41,7 +41,7 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 
-SHARD_TERMS = 1 << 15
+SHARD_TERMS = 1 << 13
 PASS_TERMS = 1 << 23
 
 BLOCK_TERMS = 1 << 15  # terms whose counters one task holds for all sources
