@@ -152,6 +152,8 @@ def _tile_pairs(tile: int, coverage: float):
             rows = []
             texts, items = hashes(batch.column(2)), hashes(batch.column(3))
             for i, (text, item) in enumerate(zip(texts, items, strict=True)):
+                if len(item) < tile:  # another text of the item's id, such as a blank one
+                    continue
                 found = best_tiles(text, item, tile, coverage)
                 share = sum(n for _, _, n in found) / len(item)
                 if share >= coverage:
@@ -180,7 +182,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage
 
     Words are runs of ASCII letters, digits and non-ASCII characters; case is
     ignored.  Null texts and items of fewer than ``tile`` words match nothing.
-    Repeated rows count once.  Rows without a ``doc_id`` are ignored, as are
+    Repeated rows count once.  An item id with several texts stands for all of
+    them.  Rows without a ``doc_id`` are ignored, as are
     further columns.  A document without leaks has no row.
     """
     spark = docs.sparkSession
@@ -222,8 +225,9 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with the same columns.  Each
     text is judged by itself, whatever its ``doc_id``, which may be null."""
     key = F.xxhash64("text")
-    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, key == F.col("leaking"), "left_anti").select(*docs.columns)
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select("doc_id").distinct()
+    row = F.struct(*docs.columns).alias("row")  # keeps the documents' columns apart from the key
+    return docs.select(key.alias("doc_id"), row).join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

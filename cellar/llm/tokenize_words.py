@@ -10,12 +10,14 @@ text.  Both ways return what the library returns for the whole text.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cellar.llm.word_hashes import split_words
@@ -51,6 +53,8 @@ class TextEncoder:
         self.by_word = not any(set(t) & set(" \t\n\x0b\x0c\r") for t in self._added) and self._words_are_independent()
         # Capitals need no cache entries of their own where case is dropped.
         self.lower = self.by_word and all(self._encode([p]) == self._encode([p.lower()]) for p in ("ABC", "Xy Z"))
+        # Special tokens are told by their case, which the cache drops.
+        self._special = "|".join(map(re.escape, self._added)) if self.lower else ""
         self._model, self._letters_only = self.tokenizer.model, False
         self._letters_only = self.lower and self._model_takes_letters()
         self._forget()
@@ -128,20 +132,30 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: the ids of text ``i`` are
         ``ids[offsets[i]:offsets[i + 1]]``.  A null text has none."""
-        ids, counts = [], []
         if not self.by_word:
-            found = self._encode(texts.fill_null("").to_pylist())
-            counts = [np.fromiter(map(len, found), dtype=np.int64, count=len(found))]
-            ids = [np.asarray(x, dtype=np.uint32) for x in found]
-        else:
-            for _, _, words in split_words(texts, lower=self.lower, cut_stops=True):
-                part, per_word = self._encode_words(words)
-                ids.append(part)
-                ends = np.concatenate([[0], np.cumsum(per_word)])[words.first]
-                counts.append(np.diff(ends))
+            return self._encode_whole(texts)
+        if self._special and (special := pc.fill_null(pc.match_substring_regex(texts, self._special, ignore_case=True), False)).true_count:
+            ids, offsets = self.encode(pc.if_else(special, None, texts))
+            at = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+            more, ends = self._encode_whole(texts.take(pa.array(at)))
+            counts = np.diff(offsets)
+            counts[at] = np.diff(ends)
+            return np.insert(ids, np.repeat(offsets[at], counts[at]), more), np.concatenate([[0], np.cumsum(counts)])
+        ids, counts = [], []
+        for _, _, words in split_words(texts, lower=self.lower, cut_stops=True):
+            part, per_word = self._encode_words(words)
+            ids.append(part)
+            ends = np.concatenate([[0], np.cumsum(per_word)])[words.first]
+            counts.append(np.diff(ends))
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1, dtype=np.int64)
         return np.concatenate(ids) if ids else np.zeros(0, dtype=np.uint32), offsets.astype(np.int64)
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = self._encode(texts.fill_null("").to_pylist())
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum()))
+        return ids, np.concatenate([[0], np.cumsum(counts)])
+
     def _encode_words(self, words) -> tuple[np.ndarray, np.ndarray]:
         if self._words > CACHE_SLOTS:
             self._forget()

@@ -19,7 +19,7 @@ from cellar.llm.tool_calls import _serialise, link_tool_calls
 from tests.llm.rows import documents, texts
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-ODD = ["<|endoftext|> a<|startoftext|>b, x.", "a\xa0b\x85c  d", "İstanbul, K. ﬁ. Ǆ ΑΣ.", "it's. we're, 's, ,'s", "é. ́, x́, y"]
+ODD = ["<|endoftext|> a<|startoftext|>b, x.", "<|STARTOFTEXT|>", "A<|EndOfText|>b <|endoftext|>", "a\xa0b\x85c  d", "İstanbul, K. ﬁ. Ǆ ΑΣ.", "it's. we're, 's, ,'s", "é. ́, x́, y"]
 
 
 def encoded(name: str, values) -> list[list[int]]:
@@ -80,6 +80,15 @@ def test_reordered_leaks_are_found(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_blank_copies_of_an_item_and_clashing_columns(spark):
+    item = "one two three four five six seven eight"
+    docs = documents(spark, [f"x {item}", "clean text"]).withColumnsRenamed({"version": "leaking", "row": "item_id"})
+    benchmark = spark.createDataFrame([(1, item), (1, None), (1, " "), (1, "one two")], "item_id long, text string")
+    assert [(r["doc_id"], r["coverage"]) for r in find_leaks(docs, benchmark).collect()] == [(0, 1)]
+    left = drop_leaking_documents(docs, benchmark)
+    assert left.columns == docs.columns and [r["doc_id"] for r in left.collect()] == [3]
+
+
 def test_scattered_stock_phrases_are_no_leak(spark):
     item = "which of the following is an example of chemical change"
     filler = " ".join(f"word{i}" for i in range(2000))
