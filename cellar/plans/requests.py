@@ -189,21 +189,25 @@ def rescore_outdated_predictions(spark: SparkSession, tables: str, predictions:
     return rescored
 
 
-def live_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Accuracy and weighted F1 of real scoring requests, per model, version
-    and UTC month of submission, once the tasting panel has scored the wines.
-
-    A request's label is its latest follow-up with a valid score (ties to the
-    larger followup_id); a wine that could not be rated never replaces an
-    earlier score.  Requests without a label are not scored at all.
-    """
+def labelled_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct requests whose wine the tasting panel has scored, with ``label``:
+    the latest follow-up with a valid score (ties to the larger followup_id).  A
+    wine that could not be rated never replaces an earlier score."""
     tasted = read_table(spark, tables, "panel_followups").filter(label_in_range("quality"))
     labels = latest_per_key(
         tasted.select("request_id", "tasted_at", "followup_id", F.col("quality").alias("label")),
         "request_id",
         ["tasted_at", "followup_id"],
     ).select("request_id", "label")
-    requests = distinct_requests(_requests(spark, tables)).join(labels, "request_id")
+    return distinct_requests(_requests(spark, tables)).join(labels, "request_id")
+
+
+def live_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and weighted F1 of real scoring requests, per model, version
+    and UTC month of submission, once the tasting panel has scored the wines.
+    Requests without a label are not scored at all.
+    """
+    requests = labelled_requests(spark, tables)
     scored = score_requests(requests, read_table(spark, tables, "model_weights"), keep=["label"])
     months = scored.filter("status = 'scored'").withColumn("month", month_utc("submitted_at"))
     return classification_metrics(months, ["model_id", "version", "month"]).withColumnRenamed("rows", "requests")
