@@ -18,6 +18,7 @@ from cellar.columns import FEATURES, MODEL_CLASSES
 from cellar.functions.numeric import finite, month_utc
 from cellar.functions.vectors import feature_array, log_sum_exp
 from cellar.operators.linear_scoring import (
+    class_count,
     current_matrices,
     log_loss_column,
     resolve_weight_rows,
@@ -263,26 +264,20 @@ def softmax_objective(spark: SparkSession, tables: str, reg_param: float = REG_P
     sigma_j being the sample deviation of feature j over the training rows.
     Training rows: usable train-split samples whose label is a model class.
     """
-    train = usable_samples(read_table(spark, tables, "wine_samples"), splits=["train"]).filter(
-        F.col("label") < MODEL_CLASSES
-    )
+    weights = _weights(spark, tables)
+    n_classes = class_count(weights)
+    train = usable_samples(read_table(spark, tables, "wine_samples"), splits=["train"]).filter(F.col("label") < n_classes)
     rows = train.select("label", feature_array(FEATURES).alias("features"))
-    models = current_matrices(_weights(spark, tables)).select(
-        "model_id", "version", "intercepts", "coefficients"
-    )
-    scored = score_with_models(rows, models)
+    models = current_matrices(weights, n_classes).select("model_id", "version", "intercepts", "coefficients")
+    scored = score_with_models(rows, models, n_classes=n_classes)
     loss = scored.groupBy("model_id", "version").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(log_sum_exp("raw_prediction", MODEL_CLASSES) - F.col("raw_prediction")[F.col("label")]).alias(
-            "mean_log_loss"
-        ),
-    )
-    sigma = train.agg(
-        F.array(*[F.stddev_samp(F.col(f).cast("double")) for f in FEATURES]).alias("sigma")
+        F.avg(log_sum_exp("raw_prediction", n_classes) - F.col("raw_prediction")[F.col("label")]).alias("mean_log_loss"),
     )
+    sigma = train.agg(F.array(*[F.stddev_samp(F.col(f).cast("double")) for f in FEATURES]).alias("sigma"))
     terms = [
         F.pow(F.col("sigma")[j] * F.col("coefficients")[k][j], 2)
-        for k in range(MODEL_CLASSES)
+        for k in range(n_classes)
         for j in range(N_FEATURES)
     ]
     total = terms[0]

@@ -299,15 +299,17 @@ def _published_rows(coefficients: DataFrame, model_id, version, published_at) ->
 
 
 def published_weights(spark: SparkSession, tables: str, path: str) -> DataFrame:
-    """The published weights in ``path``, started from ``model_weights``.
+    """All published weights: those in ``path``, started from ``model_weights``,
+    and what was added to ``model_weights`` since.  Versions can occur twice.
 
     Later versions are only ever appended, so a stop while publishing loses
     nothing.  Without its success mark the first copy was not finished and is
     made again.
     """
+    given = read_table(spark, tables, "model_weights")
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        read_table(spark, tables, "model_weights").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        given.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).unionByName(given)
 
 
 def export_fitted_coefficients(
@@ -429,7 +431,7 @@ def retrain_report(spark: SparkSession, tables: str) -> DataFrame:
     ``publish``, true on both rows when the candidate's weighted F1 is
     higher.
     """
-    from cellar.operators.linear_scoring import score_with_models, version_matrices
+    from cellar.operators.linear_scoring import class_count, score_with_models, version_matrices
     from cellar.plans.models import champion_model_selection
 
     champion = champion_model_selection(spark, tables).filter("champion").first()
@@ -442,13 +444,13 @@ def retrain_report(spark: SparkSession, tables: str) -> DataFrame:
         )
         model = fit_classifier(both.filter(F.col("split") == "train").drop("split"), cache=False)
         candidate = _published_rows(coefficient_rows(spark, model), champion["model_id"], top + 1, None)
-        k = len(lr_stage(model).interceptVector)
+        n_classes = max(len(lr_stage(model).interceptVector), class_count(weights))
         matrices = version_matrices(
             weights.filter((F.col("model_id") == champion["model_id"]) & (F.col("version") == champion["version"]))
             .unionByName(candidate.withColumn("published_at", F.current_timestamp())),
-            n_classes=max(k, 10),
+            n_classes=n_classes,
         ).select("model_id", "version", "intercepts", "coefficients")
-        scored = score_with_models(validation, matrices, n_classes=max(k, 10))
+        scored = score_with_models(validation, matrices, n_classes=n_classes)
         metrics = classification_metrics(scored, ["model_id", "version"])
         is_candidate = F.col("version") == top + 1
         decision = metrics.agg(

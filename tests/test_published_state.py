@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.plans.revisions import unknown_sample_revisions
-from cellar.plans.training import export_fitted_coefficients, save_and_reload_model, score_saved_model
+from cellar.plans.training import export_fitted_coefficients, published_weights, save_and_reload_model, score_saved_model
 from cellar.session import tables_key, work_path
 from cellar.sources.tables import LABEL_REVISIONS_SCHEMA, read_if_present
 from cellar.sources.uploads import split_fields
@@ -58,3 +58,11 @@ def test_unknown_revisions_count_once(spark):
 def test_empty_first_field_counts(spark):
     cells = spark.createDataFrame([(",a,b",), ('"x,y",,',), ("a",)], "record string").select(split_fields(F.col("record")))
     assert [len(r[0]) for r in cells.collect()] == [3, 3, 1]
+
+
+def test_versions_added_to_the_given_weights_are_seen(spark, data_root, tmp_path, scratch):
+    given = spark.read.parquet(f"{data_root}/sf0.001/model_weights.parquet")
+    given.write.parquet(f"{tmp_path}/model_weights.parquet")
+    published_weights(spark, str(tmp_path), scratch)
+    given.withColumn("version", F.lit(77)).write.mode("append").parquet(f"{tmp_path}/model_weights.parquet")
+    assert published_weights(spark, str(tmp_path), scratch).agg(F.max("version")).first()[0] == 77

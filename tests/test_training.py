@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellar.columns import FEATURES
 from cellar.plans import models as model_jobs
 from cellar.plans import training
+from cellar.operators.classifier import fit_classifier, predict, training_metrics
 from cellar.operators.prepare import usable_samples
 from cellar.sources.tables import read_table
 
@@ -65,6 +66,20 @@ def test_fit_beats_the_best_intercept_only_model(spark, tables):
     assert accuracy > counts.max() / counts.sum()
 
 
+def test_training_metrics_equal_those_of_the_predictions(spark, tables):
+    train = usable_samples(read_table(spark, tables, "wine_samples"), splits=["train"])
+    model = fit_classifier(train)
+    rows = predict(model, train, keep=["label"]).select("label", "prediction").toPandas()
+    hit = rows["label"] == rows["prediction"]
+    f1 = sum(
+        2 * hit[own.index].sum() / (len(own) + (rows["prediction"] == label).sum()) * len(own) for label, own in rows.groupby("label")
+    )
+    found = training_metrics(spark, model).first()
+    assert found["accuracy"] == pytest.approx(hit.mean())
+    assert found["weighted_f1"] == pytest.approx(f1 / len(rows))
+    assert training.training_summary(spark, tables).first() == found
+
+
 def test_no_intercept_fit_has_zero_intercepts(spark, tables):
     rows = training.fit_classifier_no_intercept(spark, tables).collect()
     assert rows and all(r["intercept"] == 0.0 and len(r["coefficients"]) == 11 for r in rows)
