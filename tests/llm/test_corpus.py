@@ -2,20 +2,24 @@
 
 import json
 import os
+import random
 import struct
+import time
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 from cellar.llm.archive_fixity import audit_replicas
-from cellar.llm.benchmark_leaks import drop_leaking_documents, find_leaks
+from cellar.llm.benchmark_leaks import best_tiles, drop_leaking_documents, find_leaks
 from cellar.llm.language_id import identify_languages, learn_languages
 from cellar.llm.packing import TIERS, pack_documents
 from cellar.llm.token_files import read_token_files, write_token_files
 from cellar.llm.tokenize_words import text_encoder, tokenizer_path
 from cellar.llm.tool_calls import _serialise, link_tool_calls
+from cellar.llm.word_hashes import random_words
 from tests.llm.rows import documents, texts
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -99,6 +103,51 @@ def test_scattered_stock_phrases_are_no_leak(spark):
     assert [(r["doc_id"], r["coverage"], r["first_word"]) for r in found] == [(3, 0.9, 4008)]
 
 
+def covered_by_plain_tiling(document: list[str], item: list[str]) -> int:
+    """Words covered by greedy tiling, comparing every place with every other."""
+    free, open_words, covered = [True] * len(document), [True] * len(item), 0
+    while True:
+        best = (3, 0, 0)
+        for b in range(len(item)):
+            for a in range(len(document)):
+                n = 0
+                while a + n < len(document) and b + n < len(item) and document[a + n] == item[b + n] and free[a + n] and open_words[b + n]:
+                    n += 1
+                best = max(best, (n, -b, -a))
+        n, b, a = best[0], -best[1], -best[2]
+        if n < 4:
+            return covered
+        free[a : a + n], open_words[b : b + n], covered = [False] * n, [False] * n, covered + n
+
+
+@pytest.mark.parametrize("common", [0, 2, 1000])
+def test_leaks_equal_a_plain_tiling_of_all_pairs(spark, common):
+    rng = random.Random(3)
+    phrase = "which of the following is".split()
+    items = [phrase + rng.choices("abcdefghijklmnop", k=rng.randint(2, 14)) for _ in range(12)]
+    docs = []
+    for k in range(40):  # shuffled parts of two items, short enough to be one stretch
+        parts = [item[a : a + rng.randint(3, 9)] for item in rng.sample(items, 2) for a in (0, rng.randint(0, 6), rng.randint(3, 9))]
+        rng.shuffle(parts)
+        docs.append([w for part in parts for w in part][:28])
+    want = {}
+    for d, document in enumerate(docs):
+        for i, item in enumerate(items):
+            if 2 * (words := covered_by_plain_tiling(document, item)) >= len(item):
+                want[3 * d, i] = words / len(item)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents(spark, [" ".join(d) for d in docs]), benchmark, common=common).collect()
+    assert len(want) > 30 and {(r["doc_id"], r["item_id"]): r["coverage"] for r in found} == want
+
+
+def test_very_long_repetitive_texts_take_linear_time():
+    item = random_words(20, 1)
+    text = np.tile(np.append(item[:16], random_words(1, 2)), 60_000)
+    began = time.monotonic()
+    assert sum(n for _, _, n in best_tiles(text, item)) == 16
+    assert time.monotonic() - began < 30
+
+
 def test_repetitive_items_are_found(spark):
     item = " ".join(["tick", "tock"] * 10)
     found = find_leaks(documents(spark, [f"x {item} y"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
