@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cellar.llm.license_scan import PHRASES, scan_licenses
+from cellar.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from cellar.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cellar.llm.quality_rules import adaptive_limits, judge_quality, keep_good_documents
 from cellar.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
@@ -125,6 +125,23 @@ def test_license_places_and_labels(spark):
     assert scan_licenses(changed).first()["labels"] == "mit"
 
 
+def test_every_sentence_of_a_notice_is_found_alone(spark):
+    values = [f"Some words first. {text.upper()}; and a few more" for text in NOTICES]
+    for row in scan_licenses(documents(spark, values)).where("doc_id is not null").collect():
+        text, label = list(NOTICES.items())[row["doc_id"] // 3]
+        assert row["labels"] == label and row["score"] == 1
+        assert (3, 3 + len(text.split()), label) in [tuple(span) for span in row["spans"]]
+
+
+def test_notices_of_any_length_are_safe(spark):
+    words = [f"w{i}" for i in range(65)]
+    docs = documents(spark, [" ".join(words), " ".join([*words[:30], "new", *words[30:64]])])
+    found = {r["doc_id"]: r for r in scan_licenses(docs, {" ".join(words[:64]): "own"}).collect()}
+    assert [tuple(s) for s in found[0]["spans"]] == [(0, 64, "own")] and found[3]["labels"] == "own" and len(found[3]["spans"]) == 1
+    with pytest.raises(ValueError, match="64 words"):
+        scan_licenses(docs, {" ".join(words): "own"})
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for result in (remove_repeated_passages(empty), near_duplicates(empty), judge_quality(empty), scan_licenses(empty)):
