@@ -18,7 +18,7 @@ from cellar.llm.language_id import identify_languages, learn_languages
 from cellar.llm.packing import TIERS, pack_documents
 from cellar.llm.token_files import read_token_files, write_token_files
 from cellar.llm.tokenize_words import text_encoder, tokenizer_path
-from cellar.llm.tool_calls import _serialise, link_tool_calls
+from cellar.llm.tool_calls import _canonical, _levels, _serialise, link_tool_calls
 from cellar.llm.word_hashes import random_words
 from tests.llm.rows import documents, texts
 
@@ -180,12 +180,37 @@ def test_tool_calls(spark):
     found = {(r["conv_id"], r["call_id"]): r for r in link_tool_calls(calls, results, tools).collect()}
     assert {k: (r["status"], r["level"]) for k, r in found.items()} == {
         (1, "a"): ("unanswered", 0), (1, "b"): ("ok", 1), (1, "c"): ("invalid", 2), (1, "d"): ("invalid", 0),
-        (1, "z"): ("no_call", None), (2, "a"): ("circular", None), (2, "b"): ("circular", None),
+        (1, "z"): ("no_call", None), (2, "a"): ("circular", None), (2, "b"): ("circular", None), (None, "a"): ("unlinked", None),
     }
     assert found[1, "b"]["message"] == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"3"}'
     assert link_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
 
 
+def test_levels_of_long_chains_and_random_needs(spark):
+    # Invented calls: a chain, a chain that ends in a circle, and random needs.
+    rng = random.Random(9)
+    needs = {(1, str(i)): [str(i - 1)] if i else [] for i in range(1000)}
+    needs |= {(2, str(i)): [str(max(i - 1, 0))] for i in range(50)}
+    needs |= {(3, str(i)): [str(rng.randrange(i)) for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))] if i else [] for i in range(60)}
+    needs[3, "20"], needs[3, "58"] = ["40", "3"], ["59"]
+    want = {}
+    for _ in needs:
+        ready = {k: [want.get((k[0], n)) for n in own] for k, own in needs.items() if k not in want}
+        ready = {k: max(levels, default=-1) + 1 for k, levels in ready.items() if None not in levels}
+        if not ready:
+            break
+        want |= ready
+    calls = spark.createDataFrame([(*k, own) for k, own in needs.items()], "conv_id long, call_id string, needs array<string>")
+    found = _levels(calls).collect()
+    assert len(found) == len(want) and {(r["conv_id"], r["call_id"]): r["level"] for r in found} == want
+
+
+def test_equal_values_have_equal_text():
+    texts = ['{"b":1.0,"a":[1e2,-0.0,0.5]}', '{"a":[100,0,5e-1],"b":1}', ' {"b" : 10E-1, "a":[1.0e2,0,0.50]}']
+    assert {_canonical(json.loads(t)) for t in texts} == {'{"a":[100,0,0.5],"b":1}'}
+    assert _canonical({"\uffff": 1, "\U00010000": 2, "n": 2**60 + 1}) == '{"n":1152921504606846977,"\U00010000":2,"\uffff":1}'
+
+
 @pytest.mark.parametrize(
     ("arguments", "schema", "problem"),
     [
