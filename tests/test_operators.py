@@ -118,8 +118,21 @@ def test_explicit_schema_binds_by_header_name(tmp_path, spark):
     _write(p, "b,a\n1,2\n")
     swapped = csv_scan(spark, str(p), schema="a int, b int", enforce_schema=True).first()
     assert (swapped["a"], swapped["b"]) == (1, 2)
-    with pytest.raises(Exception):
-        csv_scan(spark, str(p), schema="a int, b int").collect()
+    found = csv_scan(spark, str(p), schema="a int, b int")
+    assert found.columns == ["a", "b"] and tuple(found.first()) == (2, 1)
+    with pytest.raises(ValueError, match="c"):
+        csv_scan(spark, str(p), schema="a int, c int")
+
+
+def test_explicit_schema_leaves_out_further_columns(tmp_path, spark):
+    _write(tmp_path / "1.csv", 'note,fixed acidity,Day,pH\n"two\nlines, ""quoted""",7.5,3/1/2024,3\n')
+    found = csv_scan(spark, str(tmp_path), schema="ph double, day date, `fixed acidity` double")
+    assert found.columns == ["ph", "day", "fixed acidity"] and found.count() == 1
+    assert tuple(found.first()) == (3.0, dt.date(2024, 3, 1), 7.5)
+    # Another order in a second file never swaps values.
+    _write(tmp_path / "2.csv", "fixed acidity,note,Day,pH\n7.5,x,3/1/2024,3\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, str(tmp_path), schema="ph double, day date, `fixed acidity` double").collect()
 
 
 @pytest.mark.parametrize("bad", [1.5, -1.0])
