@@ -9,12 +9,16 @@ sketch finds the few that can repeat at all:
 1. Each window is counted by its *anchor*, the smallest hash among the
    half-length word runs inside it.  Equal windows have equal anchors, and
    neighbouring windows mostly share theirs, so there are about thirteen times
-   fewer anchors than windows.  Partitions count the documents per sketch cell
-   (a 40-bit hash of the anchor) and the shuffle merges those partial sketches.
-   A cell's count can only be too high, so no repeated window is lost.  The
-   sketch is a sparse table, not a broadcast array: it grows with the corpus.
-2. Windows in cells with two documents or more are grouped exactly, by 96 bits
-   of hash, to find the first document of each.
+   fewer anchors than windows.  An anchor has one counter in each of three rows.
+   Tasks count their own documents, the shuffle brings the partial sketches
+   together, and their counters are added up.  Counters stop at two; they can
+   only be too high, so no repeated window is lost.
+2. Windows whose anchor has reached two in every row are grouped exactly, by 96
+   bits of hash, to find the first document of each.
+
+The sketch grows with the corpus, so no task holds all of it.  It is cut into
+lines of 64 counters a row, and all counters of an anchor are in one line.
+Documents find theirs by a join on the line.
 
 Whole copies of a text are settled before that: only the first copy takes part,
 so a group of copies of any size costs no more than one document.
@@ -31,14 +35,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.llm.stored import stored
-from cellar.llm.word_hashes import Words, span_hashes, split_words, windows
+from cellar.llm.word_hashes import Words, mix, span_hashes, split_words, windows
 
 WINDOW = 50
-CELL_BITS = 40
+
+SKETCH_ROWS = 3
+COUNTERS = 64  # per row of a line; their states fit into one long
+LINE_ANCHORS = 16  # anchors per line, on average
+AREA = 1 << 12  # lines that are added up together, 0.8 MB of counters
+MOST_ANCHORS = 1 << 22  # anchors that a task counts before it sends them on
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(cell, index of the first word, text index)`` of every window."""
+    """``(anchor, index of the first word, text index)`` of every window."""
     counts = np.maximum(words.counts - size + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     begin = np.cumsum(counts) - counts
@@ -53,7 +62,7 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[start], least[start + span - width])
-    return (least >> np.uint64(64 - CELL_BITS)).astype(np.int64), start, text
+    return mix(least).view(np.int64), start, text  # mixed, as minima are small numbers
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.ListArray:
@@ -65,9 +74,12 @@ def _profile(size: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, words in split_words(batch.column(2)):
-                cell, _, text = _anchors(words, size)
-                new = np.ones(len(cell), dtype=bool)
-                new[1:] = (cell[1:] != cell[:-1]) | (text[1:] != text[:-1])
+                anchor, _, text = _anchors(words, size)
+                # Each anchor of a text once.
+                order = np.lexsort((anchor, text))
+                anchor, text = anchor[order], text[order]
+                new = np.ones(len(anchor), dtype=bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
                 first, last = words.first[:-1], words.first[1:]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -76,27 +88,99 @@ def _profile(size: int):
                         pa.array(words.counts.astype(np.int64)),
                         pa.array(span_hashes(words.hashes, first, last, 0).view(np.int64)),
                         pa.array(span_hashes(words.hashes, first, last, 1).view(np.int64)),
-                        _lists(cell[new], text[new], end - begin),
+                        _lists(anchor[new], text[new], end - begin),
                     ],
-                    names=["doc_id", "version", "n_words", "words_1", "words_2", "cells"],
+                    names=["doc_id", "version", "n_words", "words_1", "words_2", "anchors"],
                 )
 
     return profile
 
 
-def _windows_in_cells(size: int):
+def _slot(row: int) -> int:
+    """Lowest of the six bits of an anchor that choose its counter in a row."""
+    return 64 - 6 * (row + 1)
+
+
+def _count_anchors(n_lines: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's partial sketch, in the form of the counters that it raises."""
+        waiting: list[np.ndarray] = []
+
+        def partial() -> pa.RecordBatch:
+            anchors, times = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            line = anchors % n_lines
+            return pa.RecordBatch.from_arrays(
+                [pa.array(line // AREA), pa.array(line), pa.array(anchors), pa.array(np.minimum(times, 2).astype(np.int8))],
+                names=["area", "line", "anchor", "times"],
+            )
+
+        for batch in batches:
+            waiting.append(batch.column(0).flatten().to_numpy())
+            if sum(map(len, waiting)) >= MOST_ANCHORS:
+                yield partial()
+        if waiting:
+            yield partial()
+
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge partial sketches, which arrive ordered by area, and say for each
+    line which counters have reached two."""
+    names = ["line", *[f"twice_{row}" for row in range(SKETCH_ROWS)]]
+    current, counters = None, np.zeros(0)
+
+    def reached() -> pa.RecordBatch:
+        bits = np.packbits((counters == 2).reshape(-1, COUNTERS), axis=1, bitorder="little")
+        twice = bits.view("<i8").reshape(AREA, SKETCH_ROWS)
+        some = np.flatnonzero((twice != 0).all(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(some + current * AREA), *[pa.array(twice[some, row]) for row in range(SKETCH_ROWS)]], names=names)
+
+    for batch in batches:
+        areas, lines, anchors, times = (column.to_numpy() for column in batch.columns)
+        for area in np.unique(areas).tolist():
+            if area != current:
+                if current is not None:
+                    yield reached()
+                current, counters = area, np.zeros(AREA * SKETCH_ROWS * COUNTERS, dtype=np.int8)
+            own = areas == area
+            for row in range(SKETCH_ROWS):
+                slot = (anchors[own] >> _slot(row)) & (COUNTERS - 1)
+                at, which = np.unique(((lines[own] % AREA) * SKETCH_ROWS + row) * COUNTERS + slot, return_inverse=True)
+                counters[at] = np.minimum(counters[at] + np.bincount(which, weights=times[own]), 2)
+    if current is not None:
+        yield reached()
+
+
+def _repeated_anchors(counted: DataFrame, asked: DataFrame, n_anchors: int) -> DataFrame:
+    """``asked`` (``doc_id, version, anchors``) with only those anchors that the
+    sketch of ``counted`` takes for repeated; documents without any are left out."""
+    n_lines = n_anchors // LINE_ANCHORS + 1
+    partial = counted.select("anchors").mapInArrow(_count_anchors(n_lines), "area long, line long, anchor long, times byte")
+    twice = ", ".join(f"twice_{row} long" for row in range(SKETCH_ROWS))
+    sketch = stored(partial.repartition("area").sortWithinPartitions("area").mapInArrow(_add_up, f"line long, {twice}"))
+    anchors = asked.select("doc_id", "version", F.explode("anchors").alias("anchor"))
+    found = anchors.withColumn("line", F.pmod("anchor", F.lit(n_lines))).join(sketch, "line")
+    for row in range(SKETCH_ROWS):
+        slot = F.shiftright("anchor", _slot(row)).bitwiseAND(COUNTERS - 1).cast("int")
+        found = found.where(F.getbit(f"twice_{row}", slot) == 1)
+    return found.groupBy("doc_id", "version").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def _windows_at(size: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = batch.column(3)
+            anchors = batch.column(3)
             for begin, end, words in split_words(batch.column(2).field("text")):
-                cell, start, text = _anchors(words, size)
-                wanted = cells.slice(begin, end - begin)
+                anchor, start, text = _anchors(words, size)
+                wanted = anchors.slice(begin, end - begin)
                 ends = np.cumsum(wanted.value_lengths().to_numpy())
-                values, picked = wanted.flatten().to_numpy(), np.zeros(len(cell), dtype=bool)
+                values, picked = wanted.flatten().to_numpy(), np.zeros(len(anchor), dtype=bool)
                 first = np.searchsorted(text, np.arange(end - begin + 1))
                 for i, to in enumerate(ends.tolist()):
                     own = slice(first[i], first[i + 1])
-                    picked[own] = np.isin(cell[own], values[(ends[i - 1] if i else 0) : to])
+                    picked[own] = np.isin(anchor[own], values[(ends[i - 1] if i else 0) : to])
                 hashes, _, _ = windows(words, size)
                 second = span_hashes(words.hashes, start[picked], start[picked] + size, 1)
                 text, start = text[picked], start[picked]
@@ -173,7 +257,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
     and an empty ``kept_text``.  Rows with a null ``doc_id`` have no place in
     the order: nothing is removed from them or because of them.  Repeated rows
     of one ``doc_id`` never count as earlier than each other, so all stay
-    alike.  An existing column of one of the three names is replaced.
+    alike.  An empty table gives an empty result.  An existing column of one of
+    the three names is replaced.
     """
     new = ("n_words", "n_removed", "kept_text")
     docs = docs.drop(*new)
@@ -183,20 +268,22 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_spacing:
     profile = stored(
         docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
             _profile(size),
-            "doc_id long, version long, n_words long, words_1 long, words_2 long, cells array<long>",
-        )
+            "doc_id long, version long, n_words long, words_1 long, words_2 long, anchors array<long>",
+        ).withColumn("row_number", F.monotonically_increasing_id())
     )
     long_enough = profile.where(F.col("n_words") >= size)
-    first = long_enough.groupBy("words_1", "words_2").agg(F.min("doc_id").alias("first_id"))
+    # Of repeated rows of the first document only one is counted.
+    first = long_enough.groupBy("words_1", "words_2").agg(F.min(F.struct("doc_id", "row_number")).alias("first"))
     placed = long_enough.join(first, ["words_1", "words_2"])
-    copies = placed.where("doc_id > first_id").select("doc_id", "version", F.lit(True).alias("copy")).distinct()
+    copies = placed.where("doc_id > first.doc_id").select("doc_id", "version", F.lit(True).alias("copy")).distinct()
 
-    cells = placed.where("doc_id = first_id").select("doc_id", "version", F.explode("cells").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("cell")
-    candidates = stored(cells.join(shared, "cell").groupBy("doc_id", "version").agg(F.collect_set("cell").alias("cells")))
+    n_anchors = long_enough.agg(F.coalesce(F.sum(F.size("anchors")), F.lit(0))).first()[0]
+    candidates = stored(
+        _repeated_anchors(placed.where("row_number = first.row_number"), placed.where("doc_id = first.doc_id"), n_anchors)
+    )
 
-    found = rows.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "row", "cells").mapInArrow(
-        _windows_in_cells(size), "doc_id long, version long, window_1 long, window_2 int, position int"
+    found = rows.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "row", "anchors").mapInArrow(
+        _windows_at(size), "doc_id long, version long, window_1 long, window_2 int, position int"
     )
     # Stored, so that the join below has two plain inputs: Spark can then split
     # a passage that very many documents share over several tasks.
