@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.stored import stored
 from cellar.operators.persist import checkpointed
 
 GRAM = 8
@@ -82,34 +83,39 @@ def quality_figures(text: Column, words: Column) -> list[Column]:
     ]
 
 
-# Groups with at least this many documents have limits of their own.  Those of a
-# smaller group are mixed with the limits of its language in proportion to its
-# size, so that no verdict turns on a single further document.  Small languages
-# are mixed with the whole corpus in the same way.
+# Groups in which at least this many documents have a figure (any symbols, say)
+# have a limit of their own for it.  That of a smaller group is mixed with the
+# limit of its language in proportion to its size, so that no verdict turns on a
+# single further document.  Small languages are mixed with the whole corpus in
+# the same way.
 GROUP_MIN = 200
 
 # Accuracy parameter of the sketches: rank errors stay below about 0.4%.
 SKETCH_K = 800
 
-# Rates that the rules judge, and how far a document may always lie outside
-# what its group usually holds.  Word length is limited on both sides, the
-# others above.  A table of one-word cells has up to two separators for three
-# words, and a few tables are in order in any source.
+# Word length is limited on both sides, by its distance from the median in units
+# of the distance between the median and the tenth or ninetieth percentile.
+WORD_LENGTH = "word_chars / n_words"
+SPREADS_BELOW, SPREADS_ABOVE = 5, 3
+
+# Keeps a group whose documents all have the same word length from rejecting
+# the next one for a rounding difference.
+LEAST_REACH = 0.1
+
+# What most documents have none of.  One repeated line, or one run of up to
+# twelve words found twice, says nothing about a document and is not counted.
 RATES = {
-    "word_length": ("word_chars / n_words", 0.5),
-    "symbol_rate": ("n_symbols / n_words", 0.7),
-    "dup_line_rate": ("n_dup_lines / n_words", 0.02),
-    "repeat_rate": ("n_repeat_words / n_words", 0.2),
+    "symbol_rate": "n_symbols / n_words",
+    "dup_line_rate": "greatest(n_dup_lines - 1, 0) / n_words",
+    "repeat_rate": f"greatest(n_repeat_words - {3 * GRAM}, 0) / n_words",
 }
 
-# Distance below the median, in units of the distance from the tenth percentile
-# to the median, beyond which a rate is out of the ordinary.
-SPREADS_BELOW = 5
+# These rates are limited to a multiple of what is usual among those documents
+# of the group that have any: their lower quartile, which stays put even where
+# more than half of them are junk.
+USUAL, MULTIPLE = 0.25, 5
 
-# Distance above the 90th percentile, in units of its distance from the median.
-# The upper half has a measure of its own: most documents have no symbols or
-# repeats at all, so the lower half says nothing about those that do.
-SPREADS_ABOVE = 2
+SKETCHED = {"word_length": WORD_LENGTH, **RATES}
 
 
 def base_failed() -> Column:
@@ -117,11 +123,20 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def _sketch_limits(sketch: Column, slack: float) -> tuple[Column, Column]:
-    """Lowest and highest ordinary value of the rate that was sketched."""
-    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
-    lowest = middle - F.greatest(SPREADS_BELOW * (middle - low), F.lit(slack))
-    return lowest, high + F.greatest(SPREADS_ABOVE * (high - middle), F.lit(slack))
+def _sketch_limits(name: str, sketch: Column) -> tuple[Column, Column]:
+    """Lowest and highest ordinary value of the figure that was sketched."""
+
+    def at(quantile: float) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))
+
+    if name in RATES:
+        return F.lit(0.0), MULTIPLE * at(USUAL)
+    low, middle, high = at(0.1), at(0.5), at(0.9)
+    reach = F.lit(LEAST_REACH)
+    return (
+        middle - F.greatest(SPREADS_BELOW * (middle - low), reach),
+        high + F.greatest(SPREADS_ABOVE * (high - middle), reach),
+    )
 
 
 def adaptive_limits(figures: DataFrame) -> DataFrame:
@@ -135,25 +150,26 @@ def adaptive_limits(figures: DataFrame) -> DataFrame:
     # A condition inside the aggregates instead of a filter: Spark would
     # evaluate a filter on the computed counts a second time.
     sound = ~base_failed()
-    sketches = [
-        F.kll_sketch_agg_double(F.when(sound, F.expr(rate)).cast("double"), F.lit(SKETCH_K)).alias(name)
-        for name, (rate, _) in RATES.items()
-    ]
-    groups = checkpointed(figures.groupBy("lang", "source").agg(F.count_if(sound).alias("n"), *sketches))
+    parts = []
+    for name, figure in SKETCHED.items():
+        value = F.expr(figure).cast("double")
+        counted = F.when(sound & (value > 0), value)
+        parts += [F.count(counted).alias(f"{name}_n"), F.kll_sketch_agg_double(counted, F.lit(SKETCH_K)).alias(name)]
+    groups = checkpointed(figures.groupBy("lang", "source").agg(*parts))
 
     def merged(prefix: str) -> list[Column]:
-        parts = [F.kll_merge_agg_double(name).alias(f"{prefix}_{name}") for name in RATES]
-        return [F.sum("n").alias(f"{prefix}_n"), *parts]
+        sizes = [F.sum(f"{name}_n").alias(f"{prefix}{name}_n") for name in SKETCHED]
+        return [*sizes, *[F.kll_merge_agg_double(name).alias(f"{prefix}{name}") for name in SKETCHED]]
 
-    by_lang = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged("lang"))
-    joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(groups.agg(*merged("all")))
+    by_lang = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged("lang_"))
+    joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(groups.agg(*merged("all_")))
     limits = []
-    for name, (_, slack) in RATES.items():
+    for name in SKETCHED:
         lowest = highest = F.lit(None).cast("double")
         for prefix in ("all_", "lang_", ""):  # from the corpus down to the group
-            n, sketch = F.col(f"{prefix}n"), F.col(f"{prefix}{name}")
+            n, sketch = F.col(f"{prefix}{name}_n"), F.col(f"{prefix}{name}")
             share = F.least(n / GROUP_MIN, F.lit(1.0))
-            own = [F.when(n > 0, limit) for limit in _sketch_limits(sketch, slack)]
+            own = [F.when(n > 0, limit) for limit in _sketch_limits(name, sketch)]
             lowest, highest = (
                 F.coalesce(share * limit + (1 - share) * wider, limit, wider)
                 for limit, wider in zip(own, (lowest, highest), strict=True)
@@ -165,9 +181,9 @@ def adaptive_limits(figures: DataFrame) -> DataFrame:
 def within_limits() -> Column:
     """Whether all rates of a document lie within its group's limits."""
     verdict = F.lit(True)
-    for name, (rate, _) in RATES.items():
-        verdict = verdict & F.coalesce(F.expr(rate) <= F.col(f"{name}_max"), F.lit(True))
-    return verdict & F.coalesce(F.expr(RATES["word_length"][0]) >= F.col("word_length_min"), F.lit(True))
+    for name, figure in SKETCHED.items():
+        verdict = verdict & F.coalesce(F.expr(figure) <= F.col(f"{name}_max"), F.lit(True))
+    return verdict & F.coalesce(F.expr(WORD_LENGTH) >= F.col("word_length_min"), F.lit(True))
 
 
 def _judged(figures: DataFrame, limits: DataFrame) -> DataFrame:
@@ -197,17 +213,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with the same columns.  The figures are computed
-    again while filtering, which costs less than moving whole texts."""
-
-    def figures(row: list[Column]) -> DataFrame:
-        text = F.col("text")
-        return docs.select("lang", "source", "text", split_text(text).alias("words"), *row).select(
-            "lang", "source", *quality_figures(text, F.col("words")), *[F.col("row") for _ in row]
-        )
-
-    limits = adaptive_limits(figures([]))
-    return _judged(figures([F.struct(*docs.columns).alias("row")]), limits).where("kept").select("row.*")
+    """The documents that pass, with the same columns.  They are written once
+    with their figures, which take far longer to compute than to read.  An empty
+    table gives no rows."""
+    text = F.col("text")
+    rows = docs.select("lang", "source", "text", split_text(text).alias("words"), F.struct(*docs.columns).alias("row"))
+    figures = stored(rows.select("lang", "source", *quality_figures(text, F.col("words")), "row"))
+    return _judged(figures, adaptive_limits(figures)).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellar.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from cellar.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -84,6 +85,29 @@ def test_limits_follow_the_group(spark):
     assert kept == set(range(600))
 
 
+def test_limits_equal_exact_quantiles(spark):
+    # Two groups large enough for limits of their own, of different habits.
+    rows = spark.range(6000).selectExpr(
+        "'en' AS lang", "concat('s', id % 2) AS source", "1000L AS n_words", "4000 + hash(id) % 500 AS word_chars",
+        "if(id % 3 = 0, pmod(hash(id, 1), 90) * (1 + id % 2) + 1, 0) AS n_symbols",
+        "if(id % 5 = 0, pmod(hash(id, 2), 40) * (1 + id % 2) + 2, 0) AS n_dup_lines",
+        "if(id % 7 < 2, pmod(hash(id, 3), 99) * (1 + id % 2) + 25, 0) AS n_repeat_words",
+    )
+    exact = {r["source"]: r for r in rows.groupBy("source").agg(
+        F.expr("percentile(if(n_symbols > 0, n_symbols / 1000, null), 0.25)").alias("symbol_rate"),
+        F.expr("percentile(if(n_dup_lines > 1, (n_dup_lines - 1) / 1000, null), 0.25)").alias("dup_line_rate"),
+        F.expr("percentile(if(n_repeat_words > 24, (n_repeat_words - 24) / 1000, null), 0.25)").alias("repeat_rate"),
+        F.expr("percentile(word_chars / 1000, array(0.1, 0.5, 0.9))").alias("word_length"),
+    ).collect()}
+    for limits in adaptive_limits(rows).collect():
+        want = exact[limits["of_source"]]
+        for rate in ("symbol_rate", "dup_line_rate", "repeat_rate"):
+            assert limits[f"{rate}_max"] == pytest.approx(5 * want[rate], rel=0.1)
+        low, middle, high = want["word_length"]
+        assert limits["word_length_max"] == pytest.approx(high + 3 * (high - middle), abs=0.08)
+        assert limits["word_length_min"] == pytest.approx(middle - 5 * (middle - low), abs=0.08)
+
+
 def test_limits_change_gradually_with_the_size_of_a_group(spark):
     # Word lengths of a source approach its own limit as it grows past 200 rows.
     highest = []
