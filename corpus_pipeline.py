@@ -15,6 +15,7 @@ from cellar.llm.near_duplicates import drop_near_duplicates
 from cellar.llm.packing import pack_documents
 from cellar.llm.quality_rules import keep_good_documents
 from cellar.llm.repeated_passages import drop_repeated_passages
+from cellar.llm.stored import temporary_tables
 from cellar.llm.token_files import TOKENIZER
 from cellar.llm.tokenize_words import tokenizer_path
 from cellar.session import work_path
@@ -55,11 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents, each written before the next reads it."""
+    """Apply all stages to the documents, each written before the next reads it.
+    What a stage stored for itself is removed once its result is written."""
     folder = work_path(spark, "corpus_pipeline", uuid.uuid4().hex)
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, tables).write.parquet(path)
+        with temporary_tables(spark):
+            stage(spark, docs, tables).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
