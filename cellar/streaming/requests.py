@@ -24,6 +24,9 @@ from cellar.plans.requests import REQUEST_COLUMNS, complete_measurements, score_
 from cellar.sources.tables import SCORE_REQUESTS_SCHEMA
 from cellar.streaming.batches import read_batches
 
+# Most files that a micro-batch writes for one submission date.
+FILES_PER_DAY = 4
+
 _REST = [c for c in REQUEST_COLUMNS if c not in ("request_id", "arrived_at")]
 
 
@@ -75,13 +78,17 @@ def start_request_scoring(
 ) -> StreamingQuery:
     """Score each request once, with the model version in force at its
     submission; each micro-batch appends its predictions under
-    ``<sink_dir>/batch_id=<n>``, partitioned by UTC submission date.
+    ``<sink_dir>/batch_id=<n>``, partitioned by UTC submission date.  A day's
+    predictions are brought together first, so the files a batch writes grow with
+    its days and not with its tasks.
     ``weights`` is the static published-weights table."""
     updates = first_deliveries(request_stream(spark, source_dir, max_files_per_trigger))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(new_in_batch(batch), weights)
         dated = scored.withColumn("submitted_date", day_utc("submitted_at"))
+        # Adaptive execution is off in streams, so a busy day has to be divided here.
+        dated = dated.repartition("submitted_date", F.pmod(F.hash("request_id"), F.lit(FILES_PER_DAY)))
         dated.write.mode("overwrite").partitionBy("submitted_date").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     return start_updates(updates, checkpoint_dir, score, available_now)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cellar.plans.requests import distinct_requests, score_requests
 from cellar.sources.tables import SCORE_REQUESTS_SCHEMA
 from cellar.streaming.requests import (
+    FILES_PER_DAY,
     read_hourly_counts,
     read_scored_requests,
     start_hourly_counts,
@@ -77,6 +78,16 @@ def test_scoring_stream_resumes_and_equals_batch(spark, scratch):
     assert versions[1] == 1 and versions[2] == 2
 
 
+def test_scoring_stream_writes_few_files_for_a_day(spark, scratch):
+    # Made-up requests of one day, enough for every task to have some.
+    rows = [(i, 1, None, T0, T0 + dt.timedelta(seconds=i), _m(1.0)) for i in range(200)]
+    spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    start_request_scoring(spark, f"{scratch}/landing", _weights(spark), f"{scratch}/sink", f"{scratch}/checkpoint").awaitTermination()
+    scored = read_scored_requests(spark, f"{scratch}/sink")
+    assert scored.count() == 200
+    assert len(scored.inputFiles()) <= FILES_PER_DAY
+
+
 def test_hourly_counts_count_each_request_once(spark, scratch):
     reqs = _requests(spark)
     landing = f"{scratch}/landing"
