@@ -42,6 +42,8 @@ OPTIONAL_COLUMNS = ["sample_id", "quality", "sample_date", "note"]
 # Required columns: the 11 measurements.
 REQUIRED_COLUMNS = list(LAB_SHEET_ORDER)
 
+KNOWN_COLUMNS = [*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS]
+
 SAMPLE_DATE_FORMAT = "M/d/yyyy"
 
 
@@ -69,6 +71,13 @@ def normalise_header(name: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(unquote(name))), " ", "_")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generated column.  Spark copies the expression of a plain
+    column into each later filter and cell that reads it, and would so divide the
+    same text many times; a generated column is read as it is."""
+    return F.explode(F.array(value))
+
+
 def _empty_to_null(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
@@ -81,7 +90,8 @@ def parse_sheets(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     - sheets: upload_id, winery_id, header (normalised names), records
       (number of data records), missing_columns (required names absent
       from the header, sorted).
-    - records: upload_id, winery_id, line_no (1-based), fields, header.
+    - records: upload_id, winery_id, line_no (1-based), fields, header,
+      positions (where the header has each of KNOWN_COLUMNS, from 1; else 0).
     """
     with_records = uploads.select(
         "upload_id", "winery_id", split_records(F.col("body")).alias("_records")
@@ -101,17 +111,21 @@ def parse_sheets(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
             lambda c: ~F.array_contains(F.col("header"), c),
         ),
     )
-    records = sheets.select(
+    known = F.array(*[F.lit(c) for c in KNOWN_COLUMNS])
+    positions = F.transform(known, lambda n: F.array_position("header", n).cast("int"))
+    records = sheets.withColumn("positions", positions).select(
         "upload_id",
         "winery_id",
         "header",
+        "positions",
         F.posexplode(F.slice("_records", 2, F.greatest(F.col("records"), F.lit(0)))).alias("_pos", "_record"),
     ).select(
         "upload_id",
         "winery_id",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        split_fields(F.col("_record")).alias("fields"),
+        computed_once(split_fields(F.col("_record"))).alias("fields"),
         "header",
+        "positions",
     )
     return sheets.drop("_records"), records
 
@@ -130,31 +144,18 @@ def validate_records(records: DataFrame) -> DataFrame:
     """
     fields, header = F.col("fields"), F.col("header")
 
-    def raw(n: str) -> Column:
-        pos = F.array_position(header, F.lit(n)).cast("int")
-        return F.when(pos > 0, F.try_element_at(fields, pos))
+    # The unquoted cells of all known columns in one array, null without such a
+    # column: compact code whichever of the outputs a consumer keeps.
+    raw = F.transform("positions", lambda p: F.when(p > 0, F.try_element_at(fields, p)))
+    step = records.withColumn("__cells", computed_once(F.transform(raw, unquote)))
+
+    def cell(n: str) -> Column:
+        return F.col("__cells")[KNOWN_COLUMNS.index(n)]
 
-    # The 11 measurement cells as one array: compact code whichever of the
-    # outputs a consumer keeps.
-    positions = F.transform(
-        F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
-        lambda n: F.array_position(header, n).cast("int"),
-    )
-    cells = F.transform(positions, lambda p: F.when(p > 0, F.trim(unquote(F.try_element_at(fields, p)))))
-    step = records.withColumn("__cells", cells).withColumns(
-        {f"__raw_{n}": raw(n) for n in OPTIONAL_COLUMNS}
-    )
-    step = step.withColumns(
-        {
-            "__quality": F.trim(unquote(F.col("__raw_quality"))),
-            "__date": F.trim(unquote(F.col("__raw_sample_date"))),
-            "__ref": unquote(F.col("__raw_sample_id")),
-            "__note": unquote(F.col("__raw_note")),
-        }
-    )
     missing = F.exists(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), lambda n: ~F.array_contains(header, n))
-    feature_ok = F.forall("__cells", lambda c: F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False)))
-    quality_cell = F.col("__quality")
+    features = F.slice("__cells", 1, len(REQUIRED_COLUMNS))
+    feature_ok = F.forall(features, lambda c: F.coalesce(F.trim(c).rlike(DECIMAL_PATTERN), F.lit(False)))
+    quality_cell = F.trim(cell("quality"))
     quality_ok = quality_cell.isNull() | (F.length(quality_cell) == 0) | quality_cell.rlike(INTEGER_PATTERN)
     reason = (
         F.when(missing, F.lit("missing_columns"))
@@ -166,11 +167,11 @@ def validate_records(records: DataFrame) -> DataFrame:
         "upload_id",
         "line_no",
         "winery_id",
-        _empty_to_null(F.col("__ref")).alias("sample_ref"),
-        *[F.col("__cells")[j].try_cast("double").alias(c) for j, c in enumerate(REQUIRED_COLUMNS)],
+        _empty_to_null(cell("sample_id")).alias("sample_ref"),
+        *[F.trim(cell(c)).try_cast("double").alias(c) for c in REQUIRED_COLUMNS],
         _empty_to_null(quality_cell).try_cast("int").alias("quality"),
-        F.try_to_date(_empty_to_null(F.col("__date")), SAMPLE_DATE_FORMAT).alias("sample_date"),
-        _empty_to_null(F.col("__note")).alias("note"),
+        F.try_to_date(_empty_to_null(F.trim(cell("sample_date"))), SAMPLE_DATE_FORMAT).alias("sample_date"),
+        _empty_to_null(cell("note")).alias("note"),
         reason.alias("reason"),
     )
 

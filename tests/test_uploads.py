@@ -10,6 +10,7 @@ import pytest
 
 from cellar.columns import LAB_SHEET_ORDER
 from cellar.plans.uploads import ACCEPTED_COLUMNS, first_copies, parsed_uploads
+from cellar.sources.uploads import FIELD_PATTERN
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
@@ -116,3 +117,10 @@ def test_resends_count_once_under_the_earliest_copy(spark):
     df = spark.createDataFrame(rows, "upload_id bigint, winery_id bigint, file_name string, received_at timestamp, body string")
     groups = {r["first"]["upload_id"]: r["copies"] for r in first_copies(df).collect()}
     assert groups == {11: 3, 13: 1, 14: 1}
+
+
+def test_records_are_divided_into_fields_once(spark, capsys):
+    """However many cells and conditions read them."""
+    uploads = spark.createDataFrame([(i, 1, body) for i, body in BODIES.items()], "upload_id long, winery_id long, body string")
+    parsed_uploads(uploads)[1].where("reason is null and quality between 0 and 10 and alcohol > 9").explain()
+    assert capsys.readouterr().out.count(FIELD_PATTERN) == 2  # the header's fields and those of the other records
