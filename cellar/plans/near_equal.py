@@ -35,7 +35,7 @@ def near_equal_measurements(spark: SparkSession, tables: str, tolerance: float =
         # measurements that very many samples share.
         sheets = checkpointed(rows.groupBy(*FEATURES).agg(F.min("sample_id").alias("first_id"), F.count("*").alias("copies")))
         members = rows.join(sheets.where("copies > 1"), FEATURES).select("sample_id", "first_id")
-        others = members.where("sample_id > first_id")
+        others = checkpointed(members.where("sample_id > first_id"))
         second = others.groupBy("first_id").agg(F.min("sample_id").alias("second_id"))
 
         pairs = near_pairs(sheets.select(F.col("first_id").alias("id"), feature_array(FEATURES).alias("x")), [tolerance * s for s in spread])

@@ -40,3 +40,12 @@ def test_crowded_cells_are_divided(spark):
     np.fill_diagonal(near, False)
     expected = sorted(zip(*map(np.ndarray.tolist, np.nonzero(near)), strict=True))
     assert sorted(map(tuple, near_pairs(points, [0.05, 0.0], most_points=4).collect())) == expected
+
+
+def test_points_are_shuffled_once_for_both_sides(spark, capsys):
+    """The copies of a point in the cells around it are what large tables cost."""
+    points = spark.createDataFrame([(i, [float(i), 7.0]) for i in range(50)], "id long, x array<double>")
+    pairs = near_pairs(points, [1.0, 0.0])
+    assert len(pairs.collect()) == 98
+    pairs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
