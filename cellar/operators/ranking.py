@@ -137,6 +137,25 @@ def values_at_ranks(
     return sketch.select(*g, "n").join(wide, g, "left")
 
 
+def with_ranks(counts: DataFrame, group: str, value_col: str, count_col: str, parts: int = 64) -> DataFrame:
+    """``counts``, one row per ``group`` and value, with ``upto``: how many rows of
+    the group have this value or a smaller one.  Exact, and meant for few groups
+    of any size.
+
+    Each group's values are divided at approximate quantiles, ordered within these
+    parts, and the rows of all parts before are added: no task orders a whole group.
+    """
+    cuts = counts.groupBy(group).agg(F.percentile_approx(value_col, [i / parts for i in range(1, parts)], 1000).alias("_cuts"))
+    placed = counts.join(bounded_broadcast(checkpointed(cuts)), group)
+    placed = placed.withColumn("_part", F.size(F.filter("_cuts", lambda c: c < F.col(value_col)))).drop("_cuts")
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(group, "_part").agg(F.sum(count_col).alias("_rows"))
+    sizes = checkpointed(sizes.select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    within = Window.partitionBy(group, "_part").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(bounded_broadcast(sizes), [group, "_part"])
+    return ranked.withColumn("upto", F.col("_before") + F.sum(count_col).over(within)).drop("_part", "_before")
+
+
 def nearest_rank_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -29,7 +29,7 @@ from cellar.operators.linear_scoring import (
 from cellar.operators.metrics import classification_metrics
 from cellar.operators.persist import cached, checkpointed, report
 from cellar.operators.prepare import label_in_range, usable_samples
-from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
+from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, with_ranks
 from cellar.operators.scaling import scaler_statistics
 from cellar.session import tables_key, work_path
 from cellar.sources.tables import path_exists, read_table
@@ -295,12 +295,14 @@ PSI_FLOOR = 0.0001
 PSI_BINS = 10
 
 
-def training_deciles(train_long: DataFrame) -> DataFrame:
+def training_deciles(counts: DataFrame) -> DataFrame:
     """Per feature, the 9 decile edges of the training values: the value at
-    rank ceil(i * N / 10), i = 1..9, as a sorted array ``edges``."""
-    names = [f"e{i}" for i in range(1, PSI_BINS)]
-    at = values_at_ranks(train_long, ["feature"], "value", {f"e{i}": (i, PSI_BINS) for i in range(1, PSI_BINS)})
-    return at.select("feature", F.array(*[F.col(n) for n in names]).alias("edges"))
+    rank ceil(i * N / 10), i = 1..9, as a sorted array ``edges``.  ``counts`` has
+    the number ``n`` of rows for each feature and value."""
+    ranked = with_ranks(counts, "feature", "value", "n")
+    totals = F.broadcast(counts.groupBy("feature").agg(F.sum("n").alias("total")))  # a row per feature
+    reached = [F.min(F.when(F.col("upto") * PSI_BINS >= F.col("total") * i, F.col("value"))) for i in range(1, PSI_BINS)]
+    return ranked.join(totals, "feature").groupBy("feature").agg(F.array(*reached).alias("edges"))
 
 
 def _bin(value: F.Column, edges: F.Column) -> F.Column:
@@ -316,14 +318,14 @@ def training_bins(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFram
     train_long = train.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])).alias("e")
     ).select("e.*")
-    # Fitting the reference distribution reads the training values several
-    # times; its results are small (11 x 9 edges, 11 x 10 shares) and are
-    # checkpointed before the training rows are released.
-    with cached(train_long) as values:
-        edges = checkpointed(training_deciles(values))
-        binned = values.join(F.broadcast(edges), "feature").select("feature", _bin(F.col("value"), F.col("edges")).alias("bin"))
-        shares = _bin_counts(binned, []).select(
-            "feature", *[(F.col(f"c{b}") / F.col("total")).alias(f"p{b}") for b in range(PSI_BINS)]
+    # Equal values are counted first.  Fitting the reference distribution reads the
+    # counts several times; its results are small (11 x 9 edges, 11 x 10 shares) and
+    # are checkpointed before the counts are released.
+    with cached(train_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))) as counts:
+        edges = checkpointed(training_deciles(counts))
+        binned = counts.join(F.broadcast(edges), "feature").select("feature", "n", _bin(F.col("value"), F.col("edges")).alias("bin"))
+        shares = binned.groupBy("feature").agg(
+            *[(F.sum(F.when(F.col("bin") == b, F.col("n")).otherwise(0)) / F.sum("n")).alias(f"p{b}") for b in range(PSI_BINS)]
         )
         return edges, checkpointed(shares)
 

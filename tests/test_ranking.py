@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks
+from cellar.operators.ranking import nearest_rank_percentiles, top_k_per_group, values_at_ranks, with_ranks
 from cellar.plans.samples import approx_distinct_samples_by_winery, approx_feature_quantiles
 
 
@@ -82,3 +82,11 @@ def test_approx_quantiles_are_monotone_and_within_range(spark, data_root):
     for values in by.values():
         ordered = [v for _, v in sorted(values)]
         assert ordered == sorted(ordered)
+
+
+def test_ranks_of_counted_values(spark):
+    """Groups are ordered in parts; made-up counts, one value very common."""
+    counts = [(g, float(v), 1000 if v == 7 else 1 + v % 3) for g in ("a", "b") for v in range(-20, 300 if g == "a" else -18)]
+    found = with_ranks(spark.createDataFrame(counts, "g string, x double, n long"), "g", "x", "n", parts=8).collect()
+    expected = {(g, x): sum(n for h, y, n in counts if h == g and y <= x) for g, x, _ in counts}
+    assert {(r["g"], r["x"]): r["upto"] for r in found} == expected and len(found) == len(counts)
