@@ -1,5 +1,6 @@
 """Jobs whose result is partly open are held to their laws, on the given tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES
-from cellar.plans.backtest import quarterly_backtest
+from cellar.operators.prepare import usable_samples
+from cellar.plans.backtest import quarter_rows, quarterly_backtest
 from cellar.plans.models import permutation_importance, scored_samples, shuffled_partner
 from cellar.plans.requests import batch_score_requests, rescore_outdated_predictions
 from cellar.plans.uploads import accepted_records, assign_split, assign_upload_splits
+from cellar.sources.tables import read_table
 
 
 def test_partners_use_every_row_once(spark):
@@ -73,6 +76,20 @@ def test_rescoring_updates_the_stored_predictions_once(spark, data_root, scratch
     assert again == rescored and stored() == after
 
 
+def test_one_pass_finds_the_training_and_test_rows_of_every_quarter(spark, data_root):
+    samples = read_table(spark, os.path.join(data_root, "sf0.001"), "wine_samples")
+    rows = quarter_rows(samples).toPandas()
+    final = usable_samples(samples, extra=["measured_at"]).toPandas()
+    for start in (dt.date(2024, 4, 1), dt.date(2024, 10, 1), dt.date(2025, 7, 1)):
+        midnight = dt.datetime(start.year, start.month, 1, tzinfo=dt.timezone.utc)
+        known = usable_samples(samples.where(F.col("ingested_at") < F.lit(midnight))).toPandas()
+        train = rows[(rows["known_from"] <= start) & (rows["known_until"].isna() | (rows["known_until"] > start))]
+        assert sorted(train["alcohol"]) == sorted(known["alcohol"])
+        quarter = final["measured_at"].dt.to_period("Q").dt.start_time.dt.date
+        test = final[(quarter == start) & ~final["sample_id"].isin(known["sample_id"])]
+        assert sorted(rows.loc[rows["quarter_start"] == start, "alcohol"]) == sorted(test["alcohol"])
+
+
 def test_backtest_beats_the_majority_label(spark, data_root):
     rows = quarterly_backtest(spark, os.path.join(data_root, "sf0.001")).orderBy("quarter_start").toPandas()
     assert rows["quarter_start"].is_unique and rows["train_rows"].is_monotonic_increasing and (rows["test_rows"] > 0).all()
