@@ -29,6 +29,11 @@ from cellar.columns import FEATURES
 
 SCALERS = ("none", "standard", "maxabs", "minmax")
 
+# Several partitions per task slot even out their sizes; a million rows of the
+# 11 features take about 100 MB.
+PARTITIONS_PER_SLOT = 3
+ROWS_PER_PARTITION = 1_000_000
+
 DEFAULT_PARAMS = dict(
     family="multinomial",
     maxIter=80,
@@ -86,6 +91,11 @@ def check_labels(df: DataFrame, label_col: str = "label") -> int:
 
     Labels must be non-negative whole numbers.  One aggregate job.
     """
+    return _checked_labels(df, label_col)[0]
+
+
+def _checked_labels(df: DataFrame, label_col: str) -> tuple[int, int]:
+    """The class count and the number of rows, after the checks of :func:`check_labels`."""
     lab = F.col(label_col).cast("double")
     row = df.agg(
         F.min(lab).alias("lo"),
@@ -101,7 +111,18 @@ def check_labels(df: DataFrame, label_col: str = "label") -> int:
         raise ValueError(f"negative label {row['lo']} in {label_col!r}")
     if row["fractional"]:
         raise ValueError(f"{row['fractional']} fractional labels in {label_col!r}")
-    return int(row["hi"]) + 1
+    return int(row["hi"]) + 1, row["n"]
+
+
+def joined_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with its partitions joined, without a shuffle, to a few per task slot.
+
+    The optimiser makes up to a hundred short passes, and starting hundreds of
+    tasks takes longer than each pass itself.  Partitions stay small enough to
+    be kept in memory however many ``rows`` there are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(PARTITIONS_PER_SLOT * slots, -(-rows // ROWS_PER_PARTITION)))
 
 
 def fit_classifier(
@@ -121,12 +142,11 @@ def fit_classifier(
     """
     pipeline = classifier_pipeline(features, scaler, label_col, weight_col=weight_col, **params)
     already = not cache or df.storageLevel.useMemory or df.storageLevel.useDisk
-    # Adaptive execution sizes the partitions of the persisted rows by bytes.
     cached = df if already else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The label check is the pass that fills the cache.
-        check_labels(cached, label_col)
-        return pipeline.fit(cached)
+        _, rows = _checked_labels(cached, label_col)
+        return pipeline.fit(joined_partitions(cached, rows))
     finally:
         if not already:
             cached.unpersist()

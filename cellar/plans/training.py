@@ -381,18 +381,19 @@ def retrain_on_new_data(
     )
     if last["published_at"] is not None and newest <= last["published_at"]:
         return spark.createDataFrame([], _RETRAIN_SCHEMA)
-    rows = retraining_rows(spark, tables)
-    train = rows.filter(F.col("split") == "train")
-    validation = rows.filter(F.col("split") == "validation")
-    model = fit_classifier(train)
+    # The fit and the validation read the same rows, found once.
+    with cached(retraining_rows(spark, tables)) as rows:
+        model = fit_classifier(rows.filter(F.col("split") == "train"), cache=False)
+        metrics = checkpointed(
+            _metrics(model, rows.filter(F.col("split") == "validation"), "validation").select(
+                F.col("rows").alias("validation_rows"),
+                F.col("accuracy").alias("validation_accuracy"),
+                F.col("weighted_f1").alias("validation_weighted_f1"),
+            )
+        )
     version = (last["version"] or 0) + 1
     published = _published_rows(coefficient_rows(spark, model), model_id, version, newest)
     published.write.mode("append").parquet(weights_out)
-    metrics = _metrics(model, validation, "validation").select(
-        F.col("rows").alias("validation_rows"),
-        F.col("accuracy").alias("validation_accuracy"),
-        F.col("weighted_f1").alias("validation_weighted_f1"),
-    )
     return published.crossJoin(one_row_broadcast(metrics))
 
 

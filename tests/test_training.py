@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellar.columns import FEATURES
 from cellar.plans import models as model_jobs
 from cellar.plans import training
-from cellar.operators.classifier import fit_classifier, predict, training_metrics
+from cellar.operators.classifier import fit_classifier, joined_partitions, predict, training_metrics
 from cellar.operators.prepare import usable_samples
 from cellar.sources.tables import read_table
 
@@ -137,6 +137,27 @@ def test_retraining_publishes_once_per_new_data(spark, tables, scratch):
     assert published.filter(mine).count() == len(first)
 
 
+def test_retraining_validates_on_the_rows_it_kept(spark, tables, scratch):
+    published = training.retrain_on_new_data(spark, tables, weights_out=f"{scratch}/published")
+    assert not [f for f in published.inputFiles() if "wine_samples" in f]
+    rows = training.retraining_rows(spark, tables).filter("split = 'validation'").count()
+    assert {r["validation_rows"] for r in published.collect()} == {rows}
+
+
+def test_fit_passes_start_few_tasks(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 5000, numPartitions=40 * slots)
+    joined = joined_partitions(rows, 5000)
+    assert joined.rdd.getNumPartitions() == 3 * slots and joined.count() == 5000
+    # Many rows keep their partitions, so that none outgrows a task's memory.
+    assert joined_partitions(rows, 10**12).rdd.getNumPartitions() == 40 * slots
+
+    label = F.when(F.col("id") % 3 == 0, 1).otherwise(0).alias("label")
+    samples = rows.select(label, *[(F.col("id") * (j + 2) % 17).cast("double").alias(c) for j, c in enumerate(FEATURES)])
+    summary = fit_classifier(samples, maxIter=2).stages[-1].summary
+    assert summary.predictions.rdd.getNumPartitions() == 3 * slots
+
+
 def test_preview_with_n_above_the_row_count(spark, tables):
     from cellar.plans.samples import preview_samples, prepare_training_table
 
