split_leakage_report: shuffle samples once by id and once by measurements

Symptom: The report wrote and read about seven times the size of the sample table in shuffles, as whole rows moved four times.
Evidence: On 1.8 million rows (58 MB) 404 MB were written to shuffles and 404 MB read; two of the four shuffles only regrouped rows for a window, by sample_id and by the 11 measurements.
Fix: The current rows of a sample in all splits are found side by side in one aggregate by sample_id, and one aggregate by measurements counts the samples of each split. Both combine rows before their shuffle, so a sample or measurement with very many rows stays cheap. A tie-break column that can't change the report is no longer read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 458 s, shuffle 4.09 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2218 -> 1486 s, shuffle 24.62 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.73 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 606 -> 441 s, shuffle 4.09 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, LAB_SHEET_ORDER
@@ -362,25 +362,32 @@ def split_leakage_report(spark: SparkSession, tables: str) -> DataFrame:
     counted per distinct measurement before they are compared, so very many
     samples with equal measurements stay a few rows.
     """
-    usable = usable_samples(read_table(spark, tables, "wine_samples"), splits=SPLITS)
-    by_sample = Window.partitionBy("sample_id")  # at most one row per split
-    counted = (
-        usable.withColumn("_samples", F.array_sort(F.collect_set("split").over(by_sample)))
-        .groupBy(*FEATURES, "split", "_samples")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_features", F.collect_set("split").over(Window.partitionBy(*FEATURES)))
-    )
-    other = F.explode(F.array(*[F.lit(s) for s in SPLITS])).alias("other_split")
-    same_sample, same_features = (F.array_contains(c, F.col("other_split")) for c in ("_samples", "_features"))
-
-    def total(condition) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
-
-    found = counted.select("split", "_samples", "_features", "_n", other).groupBy("split", "other_split").agg(
-        total(F.lit(True)).alias("rows"),
-        total(same_sample).alias("shared_samples"),
-        total(same_features).alias("shared_features"),
-        total(same_sample | same_features).alias("leaked"),
-    )
-    pairs = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in SPLITS])).alias("split")).select("split", other)
-    return pairs.where("split != other_split").join(found, ["split", "other_split"], "left").na.fill(0)
+    usable = usable_samples(read_table(spark, tables, "wine_samples"), splits=SPLITS, splits_col="_sample_splits")
+    pairs = [(s, o) for s in SPLITS for o in SPLITS if s != o]
+
+    def in_split(split: str) -> Column:
+        return F.count_if(F.col("split") == split).alias(split)
+
+    def in_both(split: str, other: str) -> Column:
+        shared = (F.col("split") == split) & F.array_contains("_sample_splits", other)
+        return F.count_if(shared).alias(f"{split}_{other}")
+
+    # One row per distinct measurement: its samples of each split, and those of
+    # them that are also in another split by their id.
+    counted = usable.groupBy(*FEATURES).agg(*map(in_split, SPLITS), *[in_both(s, o) for s, o in pairs])
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    def figures(split: str, other: str) -> Column:
+        rows, same_sample, same_features = F.col(split), F.col(f"{split}_{other}"), F.col(other) > 0
+        return F.struct(
+            F.lit(split).alias("split"),
+            F.lit(other).alias("other_split"),
+            total(rows).alias("rows"),
+            total(same_sample).alias("shared_samples"),
+            total(F.when(same_features, rows)).alias("shared_features"),
+            total(F.when(same_features, rows).otherwise(same_sample)).alias("leaked"),
+        )
+
+    return counted.agg(F.array(*[figures(s, o) for s, o in pairs]).alias("pairs")).select(F.inline("pairs"))
