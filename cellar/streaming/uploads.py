@@ -9,6 +9,8 @@ rewrites exactly its own folders, so every record lands once.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +25,12 @@ from cellar.streaming.batches import read_batches, write_batch
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_dir: str) -> None:
-    keyed = content_key(batch)
-    candidates = earliest_per_key(
-        keyed.select("content_key", "received_at", "upload_id"), "content_key", ["received_at", "upload_id"]
-    ).persist()
+    keyed = content_key(batch).select("content_key", "received_at", "upload_id")
+    candidates = earliest_per_key(keyed, "content_key", ["received_at", "upload_id"])
     seen = read_batches(spark, f"{sink_dir}/contents", before=batch_id)
-    try:
+    with ExitStack() as kept:
+        # All writes below share one read of the batch and of the ingested contents.
+        kept.enter_context(cached(batch, candidates))
         firsts = candidates
         if seen is not None:
             # The batch's keys are the small side: broadcast them (size-checked)
@@ -36,29 +38,29 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_dir:
             # drop the few hits.
             keys = bounded_broadcast(candidates.select("content_key"))
             hits = seen.select("content_key").join(keys, "content_key", "left_semi").distinct()
+            hits = kept.enter_context(cached(hits))
             firsts = candidates.join(bounded_broadcast(hits), "content_key", "left_anti")
+            firsts = kept.enter_context(cached(firsts))
         write_batch(firsts, f"{sink_dir}/contents", batch_id)
         uploads = batch.join(firsts.select("upload_id"), "upload_id", "left_semi")
-        with cached(*parsed_uploads(uploads)) as (sheets, records):
-            write_batch(
-                records.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS), f"{sink_dir}/measurements", batch_id
-            )
-            write_batch(
-                records.filter(F.col("reason").isNotNull() & (F.col("reason") != "missing_columns")).select(
-                    "upload_id", "line_no", "winery_id", "reason"
-                ),
-                f"{sink_dir}/quarantine_records",
-                batch_id,
-            )
-            write_batch(
-                sheets.filter(F.size("missing_columns") > 0).select(
-                    "upload_id", "winery_id", "missing_columns", F.lit("missing_columns").alias("reason")
-                ),
-                f"{sink_dir}/quarantine_uploads",
-                batch_id,
-            )
-    finally:
-        candidates.unpersist()
+        sheets, records = kept.enter_context(cached(*parsed_uploads(uploads)))
+        write_batch(
+            records.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS), f"{sink_dir}/measurements", batch_id
+        )
+        write_batch(
+            records.filter(F.col("reason").isNotNull() & (F.col("reason") != "missing_columns")).select(
+                "upload_id", "line_no", "winery_id", "reason"
+            ),
+            f"{sink_dir}/quarantine_records",
+            batch_id,
+        )
+        write_batch(
+            sheets.filter(F.size("missing_columns") > 0).select(
+                "upload_id", "winery_id", "missing_columns", F.lit("missing_columns").alias("reason")
+            ),
+            f"{sink_dir}/quarantine_uploads",
+            batch_id,
+        )
 
 
 def start_upload_ingest(

@@ -163,3 +163,45 @@ def test_upload_stream_counts_a_resend_once_under_its_earliest_copy(spark, scrat
     assert sorted((r["upload_id"], r["line_no"]) for r in streamed.collect()) == [(1, 1), (3, 1), (5, 1)]
     quarantined = spark.read.parquet(f"{scratch}/sink/quarantine_records").collect()
     assert [(r["upload_id"], r["line_no"], r["reason"]) for r in quarantined] == [(3, 2, "field_count")]
+
+
+def test_upload_batch_reads_its_uploads_and_the_ingested_contents_once(spark, scratch, monkeypatch):
+    from cellar.sources.tables import SAMPLE_UPLOADS_SCHEMA
+    from cellar.sources.uploads import content_key
+    from cellar.streaming import uploads as stream
+
+    def counted(rows, schema):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), schema), read
+
+    # Made-up sheets: upload 2 was ingested before, upload 4 has no data records,
+    # upload 5 neither winery nor text.
+    header = "fixed_acidity,volatile_acidity,citric_acid,residual_sugar,chlorides,free_sulfur_dioxide,total_sulfur_dioxide,density,ph,sulphates,alcohol,quality"
+    line = "\n6.1,0.33,0.25,4.2,0.045,21,87,0.9931,3.17,0.49,12.3,"
+    day = dt.datetime(2024, 1, 1)
+    uploads = [
+        (1, 1, "a.csv", day, header + line + "5" + line + "x"),
+        (2, 1, "b.csv", day, header + line + "6"),
+        (3, 2, "b.csv", day, header + line + "6"),
+        (4, 2, "c.csv", day, "ph,quality"),
+        (5, None, "d.csv", day, None),
+    ]
+    batch, batch_reads = counted(uploads, SAMPLE_UPLOADS_SCHEMA)
+    ingested = content_key(spark.createDataFrame(uploads[1:2], SAMPLE_UPLOADS_SCHEMA)).select("content_key")
+    seen, seen_reads = counted(ingested.collect(), ingested.schema)
+    monkeypatch.setattr(stream, "read_batches", lambda *args, **options: seen)
+    stream.ingest_batch(spark, batch, 1, scratch)
+
+    def ids(table, *columns):
+        return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{table}").select("upload_id", *columns).collect())
+
+    assert ids("contents") == [(1,), (3,), (4,), (5,)]
+    assert ids("measurements", "line_no") == [(1, 1), (3, 1)]
+    assert ids("quarantine_records", "line_no", "reason") == [(1, 2, "bad_quality")]
+    assert [i for i, in ids("quarantine_uploads")] == [4, 5]
+    assert (batch_reads.value, seen_reads.value) == (5, 1)
