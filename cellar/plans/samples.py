@@ -202,15 +202,13 @@ def duplicate_measurement_groups(spark: SparkSession, tables: str) -> DataFrame:
     Grouping treats null as equal to null and NaN as equal to NaN.  Only
     groups of two or more samples are reported, with their sorted ids.
     """
-    cur = current_samples(_samples(spark, tables), ["quality", *FEATURES])
+    cur = current_samples(_samples(spark, tables), ["quality", *FEATURES], values_only=True)
     groups = cur.groupBy("quality", *FEATURES).agg(
-        F.min("sample_id").alias("first_sample_id"),
         F.count(F.lit(1)).alias("samples"),
         F.sort_array(F.collect_list("sample_id")).alias("sample_ids"),
     )
-    return groups.filter(F.col("samples") >= 2).select(
-        "first_sample_id", "samples", "sample_ids", "quality"
-    )
+    first = F.get("sample_ids", F.lit(0)).alias("first_sample_id")
+    return groups.filter(F.col("samples") >= 2).select(first, "samples", "sample_ids", "quality")
 
 
 def _prepared(samples: DataFrame) -> DataFrame:

@@ -1,17 +1,8 @@
 """Samples that occur in more than one of the training, validation and test sets."""
 
-import datetime as dt
-
-from cellar.columns import FEATURES
 from cellar.plans.samples import split_leakage_report
 from cellar.sources.tables import WINE_SAMPLES_SCHEMA
-
-
-def _sample(sample_id, split, alcohol, quality=5, batch_id=1, **other):
-    values = dict.fromkeys(FEATURES, 1.0) | {"free_sulfur_dioxide": 1, "total_sulfur_dioxide": 1}
-    values |= {"sample_id": sample_id, "split": split, "alcohol": alcohol, "quality": quality, "batch_id": batch_id}
-    values |= {"ingested_at": dt.datetime(2024, 1, 1), "measured_at": dt.datetime(2024, 1, 1)}
-    return tuple((values | other).get(f.name) for f in WINE_SAMPLES_SCHEMA)
+from tests.rows import wine_sample
 
 
 def _report(spark, folder, rows):
@@ -21,27 +12,27 @@ def _report(spark, folder, rows):
 
 def test_samples_are_shared_by_id_or_by_measurements(spark, scratch):
     rows = [
-        _sample(1, "train", 9.0),
-        _sample(1, "train", 9.0),  # delivered twice
-        _sample(1, "test", 9.5),  # shared by its id
-        _sample(2, "train", 10.0),
-        _sample(3, "test", 10.0, quality=7),  # shared by its measurements
-        _sample(4, "train", 0.0),
-        _sample(4, "validation", -0.0),  # shared by both
-        _sample(5, "train", 11.0),
-        _sample(5, "test", 11.0),
-        _sample(5, "test", None, batch_id=2),  # its current row can't be used
-        _sample(6, "validation", 12.0, quality=None),
-        _sample(6, "test", 12.0),
-        _sample(7, "train", 13.0, ph=float("nan")),
-        _sample(7, "test", 13.0, ph=float("nan")),
-        _sample(8, "train", 14.0, vintage=2020),  # ties are decided by the later vintage
-        _sample(8, "train", 15.0, vintage=2019),
-        _sample(9, "test", 14.0),
-        _sample(None, "train", 16.0),
-        _sample(None, "test", 17.0),
-        _sample(10, None, 9.0),
-        _sample(10, "other", 9.0),
+        wine_sample(1, "train", 9.0),
+        wine_sample(1, "train", 9.0),  # delivered twice
+        wine_sample(1, "test", 9.5),  # shared by its id
+        wine_sample(2, "train", 10.0),
+        wine_sample(3, "test", 10.0, quality=7),  # shared by its measurements
+        wine_sample(4, "train", 0.0),
+        wine_sample(4, "validation", -0.0),  # shared by both
+        wine_sample(5, "train", 11.0),
+        wine_sample(5, "test", 11.0),
+        wine_sample(5, "test", None, batch_id=2),  # its current row can't be used
+        wine_sample(6, "validation", 12.0, quality=None),
+        wine_sample(6, "test", 12.0),
+        wine_sample(7, "train", 13.0, ph=float("nan")),
+        wine_sample(7, "test", 13.0, ph=float("nan")),
+        wine_sample(8, "train", 14.0, vintage=2020),  # ties are decided by the later vintage
+        wine_sample(8, "train", 15.0, vintage=2019),
+        wine_sample(9, "test", 14.0),
+        wine_sample(None, "train", 16.0),
+        wine_sample(None, "test", 17.0),
+        wine_sample(10, None, 9.0),
+        wine_sample(10, "other", 9.0),
     ]
     found = {(r["split"], r["other_split"]): tuple(r)[2:] for r in _report(spark, scratch, rows).collect()}
     assert found == {
@@ -61,6 +52,6 @@ def test_an_empty_table_gives_six_rows_of_zeros(spark, scratch):
 
 
 def test_samples_are_shuffled_once_by_id_and_once_by_measurements(spark, scratch):
-    report = _report(spark, scratch, [_sample(1, "train", 9.0)])
+    report = _report(spark, scratch, [wine_sample(1, "train", 9.0)])
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
