split_leakage_report: find current rows per split again, with less task memory

Symptom: On 18 million rows, tasks that find each sample's current rows took up to 604 MB, where 537 MB were enough before all splits were searched side by side. With a smaller heap they wrote 982 MB to disk, and nothing before.
Evidence: The search side by side sorts by sample_id alone, for which Spark keeps a larger index of the rows in memory.
Fix: Current rows are found for each sample and split again, and a further shuffle by sample_id tells which splits a sample is in. Measurements are still counted in one aggregate with one shuffle instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 458 s, shuffle 4.09 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2218 -> 1486 s, shuffle 24.62 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.73 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 606 -> 441 s, shuffle 4.09 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -37,24 +37,13 @@ def latest_per_key(
     keys: str | Sequence[str],
     order_by: Sequence[str],
     count_col: str | None = None,
-    side_by_side: tuple[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order_by`` tuple.
 
     Ties on ``order_by`` are broken by the remaining columns, so the result
     is deterministic.  With ``count_col`` the number of input rows per key is
     added.  Columns keep their input order.
-
-    ``side_by_side`` names a column and a few of its values.  The latest row is
-    then chosen for each of these values on its own, and ``keys`` are followed by
-    a struct column per value that holds it (null without one).  Rows of a key
-    can so be compared without another shuffle.
     """
-    if side_by_side:
-        column, values = side_by_side
-        keys = [keys] if isinstance(keys, str) else list(keys)
-        rest = [c for c in df.columns if c not in (*keys, column, *order_by)]
-        return df.groupBy(*keys).pivot(column, list(values)).agg(F.max(F.struct(*order_by, *rest)))
     return _keep_per_key(df, keys, order_by, count_col, "max")
 
 

@@ -9,8 +9,6 @@ an unused column never removes a row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -24,7 +22,7 @@ from cellar.columns import (
     MIN_QUALITY,
     SHEET_HEADER_RENAMES,
 )
-from cellar.functions.numeric import complete_sql, finite, finite_sql
+from cellar.functions.numeric import complete_sql, finite_sql
 from cellar.functions.vectors import feature_array
 from cellar.operators.dedupe import latest_per_key
 
@@ -139,7 +137,6 @@ def current_samples(
     columns: Sequence[str],
     count_col: str | None = None,
     per_split: bool = False,
-    side_by_side: Sequence[str] | None = None,
     values_only: bool = False,
 ) -> DataFrame:
     """One row per sample_id: the latest ingested_at, then the largest batch_id.
@@ -150,22 +147,17 @@ def current_samples(
     picks the same row.  Returns the keys, the ordering columns and
     ``columns``.
 
-    With ``side_by_side``, a list of splits, the result has one row per sample_id
-    and a struct column per split: the sample's current row there.
-
     ``values_only`` is for jobs that only compare ``columns`` by value.  Tie-break
     columns behind the last of these are then neither read nor shuffled: they
     decide only between rows that are equal in ``columns``, but for the sign of a
     zero.
     """
-    keys = ["sample_id", "split"] if per_split or side_by_side else ["sample_id"]
+    keys = ["sample_id", "split"] if per_split else ["sample_id"]
     order = [*CURRENT_ROW_ORDER, *[c for c in CURRENT_ROW_TIE_BREAK if c not in keys]]
     while values_only and order[-1] not in (*CURRENT_ROW_ORDER, *columns):
         order.pop()
     wanted = [*keys, *order]
     wanted += [c for c in columns if c not in wanted]
-    if side_by_side:
-        return latest_per_key(samples.select(*wanted), "sample_id", order, side_by_side=("split", side_by_side))
     cur = latest_per_key(samples.select(*wanted), keys, order, count_col)
     extra = [count_col] if count_col else []
     return cur.select(*keys, *[c for c in wanted if c not in keys and (c in columns or c in CURRENT_ROW_ORDER)], *extra)
@@ -176,17 +168,11 @@ def usable_condition(features: Sequence[str] = FEATURES, label_col: str = "quali
     return F.expr(" AND ".join([label_in_range_sql(label_col), *[finite_sql(c) for c in features]]))
 
 
-def usable_row(row: Column) -> Column:
-    """:func:`usable_condition` for a sample row in a struct."""
-    rated = F.coalesce(row["quality"].between(MIN_QUALITY, MAX_QUALITY), F.lit(False))
-    return reduce(and_, [finite(row[c]) for c in FEATURES], rated)
-
-
 def usable_samples(
     samples: DataFrame,
     extra: Sequence[str] = (),
     splits: Sequence[str] | None = None,
-    splits_col: str | None = None,
+    values_only: bool = False,
 ) -> DataFrame:
     """Current sample rows that a classifier can train or be scored on.
 
@@ -194,22 +180,14 @@ def usable_samples(
     ``extra`` columns.  Without ``splits`` the current row is chosen over all
     deliveries and keeps its stored split.  With ``splits`` only the rows of
     those delivery files are read (the filter reaches the Parquet scan) and
-    the current row is chosen within each split.  ``splits_col`` adds a column
-    that lists in which of them the sample has a usable row.
+    the current row is chosen within each split.  ``values_only`` is that of
+    :func:`current_samples`.
     """
     source = samples
     if splits is not None:
         source = source.filter(F.col("split").isin(list(splits)))
-    if splits_col:
-        columns = ["quality", *FEATURES, *extra]
-        current = current_samples(source, columns, side_by_side=splits, values_only=True)
-        rows = F.array(*[F.struct(F.lit(s).alias("split"), F.col(s).alias("row")) for s in splits])
-        usable = current.select("sample_id", F.filter(rows, lambda r: usable_row(r["row"])).alias("usable"))
-        rows = usable.select("sample_id", F.col("usable.split").alias(splits_col), F.inline("usable"))
-        kept = [F.col(f"row.{c}") for c in [*FEATURES, *extra]]
-        return rows.select("sample_id", "split", F.col("row.quality").alias("label"), *kept, splits_col)
     cur = current_samples(
-        source, ["split", "quality", *FEATURES, *extra], per_split=splits is not None
+        source, ["split", "quality", *FEATURES, *extra], per_split=splits is not None, values_only=values_only
     )
     return cur.filter(usable_condition()).select(
         "sample_id", "split", F.col("quality").alias("label"), *FEATURES, *extra

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.columns import FEATURES, LAB_SHEET_ORDER
@@ -360,7 +360,9 @@ def split_leakage_report(spark: SparkSession, tables: str) -> DataFrame:
     counted per distinct measurement before they are compared, so very many
     samples with equal measurements stay a few rows.
     """
-    usable = usable_samples(read_table(spark, tables, "wine_samples"), splits=SPLITS, splits_col="_sample_splits")
+    usable = usable_samples(read_table(spark, tables, "wine_samples"), splits=SPLITS, values_only=True)
+    by_sample = Window.partitionBy("sample_id")  # at most one row per split
+    usable = usable.withColumn("_sample_splits", F.collect_set("split").over(by_sample))
     pairs = [(s, o) for s in SPLITS for o in SPLITS if s != o]
 
     def in_split(split: str) -> Column:
